@@ -11,7 +11,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from squadlake.operators import audit as A
 from squadlake.operators import datasets as D
+from squadlake.operators import history as H
 from squadlake.operators import marts as M
 from squadlake.operators import roster as R
 from squadlake.operators import warehouse as W
@@ -187,3 +189,65 @@ def test_dataset(spark: SparkSession, data_dir: str, target: int = 2020) -> Data
 def train_dataset(spark: SparkSession, data_dir: str, floor: int = 2001, exclude_test: bool = False) -> DataFrame:
     wh = Warehouse.fresh(spark, "train_dataset")
     return wh.publish(train_dataset_of(star(spark, data_dir), floor, exclude_test), "train_players")
+
+
+# History analytics over the merged roster
+
+
+def player_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.player_moves(current_roster(spark, data_dir))
+
+
+def squad_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.squad_sizes(current_roster(spark, data_dir), tables.leagues(spark, data_dir))
+
+
+def market_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.market_value_change(current_roster(spark, data_dir))
+
+
+def top_valued_players(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return H.top_valued_players(current_roster(spark, data_dir), k)
+
+
+def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.player_career_summary(current_roster(spark, data_dir))
+
+
+def contract_expiry_outlook(spark: SparkSession, data_dir: str, season: int = 2026) -> DataFrame:
+    return H.contract_expiry_outlook(current_roster(spark, data_dir), season)
+
+
+def nationality_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.nationality_diversity(current_roster(spark, data_dir), tables.leagues(spark, data_dir))
+
+
+def team_league_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.team_league_history(current_roster(spark, data_dir))
+
+
+# Audits of the landed batches
+
+
+def batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.batch_diff(staged_records(spark, data_dir))
+
+
+def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.duplicate_records(staged_records(spark, data_dir))
+
+
+def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.identity_conflicts(staged_records(spark, data_dir))
+
+
+def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.namesakes(staged_records(spark, data_dir))
+
+
+def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.attribute_conflicts(staged_records(spark, data_dir))
+
+
+def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.late_batches(staged_records(spark, data_dir))
