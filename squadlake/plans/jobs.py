@@ -10,10 +10,12 @@ table as read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from squadlake.operators import audit as A
 from squadlake.operators import datasets as D
 from squadlake.operators import history as H
+from squadlake.operators import quality as Q
 from squadlake.operators import marts as M
 from squadlake.operators import roster as R
 from squadlake.operators import warehouse as W
@@ -251,3 +253,74 @@ def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.late_batches(staged_records(spark, data_dir))
+
+
+# Quality rules and gate over staged batches
+
+
+def _batch_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.rule_results(staged_records(spark, data_dir), tables.leagues(spark, data_dir), ["load_id"])
+
+
+def check_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.checks(_batch_rules(spark, data_dir), "column_order")
+
+
+def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.checks(_batch_rules(spark, data_dir), "row_count")
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.checks(_batch_rules(spark, data_dir), "not_null:")
+
+
+def check_unique_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.checks(_batch_rules(spark, data_dir), "unique_ratio:")
+
+
+def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.checks(_batch_rules(spark, data_dir), "type:")
+
+
+def check_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.checks(_batch_rules(spark, data_dir), "in_set:")
+
+
+def check_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.checks(_batch_rules(spark, data_dir), "min:")
+
+
+def check_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.checks(_batch_rules(spark, data_dir), "max:")
+
+
+def check_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    return Q.checks(_batch_rules(spark, data_dir), "mean:")
+
+
+def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate every batch; store rule results and verdicts; publish only passing batches.
+
+    Passing batches are merged into the raw history (whole squads replaced);
+    a failed batch changes no published table.
+    """
+    wh = Warehouse.fresh(spark, "quality_gate")
+    staged = staged_records(spark, data_dir)
+    results, gate = Q.batch_gate(staged, tables.leagues(spark, data_dir))
+    wh.overwrite(results, "gate/batch_rules")
+    wh.overwrite(gate, "gate/batch_verdicts")
+    verdicts = wh.read("gate", "batch_verdicts")
+    passing = staged.join(verdicts.where("passed").select("load_id"), "load_id", "left_semi")
+    wh.replace_partitions(R.current_roster(passing), "raw", ["season"])
+    return verdicts.select("load_id", "season", "rows", "failed_rules", "failed_rule_ids", "passed")
+
+
+def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split staged rows into clean and quarantined tables, naming every broken rule."""
+    wh = Warehouse.fresh(spark, "record_quarantine")
+    marked = Q.row_rule_breaks(staged_records(spark, data_dir), tables.leagues(spark, data_dir))
+    wh.overwrite(marked, "quarantine/marked_rows")
+    stored = wh.read("quarantine", "marked_rows")
+    wh.overwrite(stored.where(~F.col("quarantined")).drop("broken", "quarantined"), "clean/roster_rows")
+    wh.overwrite(stored.where(F.col("quarantined")), "quarantine/roster_rows")
+    return stored.select("load_id", "player_transfermarkt_id", "team", "season", "broken", "quarantined")
