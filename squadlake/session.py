@@ -70,15 +70,12 @@ def warehouse_root(spark: SparkSession) -> str:
     """Root folder for staged, raw, star-schema and mart tables.
 
     ``squadlake.warehouse.dir`` wins when set; otherwise a ``squadlake``
-    folder under the shared checkpoint folder is used.
+    folder under the shared checkpoint folder is used, and failing that one
+    under the session's table warehouse (``spark.sql.warehouse.dir``), which a
+    cluster points at shared storage.
     """
     explicit = spark.conf.get(WAREHOUSE_CONF, None)
     if explicit:
         return explicit.rstrip("/")
-    base = checkpoint_dir_of(spark)
-    if not base:
-        raise RuntimeError(
-            "No shared folder configured: set spark.checkpoint.dir (or "
-            f"{WAREHOUSE_CONF}) to a folder all executors can reach."
-        )
+    base = checkpoint_dir_of(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/") + "/squadlake"
