@@ -12,7 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from squadlake.config import DEFAULT_AS_OF, FIRST_SEASON
+from squadlake.functions import normalize as N
+from squadlake.functions.columns import url_season, url_segment
 from squadlake.operators import audit as A
+from squadlake.operators import crawl as C
+from squadlake.operators import extract as X
 from squadlake.operators import datasets as D
 from squadlake.operators import history as H
 from squadlake.operators import quality as Q
@@ -21,6 +26,8 @@ from squadlake.operators import roster as R
 from squadlake.operators import warehouse as W
 from squadlake.plans.star import Star, build_star, extend_dimension
 from squadlake.plans.store import Warehouse
+from squadlake.sources import frontier as frontier_src
+from squadlake.sources import pages as pages_src
 from squadlake.sources import tables
 
 
@@ -324,3 +331,139 @@ def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.overwrite(stored.where(~F.col("quarantined")).drop("broken", "quarantined"), "clean/roster_rows")
     wh.overwrite(stored.where(F.col("quarantined")), "quarantine/roster_rows")
     return stored.select("load_id", "player_transfermarkt_id", "team", "season", "broken", "quarantined")
+
+
+# Pages: scan, frontier and extraction
+
+
+def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pages_src.page_scan(tables.league_pages(spark, data_dir), tables.squad_pages(spark, data_dir))
+
+
+def season_frontier(
+    spark: SparkSession, data_dir: str, first: int = FIRST_SEASON, last: int | None = None
+) -> DataFrame:
+    last = DEFAULT_AS_OF.year - 1 if last is None else last
+    return frontier_src.season_frontier(tables.leagues(spark, data_dir), first, last)
+
+
+def _parsed_squads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.parse_pages(tables.squad_pages(spark, data_dir))
+
+
+def table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.table_rows(_parsed_squads(spark, data_dir))
+
+
+def row_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.row_tokens(_parsed_squads(spark, data_dir))
+
+
+def row_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.row_attributes(_parsed_squads(spark, data_dir))
+
+
+def roster_extract(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return X.roster_extract(X.latest_parsed(_parsed_squads(spark, data_dir)), as_of)
+
+
+def roster_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reject failed pages and unusable rows, and store them in the quarantine table."""
+    wh = Warehouse.fresh(spark, "roster_rejects")
+    pages = tables.squad_pages(spark, data_dir)
+    rejects = X.roster_rejects(pages, X.latest_parsed(X.parse_pages(pages)))
+    wh.overwrite(rejects, "quarantine/rejected_rows")
+    return wh.read("quarantine", "rejected_rows").select("url", "row_pos", "team", "season", "tokens", "reason")
+
+
+def parsed_rows_roster(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    return X.parsed_rows_roster(tables.squad_rows(spark, data_dir), as_of)
+
+
+def team_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.team_links(X.latest_parsed(X.parse_pages(tables.league_pages(spark, data_dir))))
+
+
+def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.crawl_health(tables.league_pages(spark, data_dir), tables.squad_pages(spark, data_dir))
+
+
+def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    league_pages = tables.league_pages(spark, data_dir)
+    links = X.team_links(X.latest_parsed(X.parse_pages(league_pages)))
+    return C.crawl_gaps(
+        season_frontier(spark, data_dir), league_pages, links, tables.squad_pages(spark, data_dir)
+    )
+
+
+# Field parsers over landed parsed rows
+
+
+def _realigned(spark: SparkSession, data_dir: str) -> DataFrame:
+    return X.squad_row_fields(tables.squad_rows(spark, data_dir))
+
+
+def token_realign(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = tables.squad_rows(spark, data_dir)
+    t = N.realign_tokens("tokens")
+    return rows.select("page_url", "fetched_on", "row_pos", t.alias("tokens"), F.size(t).alias("n_tokens"))
+
+
+def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    text = N.token("tokens", 9)
+    return _realigned(spark, data_dir).select(
+        "page_url", "row_pos", text.alias("value_text"), N.parse_money(text).alias("market_value")
+    )
+
+
+def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    joined, contract = N.token("tokens", 7), N.token("tokens", 8)
+    return _realigned(spark, data_dir).select(
+        "page_url",
+        "row_pos",
+        joined.alias("joined_text"),
+        N.parse_text_date(joined).alias("joined"),
+        contract.alias("contract_text"),
+        N.parse_text_date(contract).alias("contract_expires"),
+    )
+
+
+def extract_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    birth = N.token("tokens", 4)
+    return _realigned(spark, data_dir).select(
+        "page_url", "row_pos", birth.alias("birth_text"), N.parse_birth_date(birth).alias("date_of_birth")
+    )
+
+
+def extract_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    birth = N.token("tokens", 4)
+    return _realigned(spark, data_dir).select(
+        "page_url", "row_pos", birth.alias("birth_text"), N.parse_age(birth).alias("age")
+    )
+
+
+def normalize_heights(spark: SparkSession, data_dir: str) -> DataFrame:
+    text = N.token("tokens", 5)
+    return _realigned(spark, data_dir).select(
+        "page_url", "row_pos", text.alias("height_text"), N.parse_height(text).alias("height")
+    )
+
+
+def normalize_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _realigned(spark, data_dir).select(
+        "page_url",
+        "row_pos",
+        N.drop_not_available(N.token("tokens", 3)).alias("role"),
+        N.drop_not_available(N.token("tokens", 6)).alias("foot"),
+    )
+
+
+def derive_provenance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    rows = tables.squad_rows(spark, data_dir)
+    return rows.select(
+        "page_url",
+        "row_pos",
+        url_segment("page_url", 3).alias("team"),
+        url_season("page_url").alias("season"),
+        F.lit(as_of).cast("date").alias("updated_on"),
+    )
