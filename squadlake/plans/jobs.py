@@ -15,11 +15,14 @@ from pyspark.sql import functions as F
 from squadlake.config import DEFAULT_AS_OF, FIRST_SEASON
 from squadlake.functions import normalize as N
 from squadlake.functions.columns import url_season, url_segment
+from squadlake.operators import approx as AP
 from squadlake.operators import audit as A
 from squadlake.operators import crawl as C
 from squadlake.operators import extract as X
 from squadlake.operators import datasets as D
+from squadlake.operators import graph as G
 from squadlake.operators import history as H
+from squadlake.operators import model as MD
 from squadlake.operators import quality as Q
 from squadlake.operators import marts as M
 from squadlake.operators import roster as R
@@ -467,3 +470,36 @@ def derive_provenance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
         url_season("page_url").alias("season"),
         F.lit(as_of).cast("date").alias("updated_on"),
     )
+
+
+# Sketches, graph and model
+
+
+def distinct_players_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.distinct_players_approx(current_roster(spark, data_dir))
+
+
+def value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    return AP.value_quantiles_approx(current_roster(spark, data_dir))
+
+
+def club_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "club_network_components")
+    return G.club_network_components(current_roster(spark, data_dir), wh.lineage_cutter())
+
+
+def club_transfer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse.fresh(spark, "club_transfer_pagerank")
+    cut = wh.lineage_cutter()
+    roster = cut(current_roster(spark, data_dir), "current_roster")
+    return G.club_transfer_pagerank(H.player_moves(roster), roster.select("team"), cut)
+
+
+def market_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict market value for the test players from the training set without them."""
+    wh = Warehouse.fresh(spark, "market_value_model")
+    s = star(spark, data_dir)
+    cut = wh.lineage_cutter()
+    train = cut(train_dataset_of(s, exclude_test=True), "train")
+    test = cut(test_dataset_of(s), "test")
+    return MD.fit_and_predict(train, test)

@@ -113,6 +113,25 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(target)
         return self.spark.read.parquet(target)
 
+    def lineage_cutter(self):
+        """A ``(df, name) -> df`` that materialises ``df`` and cuts its lineage.
+
+        Uses a reliable checkpoint in the cluster's checkpoint folder when one
+        is configured, otherwise a table written under this warehouse.
+        """
+        from squadlake.session import checkpoint_dir_of
+
+        if checkpoint_dir_of(self.spark) and self.spark.sparkContext.getCheckpointDir():
+            return lambda df, name: df.checkpoint(eager=True)
+        run = uuid.uuid4().hex[:8]
+
+        def write_back(df: DataFrame, name: str) -> DataFrame:
+            target = self.path("work", run, name)
+            df.write.mode("errorifexists").parquet(target)
+            return self.spark.read.parquet(target)
+
+        return write_back
+
     def read_published(self, table: str) -> DataFrame | None:
         versions = self._versions(table)
         if not versions:
