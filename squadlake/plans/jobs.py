@@ -27,7 +27,8 @@ from squadlake.operators import quality as Q
 from squadlake.operators import marts as M
 from squadlake.operators import roster as R
 from squadlake.operators import warehouse as W
-from squadlake.plans.star import Star, build_star, extend_dimension
+from squadlake.plans import loads as L
+from squadlake.plans.star import Star, build_star, extend_dimension, load_star
 from squadlake.plans.store import Warehouse
 from squadlake.sources import frontier as frontier_src
 from squadlake.sources import pages as pages_src
@@ -503,3 +504,26 @@ def market_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     train = cut(train_dataset_of(s, exclude_test=True), "train")
     test = cut(test_dataset_of(s), "test")
     return MD.fit_and_predict(train, test)
+
+
+# End-to-end loads
+
+
+def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the star of the merged history, then publish every result table from it."""
+    wh = Warehouse.fresh(spark, "mart_refresh")
+    s = load_star(wh, current_roster(spark, data_dir))
+    return L.refresh_marts(wh, s, tables.leagues(spark, data_dir))
+
+
+def season_load(spark: SparkSession, data_dir: str, season: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load one season (default: the year before ``as_of``) from its squad pages."""
+    wh = Warehouse.fresh(spark, "season_load")
+    season = as_of.year - 1 if season is None else season
+    return L.load_season(wh, tables.squad_pages(spark, data_dir), tables.leagues(spark, data_dir), season, as_of)
+
+
+def backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Gate and load every season from the landed roster batches."""
+    wh = Warehouse.fresh(spark, "backfill")
+    return L.backfill(wh, staged_records(spark, data_dir), tables.leagues(spark, data_dir), as_of)

@@ -51,6 +51,9 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Schemas of tables written through this object, so a table that
+        # received no rows still reads back as an empty, typed DataFrame.
+        self._schemas: dict[str, T.StructType] = {}
 
     @classmethod
     def default(cls, spark: SparkSession) -> Warehouse:
@@ -73,6 +76,7 @@ class Warehouse:
         if not self.exists(*parts):
             return None
         reader = self.spark.read
+        schema = schema or self._schemas.get("/".join(parts))
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(self.path(*parts))
@@ -82,6 +86,7 @@ class Warehouse:
 
         An empty ``df`` replaces nothing.
         """
+        self._schemas[table] = df.schema
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -90,9 +95,11 @@ class Warehouse:
         )
 
     def append(self, df: DataFrame, table: str) -> None:
+        self._schemas[table] = df.schema
         df.write.mode("append").parquet(self.path(table))
 
     def overwrite(self, df: DataFrame, table: str) -> None:
+        self._schemas[table] = df.schema
         df.write.mode("overwrite").parquet(self.path(table))
 
     # Whole-table publication for result tables.
