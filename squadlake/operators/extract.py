@@ -187,12 +187,16 @@ def roster_extract(latest: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFra
     Rows need at least ten realigned tokens, a profile id and a picture;
     rows of 13 or more tokens are read as they are.
     """
-    rows = data_rows(latest).withColumn("tokens", N.realign_tokens("tokens"))
+    return roster_records_with_fetch(latest, as_of).select(*ROSTER_EXTRACT_COLUMNS)
+
+
+def roster_records_with_fetch(parsed: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
+    """Well-formed player rows of any parsed fetches, keeping ``fetched_on``."""
+    rows = data_rows(parsed).withColumn("tokens", N.realign_tokens("tokens"))
     good = rows.where(
         (F.size("tokens") >= 10) & F.col("profile_id").isNotNull() & F.col("picture_src").isNotNull()
     )
-    out = good.select("url", "row_pos", "league", *roster_fields(good, "url", as_of))
-    return out.select(*ROSTER_EXTRACT_COLUMNS)
+    return good.select("url", "fetched_on", "row_pos", "league", *roster_fields(good, "url", as_of))
 
 
 def roster_rejects(pages: DataFrame, latest: DataFrame) -> DataFrame:
@@ -213,31 +217,38 @@ def roster_rejects(pages: DataFrame, latest: DataFrame) -> DataFrame:
         F.lit(None).cast(T.ArrayType(T.StringType())).alias("tokens"),
         F.when(F.col("last.status") != 200, F.lit("bad_status")).otherwise(F.lit("empty_body")).alias("reason"),
     )
-    no_table = latest.where(F.col("row_pos").isNull() & ~F.col("has_table")).select(
+    return (
+        failed.unionByName(parsed_rejects(latest).drop("fetched_on"))
+        .select(
+            "url",
+            "row_pos",
+            url_segment("url", 3).alias("team"),
+            url_season("url").alias("season"),
+            "tokens",
+            "reason",
+        )
+    )
+
+
+def parsed_rejects(parsed: DataFrame) -> DataFrame:
+    """Rejects found in parsed fetches: ``no_table`` pages and short or incomplete rows."""
+    no_table = parsed.where(F.col("row_pos").isNull() & ~F.col("has_table")).select(
         "url",
+        "fetched_on",
         F.lit(None).cast("int").alias("row_pos"),
         F.lit(None).cast(T.ArrayType(T.StringType())).alias("tokens"),
         F.lit("no_table").alias("reason"),
     )
-    rows = data_rows(latest).withColumn("tokens", N.realign_tokens("tokens"))
+    rows = data_rows(parsed).withColumn("tokens", N.realign_tokens("tokens"))
     reason = (
         F.when(F.size("tokens") < 10, F.lit("short_row"))
         .when(F.col("profile_id").isNull(), F.lit("no_id"))
         .when(F.col("picture_src").isNull(), F.lit("no_picture"))
     )
-    bad_rows = rows.select("url", "row_pos", "tokens", reason.alias("reason")).where(F.col("reason").isNotNull())
-    return (
-        failed.unionByName(no_table)
-        .unionByName(bad_rows)
-        .select(
-            "url",
-            "row_pos",
-            url_segment("url", 3).alias("team"),
-            url_season("url").alias("season"),
-            "tokens",
-            "reason",
-        )
+    bad_rows = rows.select("url", "fetched_on", "row_pos", "tokens", reason.alias("reason")).where(
+        F.col("reason").isNotNull()
     )
+    return no_table.unionByName(bad_rows)
 
 
 def parsed_rows_roster(squad_rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:

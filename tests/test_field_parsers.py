@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, rows_of
+from compare import assert_same_rows, duck, rows_of
 from squadlake.functions import normalize as N
 from squadlake.plans import jobs
 from squadlake.sources import frontier, pages

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of
+from compare import assert_same_rows, duck, rows_of
 from squadlake.operators import audit as A
 from squadlake.operators import history as H
 from squadlake.plans import jobs

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, rows_of
+from compare import assert_same_rows, rows_of
 from squadlake.operators import quality as Q
 from squadlake.operators import warehouse as W
 from squadlake.operators.roster import RAW_COLUMNS

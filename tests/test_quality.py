@@ -6,7 +6,7 @@ import datetime as dt
 
 import pytest
 
-from conftest import assert_same_rows, duck, rows_of
+from compare import assert_same_rows, duck, rows_of
 from squadlake.operators import quality as Q
 from squadlake.operators import roster as R
 from squadlake.plans import jobs
