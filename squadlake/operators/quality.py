@@ -182,11 +182,15 @@ def verdicts(results: DataFrame, group_cols: list[str]) -> DataFrame:
 def batch_gate(staged: DataFrame, leagues: DataFrame, suite: Suite | None = None) -> tuple[DataFrame, DataFrame]:
     """Rule results and the per-batch gate ``(load_id, season, rows, failed_rules, failed_rule_ids, passed)``."""
     results = rule_results(staged, leagues, ["load_id"], suite)
+    return results, gate_from_results(staged, results)
+
+
+def gate_from_results(staged: DataFrame, results: DataFrame) -> DataFrame:
+    """Per-batch gate from (possibly stored) rule results plus each batch's season and size."""
     facts = staged.groupBy("load_id").agg(F.min("season").alias("season"), F.count(F.lit(1)).alias("rows"))
-    gate = facts.join(verdicts(results, ["load_id"]), "load_id", "inner").select(
+    return facts.join(verdicts(results, ["load_id"]), "load_id", "inner").select(
         "load_id", "season", "rows", "failed_rules", "failed_rule_ids", "passed"
     )
-    return results, gate
 
 
 # Row-level rules: each names what a single row breaks.

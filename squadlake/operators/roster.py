@@ -47,11 +47,11 @@ def latest_batch_per_squad(staged: DataFrame) -> DataFrame:
     """``(season, league, team, load_id)`` of the batch that owns each squad.
 
     The owner is the batch with the latest ``loaded_at`` (ties: larger
-    ``load_id``). Both aggregations combine map-side, so a season reloaded
-    many times costs one small row per squad and batch.
+    ``load_id``). One ``max`` over ``(loaded_at, load_id)`` per squad, combined
+    map-side, so a season reloaded many times costs one small row per squad
+    and task before the shuffle.
     """
-    per_batch = staged.groupBy(*SQUAD_KEY, "load_id").agg(F.max("loaded_at").alias("loaded_at"))
-    return per_batch.groupBy(*SQUAD_KEY).agg(
+    return staged.groupBy(*SQUAD_KEY).agg(
         F.max(F.struct("loaded_at", "load_id")).getField("load_id").alias("load_id")
     )
 

@@ -317,9 +317,8 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     wh = Warehouse.fresh(spark, "quality_gate")
     staged = staged_records(spark, data_dir)
-    results, gate = Q.batch_gate(staged, tables.leagues(spark, data_dir))
-    wh.overwrite(results, "gate/batch_rules")
-    wh.overwrite(gate, "gate/batch_verdicts")
+    wh.overwrite(Q.rule_results(staged, tables.leagues(spark, data_dir), ["load_id"]), "gate/batch_rules")
+    wh.overwrite(Q.gate_from_results(staged, wh.read("gate", "batch_rules")), "gate/batch_verdicts")
     verdicts = wh.read("gate", "batch_verdicts")
     passing = staged.join(verdicts.where("passed").select("load_id"), "load_id", "left_semi")
     wh.replace_partitions(R.current_roster(passing), "raw", ["season"])

@@ -108,9 +108,9 @@ def test_value_quantiles_are_members_near_their_rank(spark, data_dir):
             assert lo - slack <= target <= hi + slack, (k, col, v, target)
 
 
-def test_value_model_beats_median(spark, sf01):
-    preds = {r[0]: r[1] for r in jobs.market_value_model(spark, sf01).collect()}
-    s = jobs.star(spark, sf01)
+def test_value_model_beats_median(spark, data_dir):
+    preds = {r[0]: r[1] for r in jobs.market_value_model(spark, data_dir).collect()}
+    s = jobs.star(spark, data_dir)
     test = jobs.test_dataset_of(s).collect()
     train = jobs.train_dataset_of(s, exclude_test=True).where(F.col("market_value").isNotNull())
     assert set(preds) == {r["player_transfermarkt_id"] for r in test}
@@ -120,5 +120,5 @@ def test_value_model_beats_median(spark, sf01):
     model_err = np.mean([abs(math.log1p(preds[r["player_transfermarkt_id"]]) - math.log1p(r["market_value"])) for r in known])
     base_err = np.mean([abs(math.log1p(median) - math.log1p(r["market_value"])) for r in known])
     assert model_err <= 0.9 * base_err, (model_err, base_err)
-    again = {r[0]: r[1] for r in jobs.market_value_model(spark, sf01).collect()}
+    again = {r[0]: r[1] for r in jobs.market_value_model(spark, data_dir).collect()}
     assert again == preds
