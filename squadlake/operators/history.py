@@ -331,3 +331,104 @@ SELECT team, league, min(season) AS first_season, max(season) AS last_season,
        (max(season) - min(season) + 1)::INTEGER AS seasons
 FROM g GROUP BY team, league, grp
 """)
+
+
+# Squad composition over time.
+
+
+def role_mix(roster: DataFrame) -> DataFrame:
+    """Distinct players per season, league and role, and their share of the league-season.
+
+    A player listed under two roles in one league-season counts under both;
+    rows without a role form their own (NULL) group.
+    """
+    pairs = roster.select("season", "league", "role", "player_transfermarkt_id").distinct()
+    per_role = pairs.groupBy("season", "league", "role").agg(F.count(F.lit(1)).alias("players"))
+    totals = (
+        roster.select("season", "league", "player_transfermarkt_id")
+        .distinct()
+        .groupBy("season", "league")
+        .agg(F.count(F.lit(1)).alias("league_players"))
+    )
+    return per_role.join(totals, ["season", "league"]).select(
+        "season",
+        "league",
+        "role",
+        "players",
+        (F.col("players").cast("double") / F.col("league_players").cast("double")).alias("share"),
+    )
+
+
+def age_profile(roster: DataFrame, young: int = 23, old: int = 30) -> DataFrame:
+    """Age make-up per season and league over distinct players.
+
+    A player's age in a league-season is the largest age on their rows there;
+    players with no age count in ``players`` only.
+    """
+    ages = roster.groupBy("season", "league", "player_transfermarkt_id").agg(F.max("age").alias("age"))
+    return ages.groupBy("season", "league").agg(
+        F.count(F.lit(1)).alias("players"),
+        F.avg(F.col("age").cast("double")).alias("avg_age"),
+        F.min("age").alias("youngest"),
+        F.max("age").alias("oldest"),
+        F.count_if(F.col("age") < young).alias("under_23"),
+        F.count_if(F.col("age") >= old).alias("over_30"),
+    )
+
+
+def squad_turnover(roster: DataFrame) -> DataFrame:
+    """Players kept, arriving and leaving per team against the team's previous season.
+
+    The previous season is the latest earlier season in which the team has
+    rows (in any league); a team's first season has no previous one and is
+    not reported. Only one row per team, season and player takes part.
+    """
+    members = roster.select("team", "season", "player_transfermarkt_id").distinct()
+    seasons = members.select("team", "season").distinct()
+    w = Window.partitionBy("team").orderBy("season")
+    pairs = seasons.select("team", "season", F.lag("season").over(w).alias("prev_season")).where(
+        F.col("prev_season").isNotNull()
+    )
+    now = members.join(pairs, ["team", "season"]).select("team", "season", "player_transfermarkt_id", F.lit(1).alias("in_now"))
+    before = members.withColumnRenamed("season", "prev_season").join(pairs, ["team", "prev_season"]).select(
+        "team", "season", "player_transfermarkt_id", F.lit(1).alias("in_before")
+    )
+    both = now.join(before, ["team", "season", "player_transfermarkt_id"], "full_outer")
+    counts = both.groupBy("team", "season").agg(
+        F.count_if(F.col("in_now").isNotNull() & F.col("in_before").isNotNull()).alias("retained"),
+        F.count_if(F.col("in_before").isNull()).alias("arrivals"),
+        F.count_if(F.col("in_now").isNull()).alias("departures"),
+    )
+    return counts.join(pairs, ["team", "season"]).select(
+        "team", "season", "prev_season", "retained", "arrivals", "departures"
+    )
+
+
+ROLE_MIX_SQL = _with_roster(""",
+p AS (SELECT DISTINCT season, league, role, player_transfermarkt_id FROM current_roster),
+t AS (SELECT season, league, count(DISTINCT player_transfermarkt_id) AS n FROM current_roster GROUP BY ALL)
+SELECT p.season, p.league, p.role, count(*) AS players, count(*)::DOUBLE / t.n AS share
+FROM p JOIN t ON t.season = p.season AND t.league = p.league
+GROUP BY p.season, p.league, p.role, t.n
+""")
+
+AGE_PROFILE_SQL = _with_roster(""",
+a AS (SELECT season, league, player_transfermarkt_id, max(age) AS age FROM current_roster GROUP BY ALL)
+SELECT season, league, count(*) AS players, avg(age) AS avg_age, min(age) AS youngest, max(age) AS oldest,
+       count(*) FILTER (WHERE age < 23) AS under_23, count(*) FILTER (WHERE age >= 30) AS over_30
+FROM a GROUP BY season, league
+""")
+
+SQUAD_TURNOVER_SQL = _with_roster(""",
+m AS (SELECT DISTINCT team, season, player_transfermarkt_id AS pid FROM current_roster),
+s AS (SELECT team, season, lag(season) OVER (PARTITION BY team ORDER BY season) AS prev_season
+      FROM (SELECT DISTINCT team, season FROM m))
+SELECT s.team, s.season, s.prev_season,
+  (SELECT count(*) FROM m a WHERE a.team = s.team AND a.season = s.season
+     AND EXISTS (SELECT 1 FROM m b WHERE b.team = s.team AND b.season = s.prev_season AND b.pid = a.pid)) AS retained,
+  (SELECT count(*) FROM m a WHERE a.team = s.team AND a.season = s.season
+     AND NOT EXISTS (SELECT 1 FROM m b WHERE b.team = s.team AND b.season = s.prev_season AND b.pid = a.pid)) AS arrivals,
+  (SELECT count(*) FROM m b WHERE b.team = s.team AND b.season = s.prev_season
+     AND NOT EXISTS (SELECT 1 FROM m a WHERE a.team = s.team AND a.season = s.season AND a.pid = b.pid)) AS departures
+FROM s WHERE s.prev_season IS NOT NULL
+""")

@@ -526,3 +526,15 @@ def backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFra
     """Gate and load every season from the landed roster batches."""
     wh = Warehouse.fresh(spark, "backfill")
     return L.backfill(wh, staged_records(spark, data_dir), tables.leagues(spark, data_dir), as_of)
+
+
+def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.role_mix(current_roster(spark, data_dir))
+
+
+def age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.age_profile(current_roster(spark, data_dir))
+
+
+def squad_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.squad_turnover(current_roster(spark, data_dir))

@@ -18,6 +18,9 @@ CASES = [
     ("contract_expiry_outlook", H.CONTRACT_EXPIRY_OUTLOOK_SQL),
     ("nationality_diversity", H.NATIONALITY_DIVERSITY_SQL),
     ("team_league_history", H.TEAM_LEAGUE_HISTORY_SQL),
+    ("role_mix", H.ROLE_MIX_SQL),
+    ("age_profile", H.AGE_PROFILE_SQL),
+    ("squad_turnover", H.SQUAD_TURNOVER_SQL),
     ("batch_diff", A.BATCH_DIFF_SQL),
     ("duplicate_records", A.DUPLICATE_RECORDS_SQL),
     ("identity_conflicts", A.IDENTITY_CONFLICTS_SQL),
