@@ -219,7 +219,8 @@ def row_rule_breaks(staged: DataFrame, leagues: DataFrame, suite: Suite | None =
 # Reference SQL (DuckDB) for the per-batch checks and the gate, default suite.
 
 
-def _rule_sql() -> str:
+def _rule_sql(ctes: str = STAGED_ROSTER_CTES, source: str = "staged", key: str = "load_id") -> str:
+    """Reference SQL for the suite over ``source``, one group per ``key``; ends with CTE ``rule_rows``."""
     nn = ",\n".join(
         f"  ('not_null:{c}', count({c})::DOUBLE / count(*), count({c})::DOUBLE / count(*) >= {m})"
         for c, m in NOT_NULL_RULES
@@ -242,9 +243,9 @@ def _rule_sql() -> str:
     )
     types = ",\n".join(f"  ('type:{c}', 1.0, true)" for c, _ in TYPE_RULES)
     lo, hi = ROW_COUNT_BOUNDS
-    return f"""WITH {STAGED_ROSTER_CTES},
+    return f"""WITH {ctes},
 per_batch AS (
-  SELECT load_id, unnest([
+  SELECT {key}, unnest([
   ('row_count', count(*)::DOUBLE, count(*) BETWEEN {lo} AND {hi}),
   ('column_order', 1.0, true),
 {nn},
@@ -259,9 +260,9 @@ per_batch AS (
 {maxs},
 {means},
 {types}
-  ]) AS r FROM staged GROUP BY load_id
+  ]) AS r FROM {source} GROUP BY {key}
 ),
-rule_rows AS (SELECT load_id, r[1] AS rule_id, r[2]::DOUBLE AS observed, r[3] AS success FROM per_batch)"""
+rule_rows AS (SELECT {key}, r[1] AS rule_id, r[2]::DOUBLE AS observed, r[3] AS success FROM per_batch)"""
 
 
 RULE_RESULTS_SQL = _rule_sql() + "\nSELECT * FROM rule_rows"

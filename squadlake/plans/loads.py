@@ -177,3 +177,53 @@ def backfill(
     return outcome.join(fact_rows, "season", "left").select(
         "season", "rows", "passed", F.coalesce("fact_rows", F.lit(0)).cast("bigint").alias("fact_rows")
     )
+
+
+# Reference SQL (DuckDB) for the backfill outcome and the refreshed tables'
+# sizes, with the default suite, seasons 1970-2026 and default parameters.
+
+
+def _backfill_sql() -> str:
+    from squadlake.operators.quality import _rule_sql
+    from squadlake.operators.roster import CURRENT_ROSTER_CTES
+
+    rules = _rule_sql(
+        CURRENT_ROSTER_CTES,
+        "(SELECT * FROM current_roster WHERE season BETWEEN 1970 AND 2026)",
+        "season",
+    )
+    return (
+        rules
+        + """,
+v AS (SELECT season, bool_and(success) AS passed FROM rule_rows GROUP BY season),
+n AS (SELECT season, count(*) AS rows FROM current_roster WHERE season BETWEEN 1970 AND 2026 GROUP BY season)
+SELECT n.season, n.rows, v.passed, CASE WHEN v.passed THEN n.rows ELSE 0 END AS fact_rows
+FROM n JOIN v USING (season)"""
+    )
+
+
+BACKFILL_SQL = _backfill_sql()
+
+
+def _mart_refresh_sql() -> str:
+    from squadlake.operators.datasets import FEATURE_CTES
+    from squadlake.operators.marts import FOREIGNER_FLAG_CTES
+    from squadlake.operators.roster import CURRENT_ROSTER_CTES
+    from squadlake.operators.warehouse import STAR_SQL_CTES
+
+    return (
+        "WITH "
+        + CURRENT_ROSTER_CTES
+        + STAR_SQL_CTES
+        + FOREIGNER_FLAG_CTES
+        + FEATURE_CTES
+        + """
+SELECT 'foreigner_ratio' AS table_name, count(*) AS rows FROM ratios
+UNION ALL SELECT 'role_averages', count(*) FROM role_avgs
+UNION ALL SELECT 'career_length', count(DISTINCT player_id_fk) FROM fact WHERE player_id_fk IS NOT NULL
+UNION ALL SELECT 'train_dataset', count(*) FROM train_rows
+UNION ALL SELECT 'test_dataset', count(*) FROM test_rows"""
+    )
+
+
+MART_REFRESH_SQL = _mart_refresh_sql()

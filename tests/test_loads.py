@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from compare import assert_same_rows, rows_of
+from compare import assert_same_rows, duck, rows_of
 from squadlake.operators import quality as Q
 from squadlake.operators import warehouse as W
 from squadlake.operators.roster import RAW_COLUMNS
@@ -91,3 +91,9 @@ def test_backfill_default_suite_reports_every_season(spark, sf01):
     expected = {r[0] for r in jobs.current_roster(spark, sf01).where("season <= 2026").select("season").distinct().collect()}
     assert seasons == expected
     assert all((r["fact_rows"] == r["rows"]) if r["passed"] else r["fact_rows"] == 0 for r in out)
+
+
+def test_backfill_and_refresh_match_reference_sql(spark, sf01, odd):
+    for data_dir in (sf01, odd):
+        assert_same_rows(rows_of(jobs.backfill(spark, data_dir)), duck(data_dir, L.BACKFILL_SQL))
+        assert_same_rows(rows_of(jobs.mart_refresh(spark, data_dir)), duck(data_dir, L.MART_REFRESH_SQL))
