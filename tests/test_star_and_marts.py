@@ -47,3 +47,46 @@ def test_matches_reference_sql(spark, request, name, sql, where):
     got = rows_of(getattr(jobs, name)(spark, data_dir))
     want = duck(data_dir, sql)
     assert_same_rows(got, want, ordered=name in ORDERED)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_results_do_not_depend_on_partition_count(spark, sf01, partitions):
+    names = ["surrogate_keys", "foreigner_ratio", "test_dataset", "train_dataset", "player_dim_load"]
+    before = {n: rows_of(getattr(jobs, n)(spark, sf01)) for n in names}
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    try:
+        for n in names:
+            assert_same_rows(rows_of(getattr(jobs, n)(spark, sf01)), before[n])
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
+def test_ids_are_consecutive_per_dimension(spark, odd):
+    keys = jobs.surrogate_keys(spark, odd).collect()
+    by_dim: dict[str, list[int]] = {}
+    for r in keys:
+        by_dim.setdefault(r["dimension"], []).append(r["id"])
+    assert set(by_dim) == {"nation", "team", "role", "player"}
+    for ids in by_dim.values():
+        assert sorted(ids) == list(range(1, len(ids) + 1))
+
+
+def test_stored_ids_never_change_on_a_late_correction(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from squadlake.plans.star import load_star
+    from squadlake.plans.store import Warehouse
+
+    roster = jobs.current_roster(spark, sf01)
+    seasons = sorted(r[0] for r in roster.select("season").distinct().collect())
+    wh = Warehouse.fresh(spark, "late-correction")
+    cut = len(seasons) // 2
+    load_star(wh, roster.where(F.col("season").isin(seasons[cut:])))
+    before = {t: {r["id"]: tuple(r) for r in wh.read("dim", t).collect()} for t in ("nation", "team", "role", "player")}
+    load_star(wh, roster.where(F.col("season").isin(seasons[:cut])))
+    for t, old in before.items():
+        now = {r["id"]: tuple(r) for r in wh.read("dim", t).collect()}
+        assert all(now[i] == row for i, row in old.items())
+        new_ids = sorted(set(now) - set(old))
+        assert new_ids == list(range(len(old) + 1, len(now) + 1))
