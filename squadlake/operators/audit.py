@@ -52,14 +52,18 @@ def batch_diff(staged: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_records(staged: DataFrame) -> DataFrame:
-    """Per batch: rows, exact repeats and players listed for several teams."""
-    rows = staged.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
+def duplicate_records(records: DataFrame) -> DataFrame:
+    """Per batch: rows, exact repeats and players listed for several teams.
+
+    ``records`` are the landed rows; two rows repeat when all 19 columns are
+    equal, NULL matching NULL.
+    """
+    rows = records.groupBy("load_id").agg(F.count(F.lit(1)).alias("rows"))
     distinct = (
-        staged.select(*ROSTER_COLUMNS_WITH_BATCH).distinct().groupBy("load_id").agg(F.count(F.lit(1)).alias("d"))
+        records.select(*ROSTER_COLUMNS_WITH_BATCH).distinct().groupBy("load_id").agg(F.count(F.lit(1)).alias("d"))
     )
     multi = (
-        staged.select("load_id", "player_transfermarkt_id", "team")
+        records.select("load_id", "player_transfermarkt_id", "team")
         .distinct()
         .groupBy("load_id", "player_transfermarkt_id")
         .agg(F.count(F.lit(1)).alias("teams"))
@@ -192,9 +196,9 @@ WHERE od.load_id IS NULL OR nw.load_id IS NULL OR nw.v IS DISTINCT FROM od.v
 """)
 
 DUPLICATE_RECORDS_SQL = _with_staged(""",
-r AS (SELECT load_id, count(*) AS rows FROM staged GROUP BY load_id),
-d AS (SELECT load_id, count(*) AS d FROM (SELECT DISTINCT * FROM staged) GROUP BY load_id),
-m AS (SELECT load_id, count(*) AS m FROM (SELECT load_id, player_transfermarkt_id FROM staged GROUP BY ALL
+r AS (SELECT load_id, count(*) AS rows FROM roster_records GROUP BY load_id),
+d AS (SELECT load_id, count(*) AS d FROM (SELECT DISTINCT * FROM roster_records) GROUP BY load_id),
+m AS (SELECT load_id, count(*) AS m FROM (SELECT load_id, player_transfermarkt_id FROM roster_records GROUP BY ALL
       HAVING count(DISTINCT team) >= 2) GROUP BY load_id)
 SELECT r.load_id, r.rows, r.rows - d.d AS exact_repeats, coalesce(m.m, 0) AS multi_team_players
 FROM r JOIN d USING (load_id) LEFT JOIN m USING (load_id)

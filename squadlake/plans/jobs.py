@@ -247,7 +247,8 @@ def batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.duplicate_records(staged_records(spark, data_dir))
+    """Repeats are judged on the landed rows as they are, before any typing."""
+    return A.duplicate_records(tables.roster_records(spark, data_dir))
 
 
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:

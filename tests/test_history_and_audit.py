@@ -38,3 +38,23 @@ def test_matches_reference_sql(spark, request, name, sql, where):
     want = duck(data_dir, sql)
     assert len(got) > 0 or name in {"identity_conflicts"}
     assert_same_rows(got, want)
+
+
+def test_repeats_are_judged_on_landed_text(spark):
+    """Two rows differing only in invalid date texts are not repeats; identical rows are."""
+    import datetime as dt
+
+    from squadlake.operators.audit import duplicate_records
+    from squadlake.sources.tables import ROSTER_RECORDS_SCHEMA
+
+    at = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    # made-up rows for the test
+    base = ["Ann Lee", "club-a", "serie-a", "Goalkeeper", "1990-02-30", 30, 180, "right", None, None, 1.5,
+            "Italy", "f.png", 1, "p.jpg", "2027-01-01", 2026, 9, at]
+    other = list(base)
+    other[4] = "1990-02-31"
+    second_team = list(base)
+    second_team[1] = "club-b"
+    df = spark.createDataFrame([tuple(base), tuple(base), tuple(other), tuple(second_team)], ROSTER_RECORDS_SCHEMA)
+    row = duplicate_records(df).first()
+    assert (row["rows"], row["exact_repeats"], row["multi_team_players"]) == (4, 1, 1)
