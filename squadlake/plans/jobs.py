@@ -36,14 +36,17 @@ from squadlake.sources import tables
 
 
 def staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed roster row, typed (dates as dates, money as double)."""
     return R.stage(tables.roster_records(spark, data_dir))
 
 
 def current_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The merged raw history: each squad's rows from its latest batch."""
     return R.current_roster(staged_records(spark, data_dir))
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
+    """The star schema (dimensions and fact) of the merged history, as one lazy plan."""
     return build_star(current_roster(spark, data_dir))
 
 
@@ -68,21 +71,25 @@ def raw_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nation_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nation dimension: one member per nationality, with its first flag and season."""
     wh = Warehouse.fresh(spark, "nation_dim_load")
     return extend_dimension(wh, "nation", W.nation_members(current_roster(spark, data_dir)), "name", W.NATION_COLUMNS)
 
 
 def team_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Team dimension: one member per team slug, from its first season."""
     wh = Warehouse.fresh(spark, "team_dim_load")
     return extend_dimension(wh, "team", W.team_members(current_roster(spark, data_dir)), "name", W.TEAM_COLUMNS)
 
 
 def role_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role dimension: one member per non-NULL role text, from its first season."""
     wh = Warehouse.fresh(spark, "role_dim_load")
     return extend_dimension(wh, "role", W.role_members(current_roster(spark, data_dir)), "name", W.ROLE_COLUMNS)
 
 
 def player_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player dimension: one member per source id, frozen at its first season with a nationality."""
     wh = Warehouse.fresh(spark, "player_dim_load")
     roster = current_roster(spark, data_dir)
     nations = W.nation_dimension(roster)
@@ -91,6 +98,7 @@ def player_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every dimension member's stable id, as (dimension, natural_key, first_season, id)."""
     s = star(spark, data_dir)
     return W.surrogate_key_table(s.nations, s.teams, s.roles, s.players)
 
@@ -104,16 +112,19 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fact_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts with a known player and that player's frozen nationality."""
     s = star(spark, data_dir)
     return W.fact_nationality(s.facts, s.players, s.nations)
 
 
 def foreigner_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts flagged 1 when the player's nationality differs from the league's home nation."""
     s = star(spark, data_dir)
     return M.foreigner_flag(W.fact_nationality(s.facts, s.players, s.nations), tables.leagues(spark, data_dir))
 
 
 def foreigner_ratio_of(spark: SparkSession, data_dir: str, s: Star) -> DataFrame:
+    """Foreign share per season and league over a given star schema."""
     flags = M.foreigner_flag(W.fact_nationality(s.facts, s.players, s.nations), tables.leagues(spark, data_dir))
     return M.foreigner_ratio(flags)
 
@@ -125,12 +136,14 @@ def foreigner_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def role_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean age, height and value per season, league and role (groups above ten rows), stored whole."""
     wh = Warehouse.fresh(spark, "role_averages")
     s = star(spark, data_dir)
     return wh.publish(M.role_averages(s.facts, s.players, s.roles), "role_averages")
 
 
 def career_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows per player member, longest first, stored whole."""
     wh = Warehouse.fresh(spark, "career_length")
     s = star(spark, data_dir)
     stored = wh.publish(M.career_length(s.facts, s.players), "career_length")
@@ -138,25 +151,30 @@ def career_length(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player member's most recent season after 2001."""
     s = star(spark, data_dir)
     return M.latest_season(s.facts, s.players)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard choices: leagues with foreign ratios and roles above the role-average threshold."""
     s = star(spark, data_dir)
     return M.filter_options(foreigner_ratio_of(spark, data_dir, s), M.role_averages(s.facts, s.players, s.roles))
 
 
 def league_avg_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean market value and valued rows per league over all facts."""
     return M.league_avg_value(star(spark, data_dir).facts)
 
 
 def nationality_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player members per nationality."""
     s = star(spark, data_dir)
     return M.nationality_frequency(s.players, s.nations)
 
 
 def league_series(spark: SparkSession, data_dir: str, league: str = "serie-a") -> DataFrame:
+    """Foreign-percentage series of one league by season."""
     return M.league_series(foreigner_ratio_of(spark, data_dir, star(spark, data_dir)), league)
 
 
@@ -167,6 +185,7 @@ def role_metric_series(
     role: str = "Goalkeeper",
     metric: str = "avg_height",
 ) -> DataFrame:
+    """One role-average metric of one league and role by season."""
     s = star(spark, data_dir)
     return M.role_metric_series(M.role_averages(s.facts, s.players, s.roles), league, role, metric)
 
@@ -175,31 +194,37 @@ def role_metric_series(
 
 
 def newcomers(spark: SparkSession, data_dir: str, target: int = 2020) -> DataFrame:
+    """Player members with no fact of their own before the target season."""
     s = star(spark, data_dir)
     return D.newcomers(s.players, s.facts, target)
 
 
 def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight model features for every fact with a known player."""
     s = star(spark, data_dir)
     return D.player_features(s.facts, s.players, s.roles, s.nations)
 
 
 def test_dataset_of(s: Star, target: int = 2020) -> DataFrame:
+    """Test feature rows over a given star schema."""
     return D.test_dataset(D.newcomers(s.players, s.facts, target), D.player_features(s.facts, s.players, s.roles, s.nations), target)
 
 
 def train_dataset_of(s: Star, floor: int = 2001, exclude_test: bool = False, target: int = 2020) -> DataFrame:
+    """Train feature rows over a given star schema."""
     features = D.player_features(s.facts, s.players, s.roles, s.nations)
     tests = test_dataset_of(s, target) if exclude_test else None
     return D.train_dataset(M.latest_season(s.facts, s.players, floor), features, tests, exclude_test)
 
 
 def test_dataset(spark: SparkSession, data_dir: str, target: int = 2020) -> DataFrame:
+    """Test set: one feature row per newcomer playing in the target season, stored whole."""
     wh = Warehouse.fresh(spark, "test_dataset")
     return wh.publish(test_dataset_of(star(spark, data_dir), target), "test_players")
 
 
 def train_dataset(spark: SparkSession, data_dir: str, floor: int = 2001, exclude_test: bool = False) -> DataFrame:
+    """Training set: one feature row per player from their latest season after the floor, stored whole."""
     wh = Warehouse.fresh(spark, "train_dataset")
     return wh.publish(train_dataset_of(star(spark, data_dir), floor, exclude_test), "train_players")
 
@@ -208,34 +233,42 @@ def train_dataset(spark: SparkSession, data_dir: str, floor: int = 2001, exclude
 
 
 def player_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club changes between a player's consecutive seasons, and same-season club pairs."""
     return H.player_moves(current_roster(spark, data_dir))
 
 
 def squad_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players, foreigners, goalkeepers, mean age and total value per squad."""
     return H.squad_sizes(current_roster(spark, data_dir), tables.leagues(spark, data_dir))
 
 
 def market_value_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's value against their previous valued season."""
     return H.market_value_change(current_roster(spark, data_dir))
 
 
 def top_valued_players(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k most valuable players per season and league."""
     return H.top_valued_players(current_roster(spark, data_dir), k)
 
 
 def player_career_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last season, seasons, clubs, leagues and peak value per player."""
     return H.player_career_summary(current_roster(spark, data_dir))
 
 
 def contract_expiry_outlook(spark: SparkSession, data_dir: str, season: int = 2026) -> DataFrame:
+    """Per team: players whose contracts end with the season or the next, and their value."""
     return H.contract_expiry_outlook(current_roster(spark, data_dir), season)
 
 
 def nationality_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct nationalities and players per league-season, and the largest foreign group."""
     return H.nationality_diversity(current_roster(spark, data_dir), tables.leagues(spark, data_dir))
 
 
 def team_league_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive seasons of each team in each league."""
     return H.team_league_history(current_roster(spark, data_dir))
 
 
@@ -243,6 +276,7 @@ def team_league_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players added, removed or revalued in a squad by each reload."""
     return A.batch_diff(staged_records(spark, data_dir))
 
 
@@ -252,18 +286,22 @@ def duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def identity_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Source ids carrying several names or several birth dates."""
     return A.identity_conflicts(staged_records(spark, data_dir))
 
 
 def namesakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalised names shared by several source ids."""
     return A.namesakes(staged_records(spark, data_dir))
 
 
 def attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within a batch: nations with several flags, players with several pictures or heights."""
     return A.attribute_conflicts(staged_records(spark, data_dir))
 
 
 def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Batches that arrived after a later season's batch, or that reload a season."""
     return A.late_batches(staged_records(spark, data_dir))
 
 
@@ -275,38 +313,47 @@ def _batch_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: the 17 roster columns in the expected order."""
     return Q.checks(_batch_rules(spark, data_dir), "column_order")
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: row count within bounds."""
     return Q.checks(_batch_rules(spark, data_dir), "row_count")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: each listed column's non-NULL share against its minimum."""
     return Q.checks(_batch_rules(spark, data_dir), "not_null:")
 
 
 def check_unique_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: distinct-value share of name, team and birth date within range."""
     return Q.checks(_batch_rules(spark, data_dir), "unique_ratio:")
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: each listed column's type in its expected family."""
     return Q.checks(_batch_rules(spark, data_dir), "type:")
 
 
 def check_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: league, role and foot values outside their allowed sets."""
     return Q.checks(_batch_rules(spark, data_dir), "in_set:")
 
 
 def check_min(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: smallest age and height within range."""
     return Q.checks(_batch_rules(spark, data_dir), "min:")
 
 
 def check_max(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: largest age and height within range."""
     return Q.checks(_batch_rules(spark, data_dir), "max:")
 
 
 def check_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per batch: mean height within range."""
     return Q.checks(_batch_rules(spark, data_dir), "mean:")
 
 
@@ -341,12 +388,14 @@ def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page URL: fetches, usable fetches, the fetch extraction reads, last status and reason."""
     return pages_src.page_scan(tables.league_pages(spark, data_dir), tables.squad_pages(spark, data_dir))
 
 
 def season_frontier(
     spark: SparkSession, data_dir: str, first: int = FIRST_SEASON, last: int | None = None
 ) -> DataFrame:
+    """League-page URLs to fetch per season, leagues from their first season on."""
     last = DEFAULT_AS_OF.year - 1 if last is None else last
     return frontier_src.season_frontier(tables.leagues(spark, data_dir), first, last)
 
@@ -356,18 +405,22 @@ def _parsed_squads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data rows (even, then odd) of the first responsive table of every usable squad-page fetch."""
     return X.table_rows(_parsed_squads(spark, data_dir))
 
 
 def row_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text tokens of every squad data row."""
     return X.row_tokens(_parsed_squads(spark, data_dir))
 
 
 def row_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nationality, flag, player id and picture of every squad data row."""
     return X.row_attributes(_parsed_squads(spark, data_dir))
 
 
 def roster_extract(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Typed roster records from each squad page's latest usable fetch."""
     return X.roster_extract(X.latest_parsed(_parsed_squads(spark, data_dir)), as_of)
 
 
@@ -381,18 +434,22 @@ def roster_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parsed_rows_roster(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Typed roster records from the landed parsed rows."""
     return X.parsed_rows_roster(tables.squad_rows(spark, data_dir), as_of)
 
 
 def team_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squad-page URLs of every club listed on the latest league-page fetches."""
     return X.team_links(X.latest_parsed(X.parse_pages(tables.league_pages(spark, data_dir))))
 
 
 def crawl_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches, outcomes and retries per page kind and UTC day."""
     return C.crawl_health(tables.league_pages(spark, data_dir), tables.squad_pages(spark, data_dir))
 
 
 def crawl_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frontier league pages and listed squad pages that have no usable fetch."""
     league_pages = tables.league_pages(spark, data_dir)
     links = X.team_links(X.latest_parsed(X.parse_pages(league_pages)))
     return C.crawl_gaps(
@@ -408,12 +465,14 @@ def _realigned(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_realign(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed parsed rows brought back to the ten-token layout."""
     rows = tables.squad_rows(spark, data_dir)
     t = N.realign_tokens("tokens")
     return rows.select("page_url", "fetched_on", "row_pos", t.alias("tokens"), F.size(t).alias("n_tokens"))
 
 
 def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Market value token of every landed parsed row, in millions of euros."""
     text = N.token("tokens", 9)
     return _realigned(spark, data_dir).select(
         "page_url", "row_pos", text.alias("value_text"), N.parse_money(text).alias("market_value")
@@ -421,6 +480,7 @@ def normalize_money(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Joined and contract-end tokens of every landed parsed row, as dates."""
     joined, contract = N.token("tokens", 7), N.token("tokens", 8)
     return _realigned(spark, data_dir).select(
         "page_url",
@@ -433,6 +493,7 @@ def normalize_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Birth date inside the birth token of every landed parsed row."""
     birth = N.token("tokens", 4)
     return _realigned(spark, data_dir).select(
         "page_url", "row_pos", birth.alias("birth_text"), N.parse_birth_date(birth).alias("date_of_birth")
@@ -440,6 +501,7 @@ def extract_birth_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_ages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age in parentheses in the birth token of every landed parsed row."""
     birth = N.token("tokens", 4)
     return _realigned(spark, data_dir).select(
         "page_url", "row_pos", birth.alias("birth_text"), N.parse_age(birth).alias("age")
@@ -447,6 +509,7 @@ def extract_ages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_heights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Height token of every landed parsed row, in centimetres."""
     text = N.token("tokens", 5)
     return _realigned(spark, data_dir).select(
         "page_url", "row_pos", text.alias("height_text"), N.parse_height(text).alias("height")
@@ -454,6 +517,7 @@ def normalize_heights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Role and foot tokens of every landed parsed row, with 'N/A' as NULL."""
     return _realigned(spark, data_dir).select(
         "page_url",
         "row_pos",
@@ -463,6 +527,7 @@ def normalize_sentinels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def derive_provenance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Team, season and load date of every landed parsed row, from its page URL."""
     rows = tables.squad_rows(spark, data_dir)
     return rows.select(
         "page_url",
@@ -477,19 +542,23 @@ def derive_provenance(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -
 
 
 def distinct_players_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct players per season and league (HyperLogLog++)."""
     return AP.distinct_players_approx(current_roster(spark, data_dir))
 
 
 def value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of market value per season and league."""
     return AP.value_quantiles_approx(current_roster(spark, data_dir))
 
 
 def club_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clubs grouped into networks linked by shared players."""
     wh = Warehouse.fresh(spark, "club_network_components")
     return G.club_network_components(current_roster(spark, data_dir), wh.lineage_cutter())
 
 
 def club_transfer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PageRank of clubs over the player-move graph."""
     wh = Warehouse.fresh(spark, "club_transfer_pagerank")
     cut = wh.lineage_cutter()
     roster = cut(current_roster(spark, data_dir), "current_roster")
@@ -530,12 +599,15 @@ def backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFra
 
 
 def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct players per season, league and role, and their share of the league-season."""
     return H.role_mix(current_roster(spark, data_dir))
 
 
 def age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Age make-up of distinct players per season and league."""
     return H.age_profile(current_roster(spark, data_dir))
 
 
 def squad_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players kept, arriving and leaving per team against its previous season."""
     return H.squad_turnover(current_roster(spark, data_dir))
