@@ -19,13 +19,16 @@ from squadlake.plans import jobs
 
 
 def available_jobs() -> dict:
-    """Public functions of ``plans.jobs`` whose first two parameters are ``(spark, data_dir)``."""
+    """Public ``plans.jobs`` functions of ``(spark, data_dir)`` (other parameters defaulted) returning a DataFrame."""
     out = {}
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "data_dir"]:
+        sig = inspect.signature(fn)
+        params = list(sig.parameters.values())
+        takes_dir = [p.name for p in params[:2]] == ["spark", "data_dir"]
+        rest_defaulted = all(p.default is not inspect.Parameter.empty for p in params[2:])
+        if takes_dir and rest_defaulted and sig.return_annotation in ("DataFrame", "DataFrame | None"):
             out[name] = fn
     return out
 
