@@ -90,3 +90,21 @@ def test_stored_ids_never_change_on_a_late_correction(spark, sf01):
         assert all(now[i] == row for i, row in old.items())
         new_ids = sorted(set(now) - set(old))
         assert new_ids == list(range(len(old) + 1, len(now) + 1))
+
+
+def test_assign_ids_matches_sorted_enumeration(spark):
+    from squadlake.operators.keys import assign_ids
+
+    # made-up members: shared prefixes, accents, one-letter keys, several seasons
+    names = ["Aa", "Ab", "A", "Äb", "Zz", "aa", "Ab2", "B", "Côte d'Ivoire", "Cote", "Ivory Coast"]
+    text = [(n, 1990 + (i % 3)) for i, n in enumerate(names)]
+    df = spark.createDataFrame(text, "name string, first_season int")
+    got = {r["name"]: r["id"] for r in assign_ids(df, "name", start_after=5).collect()}
+    want = {n: 6 + i for i, (n, _) in enumerate(sorted(text, key=lambda x: (x[1], x[0].encode("utf-8"))))}
+    assert got == want
+    # numeric keys crossing several 2^16 buckets within and across seasons
+    ids = [(k, 2000 + (k % 2)) for k in [1, 65535, 65536, 65537, 131072, 5, 999_999, 10**12]]
+    df = spark.createDataFrame(ids, "k bigint, first_season int")
+    got = {r["k"]: r["id"] for r in assign_ids(df, "k", numeric=True).collect()}
+    want = {k: 1 + i for i, (k, _) in enumerate(sorted(ids, key=lambda x: (x[1], x[0])))}
+    assert got == want
