@@ -8,7 +8,6 @@ from __future__ import annotations
 import datetime as dt
 import html as htmllib
 
-import pytest
 from pyspark.sql import functions as F
 
 from squadlake.functions.htmlrows import read_rows
