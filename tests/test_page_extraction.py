@@ -143,3 +143,37 @@ def test_render_then_extract_round_trip(spark, sf001):
     got = {(r["url"], tuple(r["tokens"]), r["profile_id"], r["picture_src"]) for r in X.data_rows(parsed).collect()}
     want = {(r["page_url"], tuple(r["tokens"]), r["profile_id"], r["picture_src"]) for r in src}
     assert got == want
+
+
+def _latest_usable(rows):
+    latest = {}
+    for r in rows:
+        if r["status"] == 200 and r["html"] is not None and r["html"].strip():
+            if r["url"] not in latest or r["fetched_on"] > latest[r["url"]]["fetched_on"]:
+                latest[r["url"]] = r
+    return latest
+
+
+def test_team_links_and_crawl_gaps_match_brute_force(spark, sf01):
+    from squadlake.plans import jobs
+    from squadlake.sources import tables
+
+    league_rows = tables.league_pages(spark, sf01).collect()
+    want_links = set()
+    for url, r in _latest_usable(league_rows).items():
+        _, rows = read_rows(r["html"])
+        for row in rows:
+            if row.first_link:
+                squad = HOST + row.first_link.replace("startseite", "kader") + "/plus/1"
+                parts = squad.split("/")
+                want_links.add((url, url.split("/")[3], squad, parts[3], int(parts[-3])))
+    got_links = {tuple(r) for r in jobs.team_links(spark, sf01).collect()}
+    assert got_links == want_links
+
+    squad_ok = set(_latest_usable(tables.squad_pages(spark, sf01).collect()))
+    league_ok = {u.split("&page=")[0] for u in _latest_usable(league_rows)}
+    frontier = {(r["url"], r["season"], r["league"]) for r in jobs.season_frontier(spark, sf01).collect()}
+    want = {("league", u, s, lg) for u, s, lg in frontier if u not in league_ok}
+    want |= {("squad", sq, season, lg) for _, lg, sq, _, season in want_links if season >= 2016 and sq not in squad_ok}
+    got = {tuple(r) for r in jobs.crawl_gaps(spark, sf01).collect()}
+    assert got == want
