@@ -108,3 +108,16 @@ def test_assign_ids_matches_sorted_enumeration(spark):
     got = {r["k"]: r["id"] for r in assign_ids(df, "k", numeric=True).collect()}
     want = {k: 1 + i for i, (k, _) in enumerate(sorted(ids, key=lambda x: (x[1], x[0])))}
     assert got == want
+
+
+def test_every_foreign_key_resolves(spark, odd):
+    from pyspark.sql import functions as F
+
+    s = jobs.star(spark, odd)
+    for fk, dim in (("player_id_fk", s.players), ("team_id_fk", s.teams), ("role_id_fk", s.roles)):
+        dangling = s.facts.where(F.col(fk).isNotNull()).join(dim.select(F.col("id").alias(fk)), fk, "left_anti")
+        assert dangling.count() == 0, fk
+    orphans = s.players.join(s.nations.select(F.col("id").alias("nationality_id_fk")), "nationality_id_fk", "left_anti")
+    assert orphans.count() == 0
+    assert s.facts.where(F.col("team_id_fk").isNull()).count() == 0
+    assert s.facts.count() == jobs.current_roster(spark, odd).count()
