@@ -58,18 +58,19 @@ def foreigner_ratio(flags: DataFrame) -> DataFrame:
     )
 
 
-def role_averages(facts: DataFrame, players: DataFrame, roles: DataFrame, min_rows: int = 10) -> DataFrame:
+def role_averages(wide: DataFrame, roles: DataFrame, min_rows: int = 10) -> DataFrame:
     """Mean age, height and value per season, league and role, for groups above ``min_rows``.
 
     Facts without a role are dropped; facts without a player stay and count,
     contributing no height. Means skip NULLs; ``total`` counts every fact.
+    ``wide`` carries each fact's player member, so only the small role
+    dimension is joined.
     """
-    p = players.select(F.col("id").alias("player_id_fk"), "height")
     r = roles.select(F.col("id").alias("role_id_fk"), F.col("name").alias("role"))
-    joined = facts.where(F.col("role_id_fk").isNotNull()).join(r, "role_id_fk", "inner").join(p, "player_id_fk", "left")
+    joined = wide.where(F.col("role_id_fk").isNotNull()).join(r, "role_id_fk", "inner")
     agg = joined.groupBy(F.col("year").alias("season"), "league", "role").agg(
         F.avg(F.col("player_age").cast("double")).alias("avg_age"),
-        F.avg(F.col("height").cast("double")).alias("avg_height"),
+        F.avg(F.col("member_height").cast("double")).alias("avg_height"),
         F.avg("player_market_value").alias("avg_value"),
         F.count(F.lit(1)).alias("total"),
     )
@@ -81,38 +82,32 @@ def order_role_averages(avgs: DataFrame) -> DataFrame:
     return avgs.orderBy(F.asc("league"), F.desc("role"), F.asc("season"))
 
 
-def career_length(facts: DataFrame, players: DataFrame) -> DataFrame:
+def career_length(wide: DataFrame) -> DataFrame:
     """Fact rows per player member, longest first.
 
-    Counts are taken before the name is attached, so namesakes stay apart and
-    only one row per player crosses the join.
+    Grouped by the member key (name and source id depend on it), so
+    namesakes stay apart and no join is needed.
     """
-    counts = (
-        facts.where(F.col("player_id_fk").isNotNull())
-        .groupBy("player_id_fk")
-        .agg(F.count(F.lit(1)).alias("career"))
-    )
-    p = players.select(
-        F.col("id").alias("player_id_fk"),
-        F.col("transfermarkt_id").alias("player_transfermarkt_id"),
-        F.col("name").alias("player_name"),
-    )
     return (
-        counts.join(p, "player_id_fk", "inner")
-        .select("player_transfermarkt_id", "player_name", "career")
+        wide.where(F.col("player_id_fk").isNotNull())
+        .groupBy("player_id_fk", "member_transfermarkt_id", "member_name")
+        .agg(F.count(F.lit(1)).alias("career"))
+        .select(
+            F.col("member_transfermarkt_id").alias("player_transfermarkt_id"),
+            F.col("member_name").alias("player_name"),
+            "career",
+        )
         .orderBy(F.desc("career"), F.asc("player_name"), F.asc("player_transfermarkt_id"))
     )
 
 
-def latest_season(facts: DataFrame, players: DataFrame, floor: int = 2001) -> DataFrame:
+def latest_season(wide: DataFrame, floor: int = 2001) -> DataFrame:
     """Each player member's most recent season after ``floor``."""
-    latest = (
-        facts.where(F.col("player_id_fk").isNotNull() & (F.col("year") > floor))
-        .groupBy("player_id_fk")
+    return (
+        wide.where(F.col("player_id_fk").isNotNull() & (F.col("year") > floor))
+        .groupBy(F.col("member_transfermarkt_id").alias("player_transfermarkt_id"))
         .agg(F.max("year").alias("most_recent_season"))
     )
-    p = players.select(F.col("id").alias("player_id_fk"), F.col("transfermarkt_id").alias("player_transfermarkt_id"))
-    return latest.join(p, "player_id_fk", "inner").select("player_transfermarkt_id", "most_recent_season")
 
 
 def filter_options(ratios: DataFrame, avgs: DataFrame) -> DataFrame:

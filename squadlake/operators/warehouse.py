@@ -143,16 +143,41 @@ def player_dimension(roster: DataFrame, nations: DataFrame) -> DataFrame:
     return assign_ids(members, "transfermarkt_id", numeric=True).select(*PLAYER_COLUMNS)
 
 
-def fact_table(roster: DataFrame, players: DataFrame, teams: DataFrame, roles: DataFrame) -> DataFrame:
-    """One fact per roster row with natural keys swapped for member ids.
+# Attributes of the player member that travel with each fact, so marts need
+# no second join of fact-sized data with the player dimension.
+MEMBER_COLUMNS = [
+    "member_transfermarkt_id",
+    "member_name",
+    "member_height",
+    "member_foot",
+    "member_nationality_id_fk",
+]
+
+
+def _member_columns(players: DataFrame) -> list:
+    return [
+        F.col("transfermarkt_id").alias("member_transfermarkt_id"),
+        F.col("name").alias("member_name"),
+        F.col("height").alias("member_height"),
+        F.col("foot").alias("member_foot"),
+        F.col("nationality_id_fk").alias("member_nationality_id_fk"),
+    ]
 
-    Repeated rows stay repeated. The player key is set only from the member's
-    first season on; a NULL role gives a NULL role key.
+
+def wide_fact_table(roster: DataFrame, players: DataFrame, teams: DataFrame, roles: DataFrame) -> DataFrame:
+    """Facts plus their player member's attributes, from the one join that sets the player key.
+
+    One fact per roster row with natural keys swapped for member ids;
+    repeated rows stay repeated. The player key is set only from the
+    member's first season on (member columns are NULL otherwise); a NULL
+    role gives a NULL role key. Team and role members are small and are
+    broadcast by the adaptive planner once their size is known.
     """
     p = players.select(
         F.col("transfermarkt_id").alias("_pid"),
         F.col("id").alias("player_id_fk"),
         F.col("first_season").alias("_pfirst"),
+        *_member_columns(players),
     )
     t = teams.select(F.col("name").alias("team"), F.col("id").alias("team_id_fk"))
     r = roles.select(F.col("name").alias("role"), F.col("id").alias("role_id_fk"))
@@ -176,22 +201,28 @@ def fact_table(roster: DataFrame, players: DataFrame, teams: DataFrame, roles: D
         F.col("joined").alias("player_joined_team"),
         F.col("contract_expires").alias("player_contract_expires"),
         "updated_on",
+        *MEMBER_COLUMNS,
     )
 
 
-def fact_nationality(facts: DataFrame, players: DataFrame, nations: DataFrame) -> DataFrame:
+def fact_table(roster: DataFrame, players: DataFrame, teams: DataFrame, roles: DataFrame) -> DataFrame:
+    """The season fact: one row per roster row with member ids for its natural keys."""
+    return wide_fact_table(roster, players, teams, roles).select(*FACT_COLUMNS)
+
+
+def widen(facts: DataFrame, players: DataFrame) -> DataFrame:
+    """Stored facts with their player member's attributes (one join of the facts)."""
+    p = players.select(F.col("id").alias("player_id_fk"), *_member_columns(players))
+    return facts.join(p, "player_id_fk", "left").select(*FACT_COLUMNS, *MEMBER_COLUMNS)
+
+
+def fact_nationality(wide: DataFrame, nations: DataFrame) -> DataFrame:
     """Facts with a player, with the player's frozen nationality attached."""
-    p = players.select(
-        F.col("id").alias("player_id_fk"),
-        F.col("transfermarkt_id").alias("player_transfermarkt_id"),
-        F.col("nationality_id_fk"),
-    )
-    n = nations.select(F.col("id").alias("nationality_id_fk"), F.col("name").alias("nationality"))
+    n = nations.select(F.col("id").alias("member_nationality_id_fk"), F.col("name").alias("nationality"))
     return (
-        facts.where(F.col("player_id_fk").isNotNull())
-        .join(p, "player_id_fk", "inner")
-        .join(n, "nationality_id_fk", "inner")
-        .select("year", "league", "player_transfermarkt_id", "nationality")
+        wide.where(F.col("player_id_fk").isNotNull())
+        .join(n, "member_nationality_id_fk", "inner")
+        .select("year", "league", F.col("member_transfermarkt_id").alias("player_transfermarkt_id"), "nationality")
     )
 
 

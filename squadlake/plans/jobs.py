@@ -114,18 +114,18 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with a known player and that player's frozen nationality."""
     s = star(spark, data_dir)
-    return W.fact_nationality(s.facts, s.players, s.nations)
+    return W.fact_nationality(s.wide, s.nations)
 
 
 def foreigner_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts flagged 1 when the player's nationality differs from the league's home nation."""
     s = star(spark, data_dir)
-    return M.foreigner_flag(W.fact_nationality(s.facts, s.players, s.nations), tables.leagues(spark, data_dir))
+    return M.foreigner_flag(W.fact_nationality(s.wide, s.nations), tables.leagues(spark, data_dir))
 
 
 def foreigner_ratio_of(spark: SparkSession, data_dir: str, s: Star) -> DataFrame:
     """Foreign share per season and league over a given star schema."""
-    flags = M.foreigner_flag(W.fact_nationality(s.facts, s.players, s.nations), tables.leagues(spark, data_dir))
+    flags = M.foreigner_flag(W.fact_nationality(s.wide, s.nations), tables.leagues(spark, data_dir))
     return M.foreigner_ratio(flags)
 
 
@@ -139,27 +139,27 @@ def role_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age, height and value per season, league and role (groups above ten rows), stored whole."""
     wh = Warehouse.fresh(spark, "role_averages")
     s = star(spark, data_dir)
-    return wh.publish(M.role_averages(s.facts, s.players, s.roles), "role_averages")
+    return wh.publish(M.role_averages(s.wide, s.roles), "role_averages")
 
 
 def career_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows per player member, longest first, stored whole."""
     wh = Warehouse.fresh(spark, "career_length")
     s = star(spark, data_dir)
-    stored = wh.publish(M.career_length(s.facts, s.players), "career_length")
+    stored = wh.publish(M.career_length(s.wide), "career_length")
     return stored.orderBy("career", "player_name", "player_transfermarkt_id", ascending=[False, True, True])
 
 
 def latest_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player member's most recent season after 2001."""
     s = star(spark, data_dir)
-    return M.latest_season(s.facts, s.players)
+    return M.latest_season(s.wide)
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard choices: leagues with foreign ratios and roles above the role-average threshold."""
     s = star(spark, data_dir)
-    return M.filter_options(foreigner_ratio_of(spark, data_dir, s), M.role_averages(s.facts, s.players, s.roles))
+    return M.filter_options(foreigner_ratio_of(spark, data_dir, s), M.role_averages(s.wide, s.roles))
 
 
 def league_avg_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,7 +187,7 @@ def role_metric_series(
 ) -> DataFrame:
     """One role-average metric of one league and role by season."""
     s = star(spark, data_dir)
-    return M.role_metric_series(M.role_averages(s.facts, s.players, s.roles), league, role, metric)
+    return M.role_metric_series(M.role_averages(s.wide, s.roles), league, role, metric)
 
 
 # Feature tables
@@ -202,19 +202,19 @@ def newcomers(spark: SparkSession, data_dir: str, target: int = 2020) -> DataFra
 def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight model features for every fact with a known player."""
     s = star(spark, data_dir)
-    return D.player_features(s.facts, s.players, s.roles, s.nations)
+    return D.player_features(s.wide, s.roles, s.nations)
 
 
 def test_dataset_of(s: Star, target: int = 2020) -> DataFrame:
     """Test feature rows over a given star schema."""
-    return D.test_dataset(D.newcomers(s.players, s.facts, target), D.player_features(s.facts, s.players, s.roles, s.nations), target)
+    return D.test_dataset(D.newcomers(s.players, s.facts, target), D.player_features(s.wide, s.roles, s.nations), target)
 
 
 def train_dataset_of(s: Star, floor: int = 2001, exclude_test: bool = False, target: int = 2020) -> DataFrame:
     """Train feature rows over a given star schema."""
-    features = D.player_features(s.facts, s.players, s.roles, s.nations)
+    features = D.player_features(s.wide, s.roles, s.nations)
     tests = test_dataset_of(s, target) if exclude_test else None
-    return D.train_dataset(M.latest_season(s.facts, s.players, floor), features, tests, exclude_test)
+    return D.train_dataset(M.latest_season(s.wide, floor), features, tests, exclude_test)
 
 
 def test_dataset(spark: SparkSession, data_dir: str, target: int = 2020) -> DataFrame:

@@ -30,14 +30,14 @@ MART_TABLES = ["foreigner_ratio", "role_averages", "career_length", "train_datas
 
 def mart_frames(star: Star, leagues: DataFrame, target: int = 2020, floor: int = 2001) -> dict[str, DataFrame]:
     """Every result table as a lazy DataFrame over one star schema."""
-    fact_nat = W.fact_nationality(star.facts, star.players, star.nations)
-    features = D.player_features(star.facts, star.players, star.roles, star.nations)
+    fact_nat = W.fact_nationality(star.wide, star.nations)
+    features = D.player_features(star.wide, star.roles, star.nations)
     tests = D.test_dataset(D.newcomers(star.players, star.facts, target), features, target)
     return {
         "foreigner_ratio": M.foreigner_ratio(M.foreigner_flag(fact_nat, leagues)),
-        "role_averages": M.role_averages(star.facts, star.players, star.roles),
-        "career_length": M.career_length(star.facts, star.players),
-        "train_dataset": D.train_dataset(M.latest_season(star.facts, star.players, floor), features),
+        "role_averages": M.role_averages(star.wide, star.roles),
+        "career_length": M.career_length(star.wide),
+        "train_dataset": D.train_dataset(M.latest_season(star.wide, floor), features),
         "test_dataset": tests,
     }
 
@@ -166,12 +166,10 @@ def backfill(
         ("dim/player", star.players),
     ):
         wh.overwrite(frame, table)
-    stored = Star(
-        wh.read("dim", "nation"), wh.read("dim", "team"), wh.read("dim", "role"), wh.read("dim", "player"), None
-    )
-    facts = W.fact_table(passing, stored.players, stored.teams, stored.roles)
+    dims = [wh.read("dim", t) for t in ("nation", "team", "role", "player")]
+    facts = W.fact_table(passing, dims[3], dims[1], dims[2])
     wh.replace_partitions(facts, "fact", ["year"])
-    stored.facts = wh.read("fact").select(*W.FACT_COLUMNS)
+    stored = Star(*dims, wh.read("fact").select(*W.FACT_COLUMNS))
     refresh_marts(wh, stored, leagues).collect()
     fact_rows = stored.facts.groupBy(F.col("year").alias("season")).agg(F.count(F.lit(1)).alias("fact_rows"))
     return outcome.join(fact_rows, "season", "left").select(
