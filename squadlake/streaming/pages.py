@@ -59,7 +59,7 @@ def extract_page_stream(
     wh: Warehouse,
     checkpoint_location: str,
     as_of: dt.date = DEFAULT_AS_OF,
-    max_files_per_trigger: int = 4,
+    max_files_per_trigger: int = 64,
 ) -> DataFrame:
     """Consume every fetch file available in ``landing_dir``; return the current records."""
     stream = (
