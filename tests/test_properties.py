@@ -164,3 +164,27 @@ def test_python_runs_only_in_the_page_parse(spark, sf001):
         assert _python_nodes(df._jdf.queryExecution().executedPlan().toString()) == [], name
     plan = jobs.roster_extract(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert _python_nodes(plan) == ["MapInPandas"]
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_first_row_per_key_is_combined_before_the_shuffle(spark, sf001):
+    from squadlake.operators import warehouse as W
+
+    roster = jobs.current_roster(spark, sf001)
+    for df in (W.nation_members(roster), W.player_members(roster), W.team_members(roster)):
+        plan = _plan(df)
+        assert "partial_min" in plan, plan
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark, sf001):
+    plan = _plan(jobs.top_valued_players(spark, sf001))
+    assert "WindowGroupLimit" in plan
+
+
+def test_catalogue_and_small_dimensions_are_broadcast(spark, sf001):
+    plan = _plan(jobs.foreigner_ratio_of(spark, sf001, jobs.star(spark, sf001)))
+    assert "BroadcastHashJoin" in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
