@@ -56,14 +56,14 @@ def star(spark: SparkSession, data_dir: str) -> Star:
 def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage every roster batch, replacing earlier staging of the same batch."""
     wh = Warehouse.fresh(spark, "staging_load")
-    wh.replace_partitions(staged_records(spark, data_dir), "staging", ["load_id"])
+    wh.replace_partitions(staged_records(spark, data_dir), "staging", ["load_id"], rebalance=True)
     return wh.read("staging").select(*R.ROSTER_COLUMNS_WITH_BATCH)
 
 
 def raw_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all batches into the raw history, partitioned by season."""
     wh = Warehouse.fresh(spark, "raw_history_merge")
-    wh.replace_partitions(current_roster(spark, data_dir), "raw", ["season"])
+    wh.replace_partitions(current_roster(spark, data_dir), "raw", ["season"], rebalance=True)
     return wh.read("raw").select(*R.RAW_COLUMNS)
 
 
@@ -107,7 +107,7 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact and store it partitioned by year."""
     wh = Warehouse.fresh(spark, "fact_load")
     s = star(spark, data_dir)
-    wh.replace_partitions(s.facts, "fact", ["year"])
+    wh.replace_partitions(s.facts, "fact", ["year"], rebalance=True)
     return wh.read("fact").select(*W.FACT_COLUMNS)
 
 
@@ -369,7 +369,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.overwrite(Q.gate_from_results(staged, wh.read("gate", "batch_rules")), "gate/batch_verdicts")
     verdicts = wh.read("gate", "batch_verdicts")
     passing = staged.join(verdicts.where("passed").select("load_id"), "load_id", "left_semi")
-    wh.replace_partitions(R.current_roster(passing), "raw", ["season"])
+    wh.replace_partitions(R.current_roster(passing), "raw", ["season"], rebalance=True)
     return verdicts.select("load_id", "season", "rows", "failed_rules", "failed_rule_ids", "passed")
 
 

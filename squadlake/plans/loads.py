@@ -74,7 +74,7 @@ def merge_into_raw(wh: Warehouse, batch: DataFrame) -> DataFrame:
         kept = touched.join(incoming.select(*SQUAD_KEY).distinct(), SQUAD_KEY, "left_anti")
         merged = kept.unionByName(incoming)
     merged = cut(merged, "raw_merge")
-    wh.replace_partitions(merged, "raw", ["season"])
+    wh.replace_partitions(merged, "raw", ["season"], rebalance=True)
     return merged
 
 
@@ -148,7 +148,7 @@ def backfill(
     """
     last = as_of.year - 1
     roster = current_roster(staged.where(F.col("season").between(first, last)))
-    wh.replace_partitions(roster, "raw", ["season"])
+    wh.replace_partitions(roster, "raw", ["season"], rebalance=True)
     raw = wh.read("raw").select(*RAW_COLUMNS)
     results = Q.rule_results(raw, leagues, ["season"], suite)
     wh.overwrite(results, "gate/season_rules")
@@ -168,7 +168,7 @@ def backfill(
         wh.overwrite(frame, table)
     dims = [wh.read("dim", t) for t in ("nation", "team", "role", "player")]
     facts = W.fact_table(passing, dims[3], dims[1], dims[2])
-    wh.replace_partitions(facts, "fact", ["year"])
+    wh.replace_partitions(facts, "fact", ["year"], rebalance=True)
     stored = Star(*dims, wh.read("fact").select(*W.FACT_COLUMNS))
     refresh_marts(wh, stored, leagues).collect()
     fact_rows = stored.facts.groupBy(F.col("year").alias("season")).agg(F.count(F.lit(1)).alias("fact_rows"))

@@ -81,12 +81,22 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(self.path(*parts))
 
-    def replace_partitions(self, df: DataFrame, table: str, partition_by: list[str]) -> None:
+    def replace_partitions(
+        self, df: DataFrame, table: str, partition_by: list[str], rebalance: bool = False
+    ) -> None:
         """Replace exactly the partitions present in ``df``; others stay.
 
-        An empty ``df`` replaces nothing.
+        With ``rebalance``, rows are rebalanced on ``partition_by`` before
+        the write (the ``REBALANCE`` hint): each write task then holds one
+        table partition, so it writes few, large files, and adaptive execution
+        splits an oversized table partition (a season holding a third of all
+        rows) into several tasks and merges small ones. No sampling pass is
+        needed, so the upstream plan runs once. An empty ``df`` replaces
+        nothing.
         """
         self._schemas[table] = df.schema
+        if rebalance:
+            df = df.hint("rebalance", *partition_by)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
