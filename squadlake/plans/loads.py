@@ -22,7 +22,7 @@ from squadlake.operators import marts as M
 from squadlake.operators import quality as Q
 from squadlake.operators import warehouse as W
 from squadlake.operators.roster import RAW_COLUMNS, SQUAD_KEY, current_roster
-from squadlake.plans.star import Star, build_star, load_star
+from squadlake.plans.star import Star, load_star, rebuild_star
 from squadlake.plans.store import Warehouse
 
 MART_TABLES = ["foreigner_ratio", "role_averages", "career_length", "train_dataset", "test_dataset"]
@@ -158,18 +158,7 @@ def backfill(
     wh.overwrite(outcome, "gate/season_verdicts")
     outcome = wh.read("gate", "season_verdicts")
     passing = raw.join(outcome.where("passed").select("season"), "season", "left_semi").select(*RAW_COLUMNS)
-    star = build_star(passing)
-    for table, frame in (
-        ("dim/nation", star.nations),
-        ("dim/team", star.teams),
-        ("dim/role", star.roles),
-        ("dim/player", star.players),
-    ):
-        wh.overwrite(frame, table)
-    dims = [wh.read("dim", t) for t in ("nation", "team", "role", "player")]
-    facts = W.fact_table(passing, dims[3], dims[1], dims[2])
-    wh.replace_partitions(facts, "fact", ["year"], rebalance=True)
-    stored = Star(*dims, wh.read("fact").select(*W.FACT_COLUMNS))
+    stored = rebuild_star(wh, passing)
     refresh_marts(wh, stored, leagues).collect()
     fact_rows = stored.facts.groupBy(F.col("year").alias("season")).agg(F.count(F.lit(1)).alias("fact_rows"))
     return outcome.join(fact_rows, "season", "left").select(
