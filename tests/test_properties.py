@@ -184,6 +184,25 @@ def test_top_k_limits_each_group_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan
 
 
+@FAST
+@given(
+    st.dictionaries(st.text(min_size=1, max_size=6), st.integers(1970, 1975), min_size=1, max_size=40),
+    st.dictionaries(st.integers(0, 2**40), st.integers(1970, 1975), min_size=1, max_size=40),
+    st.integers(0, 1000),
+)
+def test_ids_follow_first_season_then_key(spark, text_keys, numeric_keys, start):
+    from squadlake.operators.keys import assign_ids
+
+    df = spark.createDataFrame(list(text_keys.items()), "k string, first_season int")
+    got = {r["k"]: r["id"] for r in assign_ids(df, "k", start_after=start).collect()}
+    order = sorted(text_keys.items(), key=lambda kv: (kv[1], kv[0].encode("utf-8")))
+    assert got == {k: start + i + 1 for i, (k, _) in enumerate(order)}
+    df = spark.createDataFrame(list(numeric_keys.items()), "k bigint, first_season int")
+    got = {r["k"]: r["id"] for r in assign_ids(df, "k", numeric=True).collect()}
+    order = sorted(numeric_keys.items(), key=lambda kv: (kv[1], kv[0]))
+    assert got == {k: i + 1 for i, (k, _) in enumerate(order)}
+
+
 def test_catalogue_and_small_dimensions_are_broadcast(spark, sf001):
     plan = _plan(jobs.foreigner_ratio_of(spark, sf001, jobs.star(spark, sf001)))
     assert "BroadcastHashJoin" in plan
