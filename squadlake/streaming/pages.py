@@ -65,6 +65,7 @@ def extract_page_stream(
     stream = (
         spark.readStream.schema(PAGES_SCHEMA)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
     query = (
