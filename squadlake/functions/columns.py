@@ -29,12 +29,6 @@ def nulls_last(*cols: str | Column) -> list[Column]:
     return out
 
 
-def desc_nulls_last(c: str | Column, i: int) -> list[Column]:
-    """Struct fields that order a numeric column descending, NULLs last."""
-    col = F.col(c) if isinstance(c, str) else c
-    return [col.isNull().alias(f"_dn{i}"), (-col).alias(f"_dv{i}")]
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC, whatever the session time zone."""
     col = F.col(ts) if isinstance(ts, str) else ts

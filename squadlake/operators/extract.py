@@ -95,11 +95,6 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     return src.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 
-def latest_usable_fetch(pages: DataFrame) -> DataFrame:
-    """``(url, fetched_on)`` of each URL's latest usable fetch (metadata only)."""
-    return pages.where(usable(pages)).groupBy("url").agg(F.max("fetched_on").alias("fetched_on"))
-
-
 def data_rows(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("row_pos").isNotNull())
 

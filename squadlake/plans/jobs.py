@@ -139,7 +139,7 @@ def role_averages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean age, height and value per season, league and role (groups above ten rows), stored whole."""
     wh = Warehouse.fresh(spark, "role_averages")
     s = star(spark, data_dir)
-    return wh.publish(M.role_averages(s.wide, s.roles), "role_averages")
+    return M.order_role_averages(wh.publish(M.role_averages(s.wide, s.roles), "role_averages"))
 
 
 def career_length(spark: SparkSession, data_dir: str) -> DataFrame:

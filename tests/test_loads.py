@@ -93,6 +93,19 @@ def test_backfill_default_suite_reports_every_season(spark, sf01):
     assert all((r["fact_rows"] == r["rows"]) if r["passed"] else r["fact_rows"] == 0 for r in out)
 
 
+def test_marts_from_the_stored_star_repeat_the_published_ones(spark, odd):
+    from squadlake.plans.star import stored_star
+
+    wh = Warehouse.fresh(spark, "stored-star")
+    leagues = tables.leagues(spark, odd)
+    assert stored_star(wh) is None
+    first = {r["table_name"]: r["rows"] for r in L.refresh_marts(wh, load_star(wh, jobs.current_roster(spark, odd)), leagues).collect()}
+    ratio = rows_of(wh.read_published("foreigner_ratio"))
+    again = {r["table_name"]: r["rows"] for r in L.refresh_marts(wh, stored_star(wh), leagues).collect()}
+    assert again == first
+    assert_same_rows(rows_of(wh.read_published("foreigner_ratio")), ratio)
+
+
 def test_backfill_and_refresh_match_reference_sql(spark, sf01, odd):
     for data_dir in (sf01, odd):
         assert_same_rows(rows_of(jobs.backfill(spark, data_dir)), duck(data_dir, L.BACKFILL_SQL))

@@ -88,3 +88,18 @@ def test_type_and_order_rules_read_the_schema(spark, sf01):
                                                  tables.leagues(spark, sf01), ["load_id"]).collect()}
     assert res["column_order"]["observed"] == 0.0
     assert not res["type:age"]["success"]
+
+
+def test_batch_gate_blocks_on_any_failed_rule(spark, sf01):
+    # made-up batches: one fine apart from its size, one with an unknown league as well
+    good = [_row(i, load_id=1) for i in range(12)]
+    bad = [_row(i, load_id=2, league="liga-norte" if i == 0 else "serie-a") for i in range(12)]
+    loose = Q.Suite(row_bounds=(10, 20))
+    results, gate = Q.batch_gate(_batch(spark, good + bad), tables.leagues(spark, sf01), loose)
+    verdicts = {r["load_id"]: r for r in gate.collect()}
+    assert results.count() == 2 * 39
+    assert "in_set:league" in verdicts[2]["failed_rule_ids"] and not verdicts[2]["passed"]
+    assert set(verdicts[2]["failed_rule_ids"]) - set(verdicts[1]["failed_rule_ids"]) == {"in_set:league"}
+    for v in verdicts.values():
+        assert v["failed_rules"] == len(v["failed_rule_ids"]) and v["failed_rule_ids"] == sorted(v["failed_rule_ids"])
+        assert v["passed"] == (v["failed_rules"] == 0) and v["rows"] == 12 and v["season"] == 2020
