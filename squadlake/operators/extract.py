@@ -252,6 +252,27 @@ def parsed_rejects(parsed: DataFrame) -> DataFrame:
     return no_table.unionByName(bad_rows)
 
 
+def parsed_row_rejects(squad_rows: DataFrame) -> DataFrame:
+    """Landed parsed rows extraction cannot use, with the first matching reason.
+
+    Identical landed repeats count once. Columns as in ``roster_rejects``.
+    """
+    rows = squad_rows.distinct().withColumn("tokens", N.realign_tokens("tokens"))
+    reason = (
+        F.when(F.size("tokens") < 10, F.lit("short_row"))
+        .when(F.col("profile_id").isNull(), F.lit("no_id"))
+        .when(F.col("picture_src").isNull(), F.lit("no_picture"))
+    )
+    return rows.select(
+        F.col("page_url").alias("url"),
+        "row_pos",
+        url_segment("page_url", 3).alias("team"),
+        url_season("page_url").alias("season"),
+        "tokens",
+        reason.alias("reason"),
+    ).where(F.col("reason").isNotNull())
+
+
 def parsed_rows_roster(squad_rows: DataFrame, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Already-parsed rows (tokens and attributes) to typed roster records.
 

@@ -592,6 +592,17 @@ def season_load(spark: SparkSession, data_dir: str, season: int | None = None, a
     return L.load_season(wh, tables.squad_pages(spark, data_dir), tables.leagues(spark, data_dir), season, as_of)
 
 
+def season_load_from_rows(spark: SparkSession, data_dir: str, season: int = 2015, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Load one season (default 2015) from landed parsed rows, leagues taken from that season's league pages."""
+    wh = Warehouse.fresh(spark, "season_load_from_rows")
+    league_pages = tables.league_pages(spark, data_dir)
+    listed = league_pages.where(F.regexp_extract("url", r"saison_id=([0-9]+)", 1) == F.lit(str(season)))
+    links = X.team_links(X.latest_parsed(X.parse_pages(listed)))
+    return L.load_season_from_rows(
+        wh, tables.squad_rows(spark, data_dir), links, tables.leagues(spark, data_dir), season, as_of
+    )
+
+
 def backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Gate and load every season from the landed roster batches."""
     wh = Warehouse.fresh(spark, "backfill")

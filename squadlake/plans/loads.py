@@ -90,11 +90,55 @@ def load_season(
 
     Returns one row ``(season, staged, rejected, passed, held_back, facts_written)``.
     """
-    spark = wh.spark
     cut = wh.lineage_cutter()
     pages = squad_pages.where(url_season("url") == season)
     latest = cut(X.latest_parsed(X.parse_pages(pages)), f"parsed_{season}")
     records = X.roster_extract(latest, as_of).where(F.col("season") == season)
+    return _stage_gate_publish(wh, records, X.roster_rejects(pages, latest), leagues, season, as_of, suite)
+
+
+def load_season_from_rows(
+    wh: Warehouse,
+    squad_rows: DataFrame,
+    links: DataFrame,
+    leagues: DataFrame,
+    season: int,
+    as_of: dt.date = DEFAULT_AS_OF,
+    suite: Q.Suite | None = None,
+) -> DataFrame:
+    """Stage, gate and publish one season from already-parsed squad rows.
+
+    For seasons whose page bodies were not kept. The field rules are those of
+    page extraction; a squad page's league is the league whose league pages
+    list it (``links``, from ``team_links``; the smallest slug if two do), and
+    a page no league lists gets a NULL league, which the gate rejects.
+    """
+    rows = squad_rows.where(url_season("page_url") == season)
+    page_league = (
+        links.where(F.col("season") == season)
+        .groupBy(F.col("squad_url").alias("page_url"))
+        .agg(F.min("league").alias("league"))
+    )
+    records = (
+        X.parsed_rows_roster(rows, as_of)
+        .join(page_league, "page_url", "left")
+        .withColumnRenamed("page_url", "url")
+        .where(F.col("season") == season)
+    )
+    return _stage_gate_publish(wh, records, X.parsed_row_rejects(rows), leagues, season, as_of, suite)
+
+
+def _stage_gate_publish(
+    wh: Warehouse,
+    records: DataFrame,
+    rejects: DataFrame,
+    leagues: DataFrame,
+    season: int,
+    as_of: dt.date,
+    suite: Q.Suite | None,
+) -> DataFrame:
+    """Stage a season's records, store rejects and rule results, and publish if it passes."""
+    spark = wh.spark
     load_id = int(dt.datetime.combine(as_of, dt.time()).timestamp()) * 10_000 + season
     staged = records.select(
         *[c for c in RAW_COLUMNS if c != "load_id"],
@@ -103,7 +147,6 @@ def load_season(
     )
     wh.replace_partitions(staged, "staging", ["season"])
     staged = wh.read("staging").where(F.col("season") == season).select(*RAW_COLUMNS, "loaded_at")
-    rejects = X.roster_rejects(pages, latest)
     wh.replace_partitions(rejects.withColumn("load_season", F.lit(season)), "quarantine/rejected_rows", ["load_season"])
     rejects = wh.read("quarantine", "rejected_rows").where(F.col("load_season") == season)
 
@@ -111,8 +154,7 @@ def load_season(
     wh.replace_partitions(results, "gate/season_rules", ["season"])
     verdict = Q.verdicts(wh.read("gate", "season_rules").where(F.col("season") == season), ["season"]).first()
     passed = bool(verdict["passed"]) if verdict is not None else False
-    counts = staged.agg(F.count(F.lit(1)).alias("n")).first()
-    staged_n = int(counts["n"])
+    staged_n = int(staged.agg(F.count(F.lit(1)).alias("n")).first()["n"])
     reject_row = rejects.agg(
         F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason") != "short_row").alias("blocking")
     ).first()

@@ -93,6 +93,23 @@ def test_backfill_default_suite_reports_every_season(spark, sf01):
     assert all((r["fact_rows"] == r["rows"]) if r["passed"] else r["fact_rows"] == 0 for r in out)
 
 
+def test_season_load_from_parsed_rows(spark, sf01):
+    from squadlake.operators import extract as X
+
+    season = 2015
+    wh = Warehouse.fresh(spark, "season-from-rows")
+    listed = tables.league_pages(spark, sf01).where(F.col("url").contains(f"saison_id={season}"))
+    links = X.team_links(X.latest_parsed(X.parse_pages(listed)))
+    rows = tables.squad_rows(spark, sf01)
+    out = L.load_season_from_rows(wh, rows, links, tables.leagues(spark, sf01), season, suite=RELAXED).first()
+    want = X.parsed_rows_roster(rows).where(F.col("season") == season).count()
+    assert out["staged"] == want > 0
+    staged = wh.read("staging").where(F.col("season") == season)
+    assert staged.where(F.col("league").isNull()).count() == 0
+    if out["passed"] and not out["held_back"]:
+        assert out["facts_written"] == want and wh.read("fact").count() == want
+
+
 def test_marts_from_the_stored_star_repeat_the_published_ones(spark, odd):
     from squadlake.plans.star import stored_star
 
