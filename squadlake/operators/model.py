@@ -41,6 +41,9 @@ def _prepared(df: DataFrame, medians: dict[str, float]) -> DataFrame:
 def fit_and_predict(train: DataFrame, test: DataFrame, reg_param: float = 0.01) -> DataFrame:
     """Train on labelled training rows and predict every test row."""
     labelled = train.where(F.col("market_value").isNotNull())
+    if labelled.limit(1).count() == 0:
+        # Nothing to learn from: every test player still gets a value.
+        return test.select("player_transfermarkt_id", F.lit(0.0).alias("predicted_value"))
     quantiles = labelled.select(
         *[F.percentile_approx(F.col(c).cast("double"), 0.5, 10_000).alias(c) for c in NUMERIC]
     ).first()
