@@ -128,19 +128,31 @@ def role_dimension(roster: DataFrame) -> DataFrame:
     return assign_ids(role_members(roster), "name").select(*ROLE_COLUMNS)
 
 
-def resolve_player_nation(members: DataFrame, nations: DataFrame) -> DataFrame:
-    """Replace a player member's nationality text by its nation id.
+def resolve_player_nation(members: DataFrame, nations: DataFrame, keep_name: bool = False) -> DataFrame:
+    """Give each player member its nation id (and keep the nationality text if asked).
 
     Every member nationality has a nation member (both come from rows with a
     non-NULL nationality), so the inner join loses nothing.
     """
     keyed = nations.select(F.col("name").alias("nationality"), F.col("id").alias("nationality_id_fk"))
-    return members.join(keyed, "nationality", "inner").drop("nationality")
+    joined = members.join(keyed, "nationality", "inner")
+    return joined if keep_name else joined.drop("nationality")
+
+
+def named_player_dimension(roster: DataFrame, nations: DataFrame) -> DataFrame:
+    """Player members with ids, plus their nationality text for the wide fact."""
+    members = resolve_player_nation(player_members(roster), nations, keep_name=True)
+    return assign_ids(members, "transfermarkt_id", numeric=True).select(*PLAYER_COLUMNS, "nationality")
 
 
 def player_dimension(roster: DataFrame, nations: DataFrame) -> DataFrame:
-    members = resolve_player_nation(player_members(roster), nations)
-    return assign_ids(members, "transfermarkt_id", numeric=True).select(*PLAYER_COLUMNS)
+    return named_player_dimension(roster, nations).select(*PLAYER_COLUMNS)
+
+
+def name_players(players: DataFrame, nations: DataFrame) -> DataFrame:
+    """Stored player members with their nationality text (a join with the small nation dimension)."""
+    n = nations.select(F.col("id").alias("nationality_id_fk"), F.col("name").alias("nationality"))
+    return players.join(n, "nationality_id_fk", "left").select(*PLAYER_COLUMNS, "nationality")
 
 
 # Attributes of the player member that travel with each fact, so marts need
@@ -151,6 +163,7 @@ MEMBER_COLUMNS = [
     "member_height",
     "member_foot",
     "member_nationality_id_fk",
+    "member_nationality",
 ]
 
 
@@ -161,12 +174,18 @@ def _member_columns(players: DataFrame) -> list:
         F.col("height").alias("member_height"),
         F.col("foot").alias("member_foot"),
         F.col("nationality_id_fk").alias("member_nationality_id_fk"),
+        (F.col("nationality") if "nationality" in players.columns else F.lit(None).cast("string")).alias(
+            "member_nationality"
+        ),
     ]
 
 
 def wide_fact_table(roster: DataFrame, players: DataFrame, teams: DataFrame, roles: DataFrame) -> DataFrame:
     """Facts plus their player member's attributes, from the one join that sets the player key.
 
+    ``players`` must carry the member's nationality text (``named_player_dimension``
+    or ``name_players``).
+
     One fact per roster row with natural keys swapped for member ids;
     repeated rows stay repeated. The player key is set only from the
     member's first season on (member columns are NULL otherwise); a NULL
@@ -210,19 +229,18 @@ def fact_table(roster: DataFrame, players: DataFrame, teams: DataFrame, roles: D
     return wide_fact_table(roster, players, teams, roles).select(*FACT_COLUMNS)
 
 
-def widen(facts: DataFrame, players: DataFrame) -> DataFrame:
+def widen(facts: DataFrame, players: DataFrame, nations: DataFrame) -> DataFrame:
     """Stored facts with their player member's attributes (one join of the facts)."""
-    p = players.select(F.col("id").alias("player_id_fk"), *_member_columns(players))
+    named = name_players(players, nations)
+    p = named.select(F.col("id").alias("player_id_fk"), *_member_columns(named))
     return facts.join(p, "player_id_fk", "left").select(*FACT_COLUMNS, *MEMBER_COLUMNS)
 
 
-def fact_nationality(wide: DataFrame, nations: DataFrame) -> DataFrame:
-    """Facts with a player, with the player's frozen nationality attached."""
-    n = nations.select(F.col("id").alias("member_nationality_id_fk"), F.col("name").alias("nationality"))
-    return (
-        wide.where(F.col("player_id_fk").isNotNull())
-        .join(n, "member_nationality_id_fk", "inner")
-        .select("year", "league", F.col("member_transfermarkt_id").alias("player_transfermarkt_id"), "nationality")
+def fact_nationality(wide: DataFrame) -> DataFrame:
+    """Facts with a player, with the player's frozen nationality (carried on the wide fact)."""
+    return wide.where(F.col("player_id_fk").isNotNull() & F.col("member_nationality").isNotNull()).select(
+        "year", "league", F.col("member_transfermarkt_id").alias("player_transfermarkt_id"),
+        F.col("member_nationality").alias("nationality"),
     )
 
 

@@ -114,18 +114,18 @@ def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with a known player and that player's frozen nationality."""
     s = star(spark, data_dir)
-    return W.fact_nationality(s.wide, s.nations)
+    return W.fact_nationality(s.wide)
 
 
 def foreigner_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts flagged 1 when the player's nationality differs from the league's home nation."""
     s = star(spark, data_dir)
-    return M.foreigner_flag(W.fact_nationality(s.wide, s.nations), tables.leagues(spark, data_dir))
+    return M.foreigner_flag(W.fact_nationality(s.wide), tables.leagues(spark, data_dir))
 
 
 def foreigner_ratio_of(spark: SparkSession, data_dir: str, s: Star) -> DataFrame:
     """Foreign share per season and league over a given star schema."""
-    flags = M.foreigner_flag(W.fact_nationality(s.wide, s.nations), tables.leagues(spark, data_dir))
+    flags = M.foreigner_flag(W.fact_nationality(s.wide), tables.leagues(spark, data_dir))
     return M.foreigner_ratio(flags)
 
 
@@ -202,17 +202,17 @@ def newcomers(spark: SparkSession, data_dir: str, target: int = 2020) -> DataFra
 def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight model features for every fact with a known player."""
     s = star(spark, data_dir)
-    return D.player_features(s.wide, s.roles, s.nations)
+    return D.player_features(s.wide, s.roles)
 
 
 def test_dataset_of(s: Star, target: int = 2020) -> DataFrame:
     """Test feature rows over a given star schema."""
-    return D.test_dataset(D.newcomers(s.players, s.facts, target), D.player_features(s.wide, s.roles, s.nations), target)
+    return D.test_dataset(D.newcomers(s.players, s.facts, target), D.player_features(s.wide, s.roles), target)
 
 
 def train_dataset_of(s: Star, floor: int = 2001, exclude_test: bool = False, target: int = 2020) -> DataFrame:
     """Train feature rows over a given star schema."""
-    features = D.player_features(s.wide, s.roles, s.nations)
+    features = D.player_features(s.wide, s.roles)
     tests = test_dataset_of(s, target) if exclude_test else None
     return D.train_dataset(M.latest_season(s.wide, floor), features, tests, exclude_test)
 

@@ -30,8 +30,8 @@ MART_TABLES = ["foreigner_ratio", "role_averages", "career_length", "train_datas
 
 def mart_frames(star: Star, leagues: DataFrame, target: int = 2020, floor: int = 2001) -> dict[str, DataFrame]:
     """Every result table as a lazy DataFrame over one star schema."""
-    fact_nat = W.fact_nationality(star.wide, star.nations)
-    features = D.player_features(star.wide, star.roles, star.nations)
+    fact_nat = W.fact_nationality(star.wide)
+    features = D.player_features(star.wide, star.roles)
     tests = D.test_dataset(D.newcomers(star.players, star.facts, target), features, target)
     return {
         "foreigner_ratio": M.foreigner_ratio(M.foreigner_flag(fact_nat, leagues)),

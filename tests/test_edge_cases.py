@@ -73,7 +73,7 @@ def test_latest_season_floor_and_newcomers(build):
     assert latest == {2: 2002, 3: 2021, 4: 2020, 5: 2020}
     new = {r["player_transfermarkt_id"] for r in D.newcomers(star.players, star.facts, 2020).collect()}
     assert new == {3, 5}
-    features = D.player_features(star.wide, star.roles, star.nations)
+    features = D.player_features(star.wide, star.roles)
     tests = {r["player_transfermarkt_id"] for r in D.test_dataset(D.newcomers(star.players, star.facts), features).collect()}
     assert tests == {5}
 
@@ -86,7 +86,7 @@ def test_nationality_seen_later_freezes_member_at_that_season(build):
     keys = {r["year"]: r["player_id_fk"] for r in star.facts.collect()}
     assert keys[2018] is None and keys[2019] == keys[2020] == member["id"]
     # the 2020 fact is foreign under its frozen nationality (Spain), not the row's own (Italy)
-    flags = {r["year"]: r["is_foreigner"] for r in M.foreigner_flag(W.fact_nationality(star.wide, star.nations), leagues).collect()}
+    flags = {r["year"]: r["is_foreigner"] for r in M.foreigner_flag(W.fact_nationality(star.wide), leagues).collect()}
     assert flags == {2019: 1, 2020: 1}
 
 
@@ -114,7 +114,7 @@ def test_unknown_league_counts_as_local(build):
     rows = [rec(1, 2020, league="liga-norte", nationality="Brazil"), rec(2, 2020, nationality="Brazil")]
     star, leagues = build(rows)
     got = {r["league"]: (r["locals"], r["foreigners"]) for r in
-           M.foreigner_ratio(M.foreigner_flag(W.fact_nationality(star.wide, star.nations), leagues)).collect()}
+           M.foreigner_ratio(M.foreigner_flag(W.fact_nationality(star.wide), leagues)).collect()}
     assert got == {"liga-norte": (1, 0), "serie-a": (1, 1)}
 
 
