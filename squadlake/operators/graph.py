@@ -17,26 +17,42 @@ from pyspark.sql import functions as F
 Materialize = Callable[[DataFrame, str], DataFrame]
 
 
-def club_network_components(roster: DataFrame, materialize: Materialize, max_iterations: int = 100) -> DataFrame:
-    """Connected groups of clubs, labelled by their smallest slug.
+def connected_components(edges: DataFrame, materialize: Materialize) -> DataFrame:
+    """``node, component`` for every node of ``edges(a, b)``; a component is named by its smallest node.
 
-    Label propagation on the player-club bipartite graph: a player takes the
-    smallest label of their clubs, a club the smallest label of its players.
-    A player with very many clubs is one partial ``min`` per task, so hot
-    players do not concentrate work.
+    Every node takes the smallest label among its neighbours and then the
+    label of that label, so the distance a label has travelled doubles each
+    time. Stops only when nothing changes. A node with very many neighbours is
+    one partial ``min`` per task.
     """
-    edges = materialize(roster.select("player_transfermarkt_id", "team").distinct(), "club_edges")
-    labels = materialize(edges.select("team").distinct().withColumn("label", F.col("team")), "labels_0")
-    for i in range(1, max_iterations + 1):
-        per_player = edges.join(labels, "team").groupBy("player_transfermarkt_id").agg(F.min("label").alias("pl"))
-        new = edges.join(per_player, "player_transfermarkt_id").groupBy("team").agg(F.min("pl").alias("label"))
-        new = materialize(new, f"labels_{i}")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "team").where(F.col("label") < F.col("old")).count()
-        labels = new
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("team", F.col("label").alias("component"), "size")
+    both = edges.select("a", "b").union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = materialize(both.where("a is not null and b is not null").distinct(), "component_edges")
+    labels = materialize(both.groupBy("a").agg(F.least("a", F.min("b")).alias("label")), "component_labels")
+    while True:
+        near = both.join(labels.withColumnRenamed("a", "b"), "b").groupBy("a").agg(F.min("label").alias("near"))
+        lower = labels.join(near, "a").select("a", F.least("label", "near").alias("label"), F.col("label").alias("old"))
+        of_label = labels.select(F.col("a").alias("label"), F.col("label").alias("next"))
+        new = materialize(
+            lower.join(of_label, "label", "left").select("a", F.least("label", "next").alias("label"), "old"),
+            "component_labels",
+        )
+        if new.where("label < old").isEmpty():
+            return new.select(F.col("a").alias("node"), F.col("label").alias("component"))
+        labels = new.drop("old")
+
+
+def club_network_components(roster: DataFrame, materialize: Materialize) -> DataFrame:
+    """Connected groups of clubs that shared players, labelled by their smallest slug.
+
+    Every player links each of their clubs to the first one by name, which
+    connects the same clubs as all pairs would.
+    """
+    played = roster.select("player_transfermarkt_id", "team").distinct()
+    first = played.groupBy("player_transfermarkt_id").agg(F.min("team").alias("b"))
+    edges = played.join(first, "player_transfermarkt_id").select(F.col("team").alias("a"), "b")
+    labels = connected_components(edges, materialize)
+    sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "component").select(F.col("node").alias("team"), "component", "size")
 
 
 def club_transfer_pagerank(
@@ -45,7 +61,6 @@ def club_transfer_pagerank(
     materialize: Materialize,
     damping: float = 0.85,
     tolerance: float = 1e-12,
-    max_iterations: int = 300,
 ) -> DataFrame:
     """PageRank of clubs over player moves, weighted by move counts.
 
@@ -70,7 +85,9 @@ def club_transfer_pagerank(
     )
     rank = materialize(flagged.withColumn("rank", F.lit(1.0 / n)), "pr_rank_0")
     dangling = rank.where(~F.col("has_out")).agg(F.sum("rank")).first()[0] or 0.0
-    for i in range(1, max_iterations + 1):
+    delta, i = float("inf"), 0
+    while delta >= tolerance:
+        i += 1
         contrib = (
             transitions.join(rank.select(F.col("team").alias("src"), "rank"), "src")
             .groupBy(F.col("dst").alias("team"))
@@ -89,7 +106,5 @@ def club_transfer_pagerank(
             )
             .first()
         )
-        rank, dangling = new, stats["dangling"] or 0.0
-        if stats["delta"] < tolerance:
-            break
+        rank, dangling, delta = new, stats["dangling"] or 0.0, stats["delta"]
     return rank.select("team", "rank")
