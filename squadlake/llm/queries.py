@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.llm import bpe, packing, secrets
+from squadlake.llm import bpe, jaccard_join, licences, packing, quality_classifier, quality_rules, secrets
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -49,3 +49,28 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2(secrets.spans_text(of_patterns), 256).alias("base_sha256"),
         secrets.spans_text(F.col("spans")).alias("spans"),
     )
+
+
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Statistics of every document and whether it stays, judged within its language and source."""
+    return quality_rules.judge_quality(_table(spark, sf_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality score of every document, learned from labels outside the held-out fifth."""
+    docs = _table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, sf_dir, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = quality_classifier.score(docs, quality_classifier.learn(docs, labels))
+    predicted = (F.col("score") >= 0.3).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def licence_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Documents, and lines of documents, that are the entire text of a known licence or notice."""
+    return licences.find_licences(_table(spark, sf_dir, "documents"))
+
+
+def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Class and number of links of every document among those that share 0.8 of their five-word shingles."""
+    return jaccard_join.near_copies(_table(spark, sf_dir, "documents"))
