@@ -156,6 +156,20 @@ def robust_estimates(vectors: DataFrame, tolerance: float = 1e-3) -> DataFrame:
         estimates = closer
 
 
+def _judged(docs: DataFrame, farthest: float) -> DataFrame:
+    """``docs(text, group, ...)`` with its statistics, ``distance`` and ``kept``."""
+    counts = text_statistics(docs).drop("text")
+    counted = stored(counts.withColumns({f"x_{i}": x for i, x in enumerate(_vector())}), "text-statistics")
+    vectors = counted.where(~F.col("base_failed")).select("group", *[f"x_{i}" for i in DIMENSIONS])
+    judged = _distance(counted, robust_estimates(vectors))
+    return judged.withColumns(
+        {
+            "distance": F.when(~F.col("base_failed"), F.col("distance")),
+            "kept": ~F.col("base_failed") & (F.col("distance") <= farthest),
+        }
+    )
+
+
 def judge_quality(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
     """Text statistics and verdict for every row of ``docs(doc_id, text, lang, source)``.
 
@@ -165,15 +179,12 @@ def judge_quality(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
     its own; a null text is an empty one and fails. Repeated rows are judged
     one by one, an empty table gives an empty result.
     """
-    group = F.to_json(F.struct("lang", "source"))
-    counts = text_statistics(docs.select("doc_id", "text", group.alias("group"))).drop("text")
-    counted = stored(counts.withColumns({f"x_{i}": x for i, x in enumerate(_vector())}), "text-statistics")
-    vectors = counted.where(~F.col("base_failed"))
-    judged = _distance(counted, robust_estimates(vectors.select("group", *[f"x_{i}" for i in DIMENSIONS])))
-    distance = F.when(~F.col("base_failed"), F.col("distance"))
-    return judged.select(
-        "doc_id",
-        *["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"],
-        (~F.col("base_failed") & (F.col("distance") <= farthest)).alias("kept"),
-        distance.alias("distance"),
-    )
+    group = F.to_json(F.struct("lang", "source")).alias("group")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
+    return _judged(docs.select("doc_id", "text", group), farthest).select("doc_id", *counts, "kept", "distance")
+
+
+def keep_good(docs: DataFrame, farthest: float = FARTHEST) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns."""
+    group = F.to_json(F.struct("lang", "source")).alias("group")
+    return _judged(docs.select("text", group, F.struct("*").alias("row")), farthest).where("kept").select("row.*")

@@ -10,7 +10,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from squadlake.llm import bpe, jaccard_join, licences, packing, quality_classifier, quality_rules, secrets
+from squadlake.llm import (
+    bpe,
+    chat_format,
+    embedding_graph,
+    jaccard_join,
+    licences,
+    line_dedup,
+    packing,
+    quality_classifier,
+    quality_rules,
+    secrets,
+)
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -74,3 +85,34 @@ def licence_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_copy_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Class and number of links of every document among those that share 0.8 of their five-word shingles."""
     return jaccard_join.near_copies(_table(spark, sf_dir, "documents"))
+
+
+def near_vector_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Links and component of every embedding among those of its label with a cosine of 0.98 or more."""
+    return embedding_graph.near_vectors(_table(spark, sf_dir, "embeddings"))
+
+
+def repeated_line_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """For every document, the lines to remove because an earlier line is at least 0.8 similar."""
+    docs = _table(spark, sf_dir, "documents")
+    removed = line_dedup.removed_by_document(docs)
+    return docs.select("doc_id").join(removed, "doc_id", "left").select("doc_id", F.coalesce("lines", F.array()).alias("removed_lines"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation's turns and learned texts, read back from its formatted samples."""
+    parts = chat_format.read_back(chat_format.format_chats(conversations))
+    whole = parts.groupBy("conv_id").agg(
+        F.sum("n_turns").alias("n_turns"),
+        F.sum("chars").alias("chars"),
+        F.sort_array(F.collect_list(F.struct("sample", "turns", "learned"))).alias("parts"),
+    )
+    learned = F.array_join("parts.learned", "")
+    return whole.select(
+        "conv_id",
+        "n_turns",
+        F.sha2(F.array_join("parts.turns", ""), 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"),
+        F.sha2(learned, 256).alias("loss_sha256"),
+        F.col("chars").alias("formatted_chars"),
+    )
