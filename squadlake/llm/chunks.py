@@ -20,7 +20,7 @@ EncodeNew = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
 class ChunkStore:
-    def __init__(self, encode_new: EncodeNew, max_chunks: int = 600_000):
+    def __init__(self, encode_new: EncodeNew, max_chunks: int = 400_000):
         self._encode_new = encode_new
         self._max_chunks = max_chunks
         self._clear()

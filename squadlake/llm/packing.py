@@ -212,7 +212,7 @@ def _word_store(tokenizer_file: str) -> ChunkStore:
     if ids_of("to be\nor") != ids_of("to") + ids_of("be") + ids_of("or"):
         raise ValueError(f"{tokenizer_file} does not encode each word by itself")
 
-    def encode_new(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         # Many words are encoded as one text, with a special token after each.
         plain = [not any(s in w for s in special) for w in words]
         lines = [w for w, p in zip(words, plain) if p]
@@ -224,6 +224,12 @@ def _word_store(tokenizer_file: str) -> ChunkStore:
         found = [next(parts)[:-1] if p else np.array(ids_of(w), np.uint32) for w, p in zip(words, plain)]
         return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
 
+    words = ChunkStore(encode_words)
+
+    def encode_new(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # A comma or full stop after letters is a word of its own.
+        return words.encode([(c[:-1], c[-1]) if c[-1:] in (",", ".") and c[:-1].lower().isalpha() else (c,) for c in chunks])
+
     return ChunkStore(encode_new)
 
 
