@@ -235,7 +235,9 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, block: int = 600) -> D
             sets = [s.tobytes() for s in np.split(hashes, np.cumsum(counts)[:-1])]
             yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(sets, pa.binary()))
 
-    chosen = docs.select(F.col("doc_id").cast("long"), "text").join(members, "doc_id").where("md5(text) = text_key")
+    # Members grow with the corpus, so they are never broadcast: the plan is the same at every size.
+    texts_by_id = docs.select(F.col("doc_id").cast("long"), "text")
+    chosen = texts_by_id.join(members.hint("merge"), "doc_id").where("md5(text) = text_key")
     chosen = chosen.dropDuplicates(["doc_id"]).select("doc_id", "component", "blocks", "copies", "text")
     sets = chosen.mapInArrow(shingles, "doc_id long, component long, blocks int, copies long, text binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
