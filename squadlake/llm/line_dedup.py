@@ -10,8 +10,6 @@ functions.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -41,9 +39,13 @@ def _commonness(hashed: DataFrame) -> Column:
 
 
 def _rarest(docs: DataFrame, similarity: float, least_words: int) -> DataFrame:
-    """The words of each line that any similar line must share one of: ``word, doc_id, line, size, position``."""
+    """Each line's ``place``, ``size``, ``ends`` (its words of least and greatest hash) and ``rare`` words.
+
+    Any line that is similar enough shares one of the ``rare`` words.
+    """
     hashes = F.transform(_words(F.col("content")), lambda w: F.xxhash64(w))
-    hashed = _lines(docs).select("doc_id", "line", hashes.alias("hashes")).where(F.size("hashes") >= least_words)
+    hashed = _lines(docs).select(F.struct("doc_id", "line").alias("place"), hashes.alias("hashes"))
+    hashed = hashed.where(F.size("hashes") >= least_words)
     levels = _commonness(hashed)
     ordered = F.sort_array(
         F.transform(
@@ -53,17 +55,22 @@ def _rarest(docs: DataFrame, similarity: float, least_words: int) -> DataFrame:
     )
     size = F.size("hashes")
     prefix = size - F.ceil(similarity * size - 1e-9).cast("int") + 1
-    return hashed.select("doc_id", "line", size.alias("size"), F.posexplode(F.slice(ordered, 1, prefix)).alias("position", "word"))
+    ends = F.array(F.array_min("hashes"), F.array_max("hashes"))
+    return hashed.select("place", size.alias("size"), ends.alias("ends"), F.slice(ordered, 1, prefix).alias("rare"))
 
 
 def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs(later, earlier)`` of line places whose word sets are similar enough."""
+    """Those of ``pairs(later, earlier)`` of line places whose word sets are similar enough.
+
+    Words travel as 32-bit hashes, a fraction of the size of the lines.
+    """
     pairs = stored(pairs.distinct(), "line-pairs")
-    places = pairs.select("later").union(pairs.select("earlier")).distinct().select("later.doc_id", "later.line")
-    contents = _lines(docs).join(places, ["doc_id", "line"]).select(F.struct("doc_id", "line").alias("place"), "content")
-    contents = stored(contents.dropDuplicates(["place"]), "line-contents")
-    later = contents.select(F.col("place").alias("later"), _words(F.col("content")).alias("a"))
-    earlier = contents.select(F.col("place").alias("earlier"), _words(F.col("content")).alias("b"))
+    places = pairs.select(F.col("later").alias("place")).union(pairs.select("earlier")).distinct()
+    words = F.transform(_words(F.col("content")), lambda w: F.hash(w))
+    sets = _lines(docs).select(F.struct("doc_id", "line").alias("place"), words.alias("words"))
+    sets = stored(sets.join(places, "place").dropDuplicates(["place"]), "line-words")
+    later = sets.select(F.col("place").alias("later"), F.col("words").alias("a"))
+    earlier = sets.select(F.col("place").alias("earlier"), F.col("words").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     enough = common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9
     return pairs.join(later, "later").join(earlier, "earlier").where(enough).select("later", "earlier")
@@ -77,17 +84,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     their words, and no two lines that stay are that similar. Lines of fewer
     than ``least_words`` different words always stay.
 
-    Lines are first compared only with the earliest line of their size that
-    has the same rare word, which settles groups of copies in linear work;
-    lines that remain are then compared with each other.
+    Lines are first compared only with the earliest line that has the same
+    word of least or greatest hash, which settles groups of copies in linear
+    work; all lines that remain are then joined with each other.
     """
-    place = F.struct("doc_id", "line")
-    rare = stored(_rarest(docs, similarity, least_words).withColumn("place", place).drop("doc_id", "line"), "rare-words")
-    first = rare.groupBy("word", "size").agg(F.min("place").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = rare.join(first, ["word", "size"]).where("earlier < place").select(F.col("place").alias("later"), "earlier")
-    removed = _verified(copies, docs, similarity).select(F.col("later").alias("place")).distinct()
-    removed = stored(removed, "copied-lines")
-    left = rare.join(removed, "place", "left_anti")
+    lines = stored(_rarest(docs, similarity, least_words), "rare-words")
+    ends = lines.select("place", F.posexplode("ends").alias("end", "word"))
+    first = ends.groupBy("end", "word").agg(F.min("place").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = ends.join(first, ["end", "word"]).where("earlier < place").select(F.col("place").alias("later"), "earlier")
+    removed = stored(_verified(copies, docs, similarity).select(F.col("later").alias("place")).distinct(), "copied-lines")
+    left = lines.join(removed, "place", "left_anti").select("place", "size", F.posexplode("rare").alias("position", "word"))
     other = left.select("word", *[F.col(c).alias(f"other_{c}") for c in ("place", "size", "position")])
     rest = F.least(F.col("size") - F.col("position"), F.col("other_size") - F.col("other_position"))
     before = F.least("position", "other_position")
@@ -96,7 +102,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     pairs = left.join(other, "word").where((F.col("other_place") < F.col("place")) & similar_size & (rest + before >= needed))
     pairs = pairs.select(F.col("place").alias("later"), F.col("other_place").alias("earlier"))
     near = _verified(pairs, docs, similarity).select(F.col("later").alias("place"))
-    return reduce(DataFrame.union, [removed, near]).distinct().select("place.doc_id", "place.line")
+    return removed.union(near).distinct().select("place.doc_id", "place.line")
 
 
 def removed_by_document(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
