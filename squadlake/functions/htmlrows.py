@@ -44,7 +44,13 @@ class PageRow:
     picture_src: str | None = None
     first_link: str | None = None
     _first_td_depth: int | None = None
-    _seen_td: bool = False
+    _seen: set[str] = field(default_factory=set)
+
+    def _is_first(self, what: str) -> bool:
+        """Whether this is the row's first element of its kind, with or without the wanted attribute."""
+        first = what not in self._seen
+        self._seen.add(what)
+        return first
 
 
 def _classes(attrs: list[tuple[str, str | None]]) -> list[str]:
@@ -71,6 +77,7 @@ class _RowReader(HTMLParser):
         self.row: PageRow | None = None
         self.row_depth = 0
         self.rows: list[PageRow] = []
+        self.text: list[str] = []
 
     # Tag bookkeeping
 
@@ -90,11 +97,13 @@ class _RowReader(HTMLParser):
             self.region_open = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_text()
         self._start(tag, attrs)
         if tag not in VOID_ELEMENTS:
             self.stack.append(tag)
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_text()
         self._start(tag, attrs)
 
     def _start(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -118,22 +127,22 @@ class _RowReader(HTMLParser):
         row = self.row
         if row is None:
             return
-        if tag == "td" and not row._seen_td:
-            row._seen_td = True
+        if tag == "td" and row._is_first("cell"):
             row._first_td_depth = len(self.stack)
         elif tag == "a":
-            if row._first_td_depth is not None and row.first_link is None:
+            if row._first_td_depth is not None and row._is_first("link"):
                 row.first_link = _attr(attrs, "href")
-            if PROFILE_CLASS in classes and row.profile_id is None:
+            if PROFILE_CLASS in classes and row._is_first("profile"):
                 row.profile_id = _attr(attrs, "id")
         elif tag == "img":
             if FLAG_CLASS in classes:
                 row.flag_titles.append(_attr(attrs, "title"))
                 row.flag_srcs.append(_attr(attrs, "src"))
-            if PICTURE_CLASS in classes and row.picture_src is None:
+            if PICTURE_CLASS in classes and row._is_first("picture"):
                 row.picture_src = _attr(attrs, "src")
 
     def handle_endtag(self, tag: str) -> None:
+        self._end_text()
         if tag in VOID_ELEMENTS:
             return
         for i in range(len(self.stack) - 1, -1, -1):
@@ -144,12 +153,21 @@ class _RowReader(HTMLParser):
     def handle_data(self, data: str) -> None:
         if self.row is None or (self.stack and self.stack[-1] in NON_TEXT_ELEMENTS):
             return
-        text = data.strip()
-        if text:
+        self.text.append(data)
+
+    def handle_comment(self, data: str) -> None:
+        self._end_text()
+
+    def _end_text(self) -> None:
+        """Add the text since the last tag or comment as one token; a stray ``<`` doesn't divide it."""
+        text = "".join(self.text).strip()
+        self.text.clear()
+        if text and self.row is not None:
             self.row.tokens.append(text)
 
     def finish(self) -> None:
         self.close()
+        self._end_text()
         if self.row is not None:
             self.rows.append(self.row)
             self.row = None

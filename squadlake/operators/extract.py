@@ -86,12 +86,6 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     responsive table. Only the four needed columns enter Python.
     """
     src = pages.where(usable(pages)).select("url", "fetched_on", "league", "html")
-    # Large inputs arrive in many file splits and are parsed where they are
-    # read. A scan that yields fewer tasks than the cluster can run (a few
-    # small files) is spread out first, so the parse is not serial.
-    parallelism = pages.sparkSession.sparkContext.defaultParallelism
-    if src.rdd.getNumPartitions() < parallelism:
-        src = src.repartition(parallelism)
     return src.mapInPandas(_parse_batches, PARSED_SCHEMA)
 
 

@@ -90,15 +90,15 @@ def _between(x: Column, lo: float, hi: float) -> Column:
     return F.coalesce((x >= F.lit(lo)) & (x <= F.lit(hi)), F.lit(False))
 
 
-def _rule(rule_id: str, observed: Column, success: Column) -> Column:
-    return F.struct(
+def _rule(rule_id: str, observed: Column, success: Column) -> tuple[str, Column]:
+    return rule_id, F.struct(
         F.lit(rule_id).alias("rule_id"),
         observed.cast("double").alias("observed"),
         F.coalesce(success, F.lit(False)).alias("success"),
     )
 
 
-def _schema_rules(df: DataFrame, suite: Suite) -> list[Column]:
+def _schema_rules(df: DataFrame, suite: Suite) -> list[tuple[str, Column]]:
     """Rules decided by the schema alone: column order and type families."""
     names = [c for c in df.columns if c not in BOOKKEEPING_COLUMNS]
     order_ok = names == suite.columns
@@ -110,12 +110,13 @@ def _schema_rules(df: DataFrame, suite: Suite) -> list[Column]:
     return out
 
 
-def rule_results(df: DataFrame, leagues: DataFrame, group_cols: list[str], suite: Suite | None = None) -> DataFrame:
-    """Evaluate the whole suite per group in one aggregation pass.
+def rule_results(df: DataFrame, leagues: DataFrame, group_cols: list[str], suite: Suite | None = None, kind: str = "") -> DataFrame:
+    """Evaluate the suite per group in one aggregation pass.
 
     ``df`` is a staged roster (batches keyed by ``load_id``, or current rows
     keyed by ``season``). League membership comes from a left join to the
-    catalogue, so the allowed set is data, not code.
+    catalogue, so the allowed set is data, not code. With ``kind``, only rules
+    whose id begins with it are evaluated, and nothing else is aggregated.
     """
     suite = suite or Suite()
     known = leagues.select("league", F.lit(True).alias("_league_known"))
@@ -159,14 +160,7 @@ def rule_results(df: DataFrame, leagues: DataFrame, group_cols: list[str], suite
         obs = F.col(f"_mean_{col}")
         rules.append(_rule(f"mean:{col}", obs, _between(obs, a, b)))
     rules.extend(_schema_rules(df, suite))
-    return wide.select(*group_cols, F.inline(F.array(*rules)))
-
-
-def checks(results: DataFrame, prefix: str) -> DataFrame:
-    """The results of one rule kind, e.g. ``not_null:``."""
-    if prefix.endswith(":"):
-        return results.where(F.col("rule_id").startswith(prefix))
-    return results.where(F.col("rule_id") == prefix)
+    return wide.select(*group_cols, F.inline(F.array(*[rule for name, rule in rules if name.startswith(kind)])))
 
 
 def verdicts(results: DataFrame, group_cols: list[str]) -> DataFrame:

@@ -308,53 +308,53 @@ def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 # Quality rules and gate over staged batches
 
 
-def _batch_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Q.rule_results(staged_records(spark, data_dir), tables.leagues(spark, data_dir), ["load_id"])
+def _batch_rules(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return Q.rule_results(staged_records(spark, data_dir), tables.leagues(spark, data_dir), ["load_id"], kind=kind)
 
 
 def check_column_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: the 17 roster columns in the expected order."""
-    return Q.checks(_batch_rules(spark, data_dir), "column_order")
+    return _batch_rules(spark, data_dir, "column_order")
 
 
 def check_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: row count within bounds."""
-    return Q.checks(_batch_rules(spark, data_dir), "row_count")
+    return _batch_rules(spark, data_dir, "row_count")
 
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: each listed column's non-NULL share against its minimum."""
-    return Q.checks(_batch_rules(spark, data_dir), "not_null:")
+    return _batch_rules(spark, data_dir, "not_null:")
 
 
 def check_unique_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: distinct-value share of name, team and birth date within range."""
-    return Q.checks(_batch_rules(spark, data_dir), "unique_ratio:")
+    return _batch_rules(spark, data_dir, "unique_ratio:")
 
 
 def check_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: each listed column's type in its expected family."""
-    return Q.checks(_batch_rules(spark, data_dir), "type:")
+    return _batch_rules(spark, data_dir, "type:")
 
 
 def check_in_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: league, role and foot values outside their allowed sets."""
-    return Q.checks(_batch_rules(spark, data_dir), "in_set:")
+    return _batch_rules(spark, data_dir, "in_set:")
 
 
 def check_min(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: smallest age and height within range."""
-    return Q.checks(_batch_rules(spark, data_dir), "min:")
+    return _batch_rules(spark, data_dir, "min:")
 
 
 def check_max(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: largest age and height within range."""
-    return Q.checks(_batch_rules(spark, data_dir), "max:")
+    return _batch_rules(spark, data_dir, "max:")
 
 
 def check_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per batch: mean height within range."""
-    return Q.checks(_batch_rules(spark, data_dir), "mean:")
+    return _batch_rules(spark, data_dir, "mean:")
 
 
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -139,20 +139,19 @@ def _stage_gate_publish(
 ) -> DataFrame:
     """Stage a season's records, store rejects and rule results, and publish if it passes."""
     spark = wh.spark
-    load_id = int(dt.datetime.combine(as_of, dt.time()).timestamp()) * 10_000 + season
+    load_id = int(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc).timestamp()) * 10_000 + season
     staged = records.select(
         *[c for c in RAW_COLUMNS if c != "load_id"],
         F.lit(load_id).cast("bigint").alias("load_id"),
         F.lit(dt.datetime.combine(as_of, dt.time(), dt.timezone.utc)).alias("loaded_at"),
     )
-    wh.replace_partitions(staged, "staging", ["season"])
-    staged = wh.read("staging").where(F.col("season") == season).select(*RAW_COLUMNS, "loaded_at")
-    wh.replace_partitions(rejects.withColumn("load_season", F.lit(season)), "quarantine/rejected_rows", ["load_season"])
-    rejects = wh.read("quarantine", "rejected_rows").where(F.col("load_season") == season)
+    # Each load replaces what an earlier attempt left, also with no rows at all.
+    staged = wh.replace_partition(staged, "staging", "load_id", load_id).select(*RAW_COLUMNS, "loaded_at")
+    rejects = wh.replace_partition(rejects, "quarantine/rejected_rows", "load_season", season)
 
     results = Q.rule_results(staged.drop("loaded_at"), leagues, ["season"], suite)
-    wh.replace_partitions(results, "gate/season_rules", ["season"])
-    verdict = Q.verdicts(wh.read("gate", "season_rules").where(F.col("season") == season), ["season"]).first()
+    results = wh.replace_partition(results, "gate/season_rules", "season", season)
+    verdict = Q.verdicts(results, ["season"]).first()
     passed = bool(verdict["passed"]) if verdict is not None else False
     staged_n = int(staged.agg(F.count(F.lit(1)).alias("n")).first()["n"])
     reject_row = rejects.agg(

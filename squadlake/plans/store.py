@@ -22,6 +22,7 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from squadlake.session import warehouse_root
@@ -104,13 +105,23 @@ class Warehouse:
             .parquet(self.path(table))
         )
 
+    def replace_partition(self, df: DataFrame, table: str, column: str, value: int) -> DataFrame:
+        """Replace one partition with ``df``, also when ``df`` has no rows, and read it back."""
+        schema = T.StructType([f for f in df.schema if f.name != column] + [T.StructField(column, T.LongType())])
+        self._schemas[table] = schema
+        df.drop(column).write.mode("overwrite").parquet(self.path(table, f"{column}={value}"))
+        return self.spark.read.schema(schema).parquet(self.path(table)).where(F.col(column) == value)
+
     def append(self, df: DataFrame, table: str) -> None:
         self._schemas[table] = df.schema
         df.write.mode("append").parquet(self.path(table))
 
-    def overwrite(self, df: DataFrame, table: str) -> None:
+    def overwrite(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> None:
+        """Replace the whole table, partitions that ``df`` has no rows for included."""
         self._schemas[table] = df.schema
-        df.write.mode("overwrite").parquet(self.path(table))
+        df = df.hint("rebalance", *partition_by) if partition_by else df
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy(*partition_by).parquet(self.path(table))
 
     # Whole-table publication for result tables.
 

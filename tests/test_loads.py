@@ -127,3 +127,25 @@ def test_backfill_and_refresh_match_reference_sql(spark, sf01, odd):
     for data_dir in (sf01, odd):
         assert_same_rows(rows_of(jobs.backfill(spark, data_dir)), duck(data_dir, L.BACKFILL_SQL))
         assert_same_rows(rows_of(jobs.mart_refresh(spark, data_dir)), duck(data_dir, L.MART_REFRESH_SQL))
+
+
+def test_reload_forgets_what_the_last_attempt_left(spark, sf01):
+    wh = Warehouse.fresh(spark, "reload")
+    records = L.X.roster_extract(L.X.latest_parsed(L.X.parse_pages(tables.squad_pages(spark, sf01))))
+    records = records.where("season = 2020").limit(20).cache()
+    rejects = spark.createDataFrame([("u", "no_id")], "url string, reason string")
+    load = lambda rows, bad: L._stage_gate_publish(wh, rows, bad, tables.leagues(spark, sf01), 2020, L.DEFAULT_AS_OF, RELAXED).first()
+    held = load(records, rejects)
+    assert (held["rejected"], held["held_back"], held["facts_written"]) == (1, True, 0)
+    mended = load(records, rejects.limit(0))
+    assert (mended["rejected"], mended["held_back"], mended["facts_written"]) == (0, False, 20)
+    empty = load(records.limit(0), rejects.limit(0))
+    assert (empty["staged"], empty["passed"], empty["facts_written"]) == (0, False, 0)
+
+
+def test_backfill_drops_seasons_that_no_longer_pass(spark, sf01):
+    wh = Warehouse.fresh(spark, "stricter")
+    staged, leagues = jobs.staged_records(spark, sf01), tables.leagues(spark, sf01)
+    assert L.backfill(wh, staged, leagues, suite=RELAXED).where("fact_rows > 0").count() > 10
+    again = L.backfill(wh, staged, leagues).collect()
+    assert all(r["passed"] or r["fact_rows"] == 0 for r in again)

@@ -85,6 +85,21 @@ def test_unclosed_rows_close_each_other():
     assert [(r.row_class, r.tokens) for r in got] == [("even", ["b"]), ("odd", ["a"])]
 
 
+def test_first_elements_count_even_without_the_attribute():
+    cells = (
+        '<td><a>no address</a><a href="/second">x</a></td>'
+        '<td><a class="spielprofil_tooltip">A</a><a class="spielprofil_tooltip" id="7">B</a></td>'
+        '<td><img class="bilderrahmen-fixed"><img class="bilderrahmen-fixed" src="p.png"></td>'
+    )
+    row = read_rows(f'<div class="responsive-table"><table><tr class="odd">{cells}</tr></table></div>')[1][0]
+    assert (row.first_link, row.profile_id, row.picture_src) == (None, None, None)
+
+
+def test_stray_angle_bracket_does_not_divide_a_text():
+    row = read_rows('<div class="responsive-table"><tr class="odd"><td>A < B &amp; C</td><td>x<!-- n -->y</td></tr></div>')[1][0]
+    assert row.tokens == ["A < B & C", "x", "y"]
+
+
 def _pages_df(spark, rows):
     return spark.createDataFrame(rows, PAGES_SCHEMA)
 
