@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.llm.tables import stored
+from squadlake.llm.tables import gather_ragged, stored
 from squadlake.operators.graph import connected_components
 
 NEIGHBOURS, NEAREST, FAR, ENTRIES = 24, 40, 24, 16
@@ -63,10 +63,11 @@ def build_graph(rows: np.ndarray, seed: int = 0) -> np.ndarray:
 
 
 def search_range(
-    query: np.ndarray, rows: np.ndarray, lists: np.ndarray, starts: np.ndarray, least: float, width: int
+    query: np.ndarray, rows: np.ndarray, lists: tuple[np.ndarray, ...], starts: np.ndarray, least: float, width: int
 ) -> np.ndarray:
     """Rows with a cosine of at least ``least`` to ``query`` that a walk over ``lists`` finds.
 
+    ``lists`` has all neighbours end to end, and where each row's begin and how many there are.
     Each turn expands the ``width`` closest rows seen, and all that are in or
     just beyond the range, until none of them has unseen neighbours.
     """
@@ -80,7 +81,8 @@ def search_range(
         if not len(frontier):
             return found[cosines >= least]
         expanded[frontier] = True
-        new = np.unique(lists[found[frontier]])
+        near, begins, sizes = lists
+        new = np.unique(gather_ragged(near, begins[found[frontier]], sizes[found[frontier]]))
         new = new[~seen[new]]
         seen[new] = True
         found = np.concatenate([found, new])
@@ -137,8 +139,13 @@ def _shards(vectors: DataFrame, least: float, shard: int, max_medoids: int) -> D
 
 def _build(table: pa.Table) -> pa.Table:
     ids = table["vec_id"].to_numpy()
-    graph = ids[build_graph(_unit_rows(table["embedding"]))]
-    return pa.table({"vec_id": ids, "near": pa.array(list(graph), pa.list_(pa.int64()))})
+    graph = build_graph(_unit_rows(table["embedding"]))
+    # Edges lead both ways, so that every row can be reached.
+    row, near = np.repeat(np.arange(len(ids)), NEIGHBOURS), graph.ravel()
+    row, near = np.concatenate([row, near]), np.concatenate([near, row])
+    ends = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=len(ids)))]).astype(np.int32)
+    lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids[near[np.argsort(row, kind="stable")]]))
+    return pa.table({"vec_id": ids, "near": lists})
 
 
 def _search(least: float, width: int) -> Callable[[pa.Table], pa.Table]:
@@ -157,8 +164,7 @@ def _search(least: float, width: int) -> Callable[[pa.Table], pa.Table]:
         # Neighbours from other shards may not be members here; the row itself takes their place.
         inside = ids[:n][order[place]] == flat if n else flat
         owner = np.repeat(np.arange(n), sizes)
-        lists = np.tile(np.arange(n)[:, None], max(sizes, default=0))
-        lists[owner, np.arange(len(flat)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = np.where(inside, order[place], owner)
+        lists = np.where(inside, order[place], owner), np.cumsum(sizes) - sizes, sizes
         middle = np.argsort(-(rows[:n] @ rows[:n].mean(0)))[:1] if n else np.empty(0, int)
         entries = np.unique(np.concatenate([middle, np.linspace(0, n - 1, min(n, ENTRIES)).astype(int)]))
         links, parent = np.zeros(len(ids), np.int64), list(range(len(ids)))
