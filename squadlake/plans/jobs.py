@@ -308,7 +308,7 @@ def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 # Quality rules and gate over staged batches
 
 
-def _batch_rules(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _batch_rules(spark: SparkSession, data_dir: str, kind: str = "") -> DataFrame:
     return Q.rule_results(staged_records(spark, data_dir), tables.leagues(spark, data_dir), ["load_id"], kind=kind)
 
 
