@@ -3,8 +3,9 @@
 An exact set-similarity join on the distinct words of each line. Words are
 ordered from rare to common; two lines that are similar enough must share one
 of the rarest words of each (prefix filter), have sets of like size (length
-filter) and have enough words left after the shared one (positional filter).
-What passes is verified on the lines themselves. Everything runs on DataFrame
+filter) and have enough words left from the first shared one on (positional
+filter). A bitmap of each set also bounds how many words two sets can share.
+What passes is verified on the whole sets. Everything runs on DataFrame
 functions.
 """
 
@@ -13,67 +14,75 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from squadlake.llm.tables import stored
+from squadlake.llm.tables import stored, stored_by_key
 
 SPACE = r"[\x20\x09-\x0D]+"
+#: Words are known by hashes below this number; two words share one with a chance of one in two billion.
+HASHES = 1 << 31
 #: Words are counted by hash in so many bins; their number bounds what the plan carries.
-BINS = 1 << 14
+BINS = 1 << 16
+PLACE = ["doc_id", "line"]
 
 
-def _words(line: Column) -> Column:
-    return F.array_distinct(F.array_remove(F.split(line, SPACE), ""))
-
-
-def _lines(docs: DataFrame) -> DataFrame:
-    """Lines of ``docs(doc_id, text)`` by place; rows without an id or a text have none."""
+def _word_sets(docs: DataFrame, least_words: int) -> DataFrame:
+    """``doc_id, line, words``: the hashed distinct words of each line; rows without an id or a text have none."""
     known = docs.where("doc_id is not null and text is not null")
-    return known.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    lines = known.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    words = F.array_remove(F.split("content", SPACE), "")
+    hashed = F.array_distinct(F.transform(words, lambda w: F.hash(w).bitwiseAND(HASHES - 1)))
+    return lines.select(*PLACE, hashed.alias("words")).where(F.size("words") >= least_words)
 
 
-def _commonness(hashed: DataFrame) -> Column:
-    """For each bin of word hashes, the order of magnitude of its words' number."""
-    bins = hashed.select(F.explode("hashes").alias("h")).groupBy(F.pmod("h", F.lit(BINS)).alias("bin"))
+def _rarest_first(sets: DataFrame) -> Column:
+    """``words`` by the order of magnitude of their bin's count, then by hash."""
+    bins = sets.select(F.explode("words").alias("w")).groupBy((F.col("w") % BINS).alias("bin"))
     counts = {r["bin"]: r["count"] for r in bins.count().collect()}
-    levels = ",".join(str(counts.get(b, 0).bit_length()) for b in range(BINS))
-    return F.split(F.lit(levels), ",").cast("array<long>")
+    levels = F.split(F.lit(",".join(str(counts.get(b, 0).bit_length()) for b in range(BINS))), ",").cast("array<long>")
+    ordered = F.sort_array(F.transform("words", lambda w: F.get(levels, w % BINS) * HASHES + w))
+    return F.transform(ordered, lambda w: (w % HASHES).cast("int"))
 
 
-def _rarest(docs: DataFrame, similarity: float, least_words: int) -> DataFrame:
-    """Each line's ``place``, ``size``, ``ends`` (its words of least and greatest hash) and ``rare`` words.
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The places of lines for which ``pairs(doc_id, line, earlier_doc, earlier_line)`` has a similar earlier line."""
+    later = pairs.join(sets.withColumnRenamed("words", "a"), PLACE)
+    earlier = sets.select(F.col("doc_id").alias("earlier_doc"), F.col("line").alias("earlier_line"), F.col("words").alias("b"))
+    common = F.size(F.array_intersect("a", "b"))
+    enough = common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9
+    return later.join(earlier, ["earlier_doc", "earlier_line"]).where(enough).select(*PLACE).distinct()
 
-    Any line that is similar enough shares one of the ``rare`` words.
-    """
-    hashes = F.transform(_words(F.col("content")), lambda w: F.xxhash64(w))
-    hashed = _lines(docs).select(F.struct("doc_id", "line").alias("place"), hashes.alias("hashes"))
-    hashed = hashed.where(F.size("hashes") >= least_words)
-    levels = _commonness(hashed)
-    ordered = F.sort_array(
-        F.transform(
-            "hashes",
-            lambda h: F.shiftleft(F.get(levels, F.pmod(h, F.lit(BINS)).cast("int")), 56).bitwiseOR(F.shiftrightunsigned(h, 8)),
-        )
-    )
-    size = F.size("hashes")
-    prefix = size - F.ceil(similarity * size - 1e-9).cast("int") + 1
-    ends = F.array(F.array_min("hashes"), F.array_max("hashes"))
-    return hashed.select("place", size.alias("size"), ends.alias("ends"), F.slice(ordered, 1, prefix).alias("rare"))
 
+def _copies_of_first(sets: DataFrame) -> DataFrame:
+    """Pairs of each line with the earliest one that has the same words, or the same three of least or greatest hash."""
+    by_hash = F.sort_array("words")
+    keys = F.array(F.xxhash64(by_hash), F.xxhash64(F.slice(by_hash, 1, 3)), F.xxhash64(F.slice(by_hash, -3, 3)))
+    keyed = sets.select(*PLACE, F.explode(keys).alias("key"))
+    first = keyed.groupBy("key").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = keyed.join(first, "key").where(F.struct(*PLACE) > F.col("first"))
+    return pairs.select(*PLACE, F.col("first.doc_id").alias("earlier_doc"), F.col("first.line").alias("earlier_line")).distinct()
 
-def _verified(pairs: DataFrame, docs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs(later, earlier)`` of line places whose word sets are similar enough.
 
-    Words travel as 32-bit hashes, a fraction of the size of the lines.
-    """
-    pairs = stored(pairs.distinct(), "line-pairs")
-    places = pairs.select(F.col("later").alias("place")).union(pairs.select("earlier")).distinct()
-    words = F.transform(_words(F.col("content")), lambda w: F.hash(w))
-    sets = _lines(docs).select(F.struct("doc_id", "line").alias("place"), words.alias("words"))
-    sets = stored(sets.join(places, "place").dropDuplicates(["place"]), "line-words")
-    later = sets.select(F.col("place").alias("later"), F.col("words").alias("a"))
-    earlier = sets.select(F.col("place").alias("earlier"), F.col("words").alias("b"))
-    common = F.size(F.array_intersect("a", "b"))
-    enough = common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9
-    return pairs.join(later, "later").join(earlier, "earlier").where(enough).select("later", "earlier")
+def _parity(half: int) -> Column:
+    """Bitmap with a bit for each of 64 bins of words, set where a set has an odd number of them."""
+    own = F.filter("words", lambda w: F.shiftright(w, 6) % 2 == half)
+    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w % 64)))
+
+
+def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of lines that share a rare word and pass all filters."""
+    size = F.size("words")
+    prefix = size - F.ceil(similarity * size - 1e-9).cast("int") + 1
+    measured = sets.select(*PLACE, size.alias("size"), _parity(0).alias("even"), _parity(1).alias("odd"), F.slice("words", 1, prefix).alias("rare"))
+    rows = measured.select(*PLACE, "size", "even", "odd", F.posexplode("rare").alias("position", "word"))
+    a, b = rows.alias("a"), rows.alias("b")
+    sizes = F.col("a.size") + F.col("b.size")
+    needed = similarity / (1 + similarity) * sizes - 1e-9
+    similar_size = (F.col("a.size") >= similarity * F.col("b.size")) & (F.col("b.size") >= similarity * F.col("a.size"))
+    # The first word that two similar lines share has all the others after it.
+    left = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
+    differing = F.bit_count(F.col("a.even").bitwiseXOR(F.col("b.even"))) + F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd")))
+    before = (F.col("b.doc_id") < F.col("a.doc_id")) | ((F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.line") < F.col("a.line")))
+    pairs = a.join(b, F.col("a.word") == F.col("b.word")).where(before & similar_size & (left >= needed) & (differing <= sizes - 2 * needed))
+    return pairs.select("a.doc_id", "a.line", F.col("b.doc_id").alias("earlier_doc"), F.col("b.line").alias("earlier_line")).distinct()
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
@@ -85,24 +94,16 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     than ``least_words`` different words always stay.
 
     Lines are first compared only with the earliest line that has the same
-    word of least or greatest hash, which settles groups of copies in linear
+    words, or the same few words, which settles groups of copies in linear
     work; all lines that remain are then joined with each other.
     """
-    lines = stored(_rarest(docs, similarity, least_words), "rare-words")
-    ends = lines.select("place", F.posexplode("ends").alias("end", "word"))
-    first = ends.groupBy("end", "word").agg(F.min("place").alias("earlier"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = ends.join(first, ["end", "word"]).where("earlier < place").select(F.col("place").alias("later"), "earlier")
-    removed = stored(_verified(copies, docs, similarity).select(F.col("later").alias("place")).distinct(), "copied-lines")
-    left = lines.join(removed, "place", "left_anti").select("place", "size", F.posexplode("rare").alias("position", "word"))
-    other = left.select("word", *[F.col(c).alias(f"other_{c}") for c in ("place", "size", "position")])
-    rest = F.least(F.col("size") - F.col("position"), F.col("other_size") - F.col("other_position"))
-    before = F.least("position", "other_position")
-    needed = similarity / (1 + similarity) * (F.col("size") + F.col("other_size")) - 1e-9
-    similar_size = (F.col("size") >= similarity * F.col("other_size")) & (F.col("other_size") >= similarity * F.col("size"))
-    pairs = left.join(other, "word").where((F.col("other_place") < F.col("place")) & similar_size & (rest + before >= needed))
-    pairs = pairs.select(F.col("place").alias("later"), F.col("other_place").alias("earlier"))
-    near = _verified(pairs, docs, similarity).select(F.col("later").alias("place"))
-    return removed.union(near).distinct().select("place.doc_id", "place.line")
+    sets = _word_sets(docs, least_words)
+    sets = sets.select(*PLACE, _rarest_first(sets).alias("words"))
+    # Stored by place, so that no later join moves the sets again.
+    sets = stored_by_key(sets, PLACE, "line_words")
+    removed = stored(_verified(_copies_of_first(sets), sets, similarity), "copied-lines")
+    left = sets.join(removed, PLACE, "left_anti")
+    return removed.union(_verified(_candidates(left, similarity), sets, similarity))
 
 
 def removed_by_document(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:

@@ -25,6 +25,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_by_key(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """As :func:`stored`, with one row for each value of ``keys``, bucketed by them.
+
+    Joins on the keys then leave the table's rows where they are.
+    """
+    spark = df.sparkSession
+    table = f"{name}_{uuid.uuid4().hex[:12]}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows = df.repartition(buckets, *keys).dropDuplicates(keys)
+    writer = rows.write.option("compression", "zstd").option("path", f"{warehouse_root(spark)}/work/{table}")
+    writer.bucketBy(buckets, *keys).saveAsTable(table)
+    return spark.table(table)
+
+
 def text_slices(
     batches: Iterator[pa.RecordBatch], column: str = "text", max_bytes: int = 4_000_000
 ) -> Iterator[pa.RecordBatch]:
