@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from squadlake.llm.tables import stored, stored_by_key
 
 SPACE = r"[\x20\x09-\x0D]+"
+OTHER_SPACE = r"[\x09-\x0D]"
 #: Words are known by hashes below this number; two words share one with a chance of one in two billion.
 HASHES = 1 << 31
 #: Words are counted by hash in so many bins; their number bounds what the plan carries.
@@ -25,12 +26,13 @@ PLACE = ["doc_id", "line"]
 
 
 def _word_sets(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id, line, words``: the hashed distinct words of each line; rows without an id or a text have none."""
+    """``doc_id, line, words``: the sorted hashes of each line's distinct words; rows without an id or a text have none."""
     known = docs.where("doc_id is not null and text is not null")
     lines = known.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    words = F.array_remove(F.split("content", SPACE), "")
-    hashed = F.array_distinct(F.transform(words, lambda w: F.hash(w).bitwiseAND(HASHES - 1)))
-    return lines.select(*PLACE, hashed.alias("words")).where(F.size("words") >= least_words)
+    # Splitting at a plain space is faster, and few lines need more.
+    words = F.when(F.col("content").rlike(OTHER_SPACE), F.split("content", SPACE)).otherwise(F.split("content", " "))
+    hashed = F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.hash(w).bitwiseAND(HASHES - 1)))
+    return lines.select(*PLACE, F.sort_array(hashed).alias("words")).where(F.size("words") >= least_words)
 
 
 def _rarest_first(sets: DataFrame) -> Column:
@@ -53,8 +55,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 def _copies_of_first(sets: DataFrame) -> DataFrame:
     """Pairs of each line with the earliest one that has the same words, or the same three of least or greatest hash."""
-    by_hash = F.sort_array("words")
-    keys = F.array(F.xxhash64(by_hash), F.xxhash64(F.slice(by_hash, 1, 3)), F.xxhash64(F.slice(by_hash, -3, 3)))
+    keys = F.array(F.xxhash64("words"), F.xxhash64(F.slice("words", 1, 3)), F.xxhash64(F.slice("words", -3, 3)))
     keyed = sets.select(*PLACE, F.explode(keys).alias("key"))
     first = keyed.groupBy("key").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = keyed.join(first, "key").where(F.struct(*PLACE) > F.col("first"))
@@ -71,8 +72,10 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of lines that share a rare word and pass all filters."""
     size = F.size("words")
     prefix = size - F.ceil(similarity * size - 1e-9).cast("int") + 1
-    measured = sets.select(*PLACE, size.alias("size"), _parity(0).alias("even"), _parity(1).alias("odd"), F.slice("words", 1, prefix).alias("rare"))
-    rows = measured.select(*PLACE, "size", "even", "odd", F.posexplode("rare").alias("position", "word"))
+    rare = F.slice(_rarest_first(sets), 1, prefix)
+    measured = sets.select(*PLACE, size.alias("size"), _parity(0).alias("even"), _parity(1).alias("odd"), rare.alias("rare"))
+    # Read back, both sides of the join are the same plan and share one shuffle.
+    rows = stored(measured, "rare-words").select(*PLACE, "size", "even", "odd", F.posexplode("rare").alias("position", "word"))
     a, b = rows.alias("a"), rows.alias("b")
     sizes = F.col("a.size") + F.col("b.size")
     needed = similarity / (1 + similarity) * sizes - 1e-9
@@ -97,10 +100,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     words, or the same few words, which settles groups of copies in linear
     work; all lines that remain are then joined with each other.
     """
-    sets = _word_sets(docs, least_words)
-    sets = sets.select(*PLACE, _rarest_first(sets).alias("words"))
     # Stored by place, so that no later join moves the sets again.
-    sets = stored_by_key(sets, PLACE, "line_words")
+    sets = stored_by_key(_word_sets(docs, least_words), PLACE, "line_words")
     removed = stored(_verified(_copies_of_first(sets), sets, similarity), "copied-lines")
     left = sets.join(removed, PLACE, "left_anti")
     return removed.union(_verified(_candidates(left, similarity), sets, similarity))
