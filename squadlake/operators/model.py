@@ -45,7 +45,7 @@ def fit_and_predict(train: DataFrame, test: DataFrame, reg_param: float = 0.01)
         # Nothing to learn from: every test player still gets a value.
         return test.select("player_transfermarkt_id", F.lit(0.0).alias("predicted_value"))
     quantiles = labelled.select(
-        *[F.percentile_approx(F.col(c).cast("double"), 0.5, 10_000).alias(c) for c in NUMERIC]
+        *[F.percentile(F.col(c).cast("double"), 0.5).alias(c) for c in NUMERIC]  # exact; each has few distinct values
     ).first()
     medians = {c: float(quantiles[c]) if quantiles[c] is not None else 0.0 for c in NUMERIC}
     indexed = [f"{c}_idx" for c in CATEGORICAL]
