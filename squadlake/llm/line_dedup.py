@@ -54,12 +54,13 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 
 def _copies_of_first(sets: DataFrame) -> DataFrame:
-    """Pairs of each line with the earliest one that has the same words, or the same three of least or greatest hash."""
+    """Pairs of each line with the earliest one that has the same words (``same``), or the same three of least or greatest hash."""
     keys = F.array(F.xxhash64("words"), F.xxhash64(F.slice("words", 1, 3)), F.xxhash64(F.slice("words", -3, 3)))
-    keyed = sets.select(*PLACE, F.explode(keys).alias("key"))
+    keyed = sets.select(*PLACE, F.posexplode(keys).alias("kind", "key"))
     first = keyed.groupBy("key").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = keyed.join(first, "key").where(F.struct(*PLACE) > F.col("first"))
-    return pairs.select(*PLACE, F.col("first.doc_id").alias("earlier_doc"), F.col("first.line").alias("earlier_line")).distinct()
+    earlier = F.col("first.doc_id").alias("earlier_doc"), F.col("first.line").alias("earlier_line")
+    return pairs.select(*PLACE, *earlier, (F.col("kind") == 0).alias("same"))
 
 
 def _parity(half: int) -> Column:
@@ -102,7 +103,11 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     """
     # Stored by place, so that no later join moves the sets again.
     sets = stored_by_key(_word_sets(docs, least_words), PLACE, "line_words")
-    removed = stored(_verified(_copies_of_first(sets), sets, similarity), "copied-lines")
+    pairs = stored(_copies_of_first(sets), "first-lines")
+    # Lines with the same words need no check, so a line with very many copies makes no large group below.
+    copies = pairs.where("same").select(*PLACE)
+    others = pairs.where("not same").drop("same").distinct().join(copies, PLACE, "left_anti")
+    removed = stored(copies.union(_verified(others, sets, similarity)), "copied-lines")
     left = sets.join(removed, PLACE, "left_anti")
     return removed.union(_verified(_candidates(left, similarity), sets, similarity))
 
