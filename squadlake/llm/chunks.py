@@ -44,7 +44,12 @@ class ChunkStore:
 
         ``chunked`` has each text as the list of its chunks in order.
         """
-        flat = pa.array(list(chain.from_iterable(chunked)), pa.string()).dictionary_encode()
+        flat = pa.array(list(chain.from_iterable(chunked)), pa.string())
+        return self.encode_flat(flat, np.fromiter(map(len, chunked), np.int64, len(chunked)))
+
+    def encode_flat(self, chunks: pa.Array, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """As :meth:`encode`, for the chunks of all texts end to end and their number in each text."""
+        flat = chunks.dictionary_encode()
         distinct = flat.dictionary.to_pylist()
         if len(self._slot) > self._max_chunks:
             self._clear()
@@ -54,6 +59,6 @@ class ChunkStore:
         slots = np.fromiter(map(self._slot.__getitem__, distinct), np.int64, len(distinct))
         slots = slots[flat.indices.to_numpy()] if len(distinct) else slots
         lengths = self._lengths[slots]
-        ends = np.concatenate([[0], np.cumsum([len(c) for c in chunked])]).astype(np.int64)
+        ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
         totals = np.concatenate([[0], np.cumsum(lengths)])
         return gather_ragged(self._ids, self._starts[slots], lengths), np.diff(totals[ends])

@@ -10,18 +10,20 @@ up the place of each rank, so no task sees more than its share of pieces.
 
 from __future__ import annotations
 
+import json
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.llm.chunks import ChunkStore
-from squadlake.llm.tables import stored, text_slices, texts_of
+from squadlake.llm.tables import gather_ragged, stored, text_slices
 
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -198,6 +200,8 @@ def pack(items: DataFrame, capacity: int, order_by: list[str]) -> DataFrame:
 @lru_cache(maxsize=2)
 def _word_store(tokenizer_file: str) -> ChunkStore:
     """Ids of words under a tokenizer that drops white space."""
+    # Spark already runs a task on every core; more threads would only get in each other's way.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -212,17 +216,44 @@ def _word_store(tokenizer_file: str) -> ChunkStore:
     if ids_of("to be\nor") != ids_of("to") + ids_of("be") + ids_of("or"):
         raise ValueError(f"{tokenizer_file} does not encode each word by itself")
 
+    suffix = json.loads(tokenizer.to_str())["model"]["end_of_word_suffix"]
+    is_end = np.zeros(tokenizer.get_vocab_size(), bool)
+    is_end[[i for token, i in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def ids_of_lines(words: list[str], between: str) -> np.ndarray:
+        texts = [between.join([*words[i : i + 2000], ""]) for i in range(0, len(words), 2000)]
+        found = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return np.concatenate([np.empty(0, np.uint32), *[np.array(e.ids, np.uint32) for e in found]])
+
+    def encode_letters(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Words of letters alone have one word end each, so a space between them is enough.
+        flat = ids_of_lines(words, " ")
+        ends = np.flatnonzero(is_end[flat]) + 1
+        return (flat, np.diff(ends, prepend=0)) if len(ends) == len(words) else encode_marked(words)
+
+    def encode_marked(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # A special token after each word shows where its ids end.
+        flat = ids_of_lines(words, mark)
+        marks = flat == mark_id
+        return flat[~marks], np.diff(np.flatnonzero(marks), prepend=-1) - 1
+
+    def encode_alone(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [np.array(ids_of(w), np.uint32) for w in words]
+        return np.concatenate([np.empty(0, np.uint32), *found]), np.fromiter(map(len, found), np.int64, len(found))
+
     def encode_words(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        # Many words are encoded as one text, with a special token after each.
-        plain = [not any(s in w for s in special) for w in words]
-        lines = [w for w, p in zip(words, plain) if p]
-        texts = [mark.join([*lines[i : i + 2000], ""]) for i in range(0, len(lines), 2000)]
-        joined = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        flat = np.concatenate([np.empty(0, np.uint32), *joined])
-        ends = np.flatnonzero(flat == mark_id)
-        parts = iter(np.split(flat, ends + 1))
-        found = [next(parts)[:-1] if p else np.array(ids_of(w), np.uint32) for w, p in zip(words, plain)]
-        return np.concatenate(found), np.fromiter(map(len, found), np.int64, len(found))
+        array = pa.array(words, pa.string())
+        special_inside = reduce(pc.or_, [pc.match_substring(array, s) for s in special]).to_numpy(zero_copy_only=False)
+        letters = np.fromiter((w.lower().isalpha() for w in words), bool, len(words))
+        kinds = [(letters, encode_letters), (special_inside, encode_alone), (~letters & ~special_inside, encode_marked)]
+        starts, lengths = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        parts, before = [], 0
+        for chosen, encode in kinds:
+            ids, lengths[chosen] = encode(array.filter(pa.array(chosen)).to_pylist())
+            starts[chosen] = before + np.cumsum(lengths[chosen]) - lengths[chosen]
+            parts.append(ids)
+            before += len(ids)
+        return gather_ragged(np.concatenate(parts), starts, lengths), lengths
 
     words = ChunkStore(encode_words)
 
@@ -247,7 +278,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = _word_store(path)
         for batch in text_slices(batches):
-            ids, counts = store.encode([t.replace("\n", " ").split(" ") for t in texts_of(batch)])
+            words = pc.split_pattern(pc.replace_substring(pc.fill_null(batch["text"], ""), "\n", " "), " ")
+            ids, counts = store.encode_flat(words.flatten(), pc.list_value_length(words).to_numpy())
             ends = np.cumsum(counts)
             rows: list[tuple] = []
             for doc_id, begin, end in zip(batch["doc_id"].to_pylist(), (ends - counts).tolist(), ends.tolist()):
