@@ -42,6 +42,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("data_dir", help="folder holding the landed <table>.parquet files")
     run.add_argument("--master", default=None)
     run.add_argument("--checkpoint-dir", default=None, help="shared folder for checkpoints and stored tables")
+    run.add_argument("--warehouse", default=None, help="folder of a lasting warehouse, for jobs that store tables")
     run.add_argument("--show", type=int, default=20, help="rows to print (0 prints none)")
     run.add_argument("--out", default=None, help="write the result as Parquet here instead of printing")
     args = parser.parse_args(argv)
@@ -55,10 +56,14 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry:
         parser.error(f"unknown job {args.job!r}; see 'python -m squadlake list'")
 
+    options = {"warehouse": args.warehouse} if args.warehouse else {}
+    if options and "warehouse" not in inspect.signature(registry[args.job]).parameters:
+        parser.error(f"{args.job} stores no tables, so it takes no --warehouse")
+
     from squadlake.session import build_session
 
     spark = build_session(master=args.master, checkpoint_dir=args.checkpoint_dir)
-    result = registry[args.job](spark, args.data_dir)
+    result = registry[args.job](spark, args.data_dir, **options)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     elif args.show:

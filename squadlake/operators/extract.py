@@ -294,3 +294,24 @@ def team_links(parsed_league_pages: DataFrame) -> DataFrame:
 def squad_row_fields(squad_rows: DataFrame) -> DataFrame:
     """Landed parsed rows with realigned tokens, one output row per input row."""
     return squad_rows.select("page_url", "row_pos", N.realign_tokens("tokens").alias("tokens"))
+
+
+def loan_notes(page_rows: DataFrame, landed_rows: DataFrame) -> DataFrame:
+    """Rows noted as on loan or injured, per team and season.
+
+    ``page_rows`` are the token rows of each page's latest usable fetch,
+    ``landed_rows`` the rows parsed earlier; a page with rows in both counts
+    by ``page_rows`` alone. Notes stand behind the short name, so they are
+    looked for from the fourth token on. Teams without notes show 0.
+    """
+    latest = landed_rows.groupBy("page_url").agg(F.max("fetched_on").alias("fetched_on"))
+    landed = landed_rows.join(latest, ["page_url", "fetched_on"], "left_semi").distinct()
+    landed = landed.withColumnRenamed("page_url", "url").join(page_rows.select("url"), "url", "left_anti")
+    rows = page_rows.select("url", "tokens").unionByName(landed.select("url", "tokens"))
+    notes = F.slice("tokens", 4, F.greatest(F.size("tokens"), F.lit(1)))
+    loan = F.coalesce(F.array_contains(notes, "On loan"), F.lit(False))
+    injured = F.coalesce(F.array_contains(notes, "Injured"), F.lit(False))
+    marked = rows.select(url_segment("url", 3).alias("team"), url_season("url").alias("season"), loan.alias("l"), injured.alias("i"))
+    return marked.groupBy("team", "season").agg(
+        F.count_if(F.col("l") | F.col("i")).alias("noted"), F.count_if("l").alias("on_loan"), F.count_if("i").alias("injured")
+    )

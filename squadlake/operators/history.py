@@ -376,6 +376,24 @@ def age_profile(roster: DataFrame, young: int = 23, old: int = 30) -> DataFrame:
     )
 
 
+AGE_SHARES = (10, 25, 50, 75, 90)
+
+
+def age_quantiles(roster: DataFrame) -> DataFrame:
+    """Exact age quantiles per season and league over distinct players with a known age.
+
+    ``p10`` is the smallest age that at least 10 percent of the players have
+    or are below. Players are counted by age first, so the window sees one
+    row per age, however many players there are.
+    """
+    ages = roster.groupBy("season", "league", "player_transfermarkt_id").agg(F.max("age").alias("age")).where("age is not null")
+    counts = ages.groupBy("season", "league", "age").agg(F.count(F.lit(1)).alias("n"))
+    group = Window.partitionBy("season", "league")
+    ranked = counts.withColumn("up_to", F.sum("n").over(group.orderBy("age"))).withColumn("all", F.sum("n").over(group))
+    reached = [F.min(F.when(100 * F.col("up_to") >= q * F.col("all"), F.col("age"))).alias(f"p{q}") for q in AGE_SHARES]
+    return ranked.groupBy("season", "league").agg(F.sum("n").alias("players"), *reached)
+
+
 def squad_turnover(roster: DataFrame) -> DataFrame:
     """Players kept, arriving and leaving per team against the team's previous season.
 
@@ -432,3 +450,14 @@ SELECT s.team, s.season, s.prev_season,
      AND NOT EXISTS (SELECT 1 FROM m a WHERE a.team = s.team AND a.season = s.season AND a.pid = b.pid)) AS departures
 FROM s WHERE s.prev_season IS NOT NULL
 """)
+
+AGE_QUANTILES_SQL = _with_roster(""",
+a AS (SELECT season, league, player_transfermarkt_id, max(age) AS age FROM current_roster GROUP BY ALL HAVING max(age) IS NOT NULL),
+r AS (SELECT season, league, age, row_number() OVER (PARTITION BY season, league ORDER BY age) AS place,
+             count(*) OVER (PARTITION BY season, league) AS players FROM a)
+SELECT season, league, any_value(players) AS players,
+       min(age) FILTER (WHERE 100 * place >= 10 * players) AS p10, min(age) FILTER (WHERE 100 * place >= 25 * players) AS p25,
+       min(age) FILTER (WHERE 100 * place >= 50 * players) AS p50, min(age) FILTER (WHERE 100 * place >= 75 * players) AS p75,
+       min(age) FILTER (WHERE 100 * place >= 90 * players) AS p90
+FROM r GROUP BY season, league
+""")

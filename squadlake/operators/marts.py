@@ -58,17 +58,13 @@ def foreigner_ratio(flags: DataFrame) -> DataFrame:
     )
 
 
-def role_averages(wide: DataFrame, roles: DataFrame, min_rows: int = 10) -> DataFrame:
+def role_averages(wide: DataFrame, min_rows: int = 10) -> DataFrame:
     """Mean age, height and value per season, league and role, for groups above ``min_rows``.
 
     Facts without a role are dropped; facts without a player stay and count,
     contributing no height. Means skip NULLs; ``total`` counts every fact.
-    ``wide`` carries each fact's player member, so only the small role
-    dimension is joined.
     """
-    r = roles.select(F.col("id").alias("role_id_fk"), F.col("name").alias("role"))
-    joined = wide.where(F.col("role_id_fk").isNotNull()).join(r, "role_id_fk", "inner")
-    agg = joined.groupBy(F.col("year").alias("season"), "league", "role").agg(
+    agg = wide.where(F.col("role").isNotNull()).groupBy(F.col("year").alias("season"), "league", "role").agg(
         F.avg(F.col("player_age").cast("double")).alias("avg_age"),
         F.avg(F.col("member_height").cast("double")).alias("avg_height"),
         F.avg("player_market_value").alias("avg_value"),
@@ -83,28 +79,31 @@ def order_role_averages(avgs: DataFrame) -> DataFrame:
 
 
 def career_length(wide: DataFrame) -> DataFrame:
-    """Fact rows per player member, longest first.
+    """Fact rows per player member; :func:`order_careers` gives the display order.
 
-    Grouped by the member key (name and source id depend on it), so
-    namesakes stay apart and no join is needed.
+    Grouped by source id (the name depends on it), so namesakes stay apart.
     """
     return (
-        wide.where(F.col("player_id_fk").isNotNull())
-        .groupBy("player_id_fk", "member_transfermarkt_id", "member_name")
+        wide.where(F.col("member_transfermarkt_id").isNotNull())
+        .groupBy("member_transfermarkt_id", "member_name")
         .agg(F.count(F.lit(1)).alias("career"))
         .select(
             F.col("member_transfermarkt_id").alias("player_transfermarkt_id"),
             F.col("member_name").alias("player_name"),
             "career",
         )
-        .orderBy(F.desc("career"), F.asc("player_name"), F.asc("player_transfermarkt_id"))
     )
 
 
+def order_careers(careers: DataFrame) -> DataFrame:
+    """Display order of the career table: longest first, then by name and source id."""
+    return careers.orderBy(F.desc("career"), F.asc("player_name"), F.asc("player_transfermarkt_id"))
+
+
 def latest_season(wide: DataFrame, floor: int = 2001) -> DataFrame:
     """Each player member's most recent season after ``floor``."""
     return (
-        wide.where(F.col("player_id_fk").isNotNull() & (F.col("year") > floor))
+        wide.where(F.col("member_transfermarkt_id").isNotNull() & (F.col("year") > floor))
         .groupBy(F.col("member_transfermarkt_id").alias("player_transfermarkt_id"))
         .agg(F.max("year").alias("most_recent_season"))
     )
@@ -125,11 +124,9 @@ def league_avg_value(facts: DataFrame) -> DataFrame:
     )
 
 
-def nationality_frequency(players: DataFrame, nations: DataFrame) -> DataFrame:
+def nationality_frequency(members: DataFrame) -> DataFrame:
     """Player members per nation, each under its frozen nationality."""
-    counts = players.groupBy("nationality_id_fk").agg(F.count(F.lit(1)).alias("players"))
-    n = nations.select(F.col("id").alias("nationality_id_fk"), F.col("name").alias("nationality"))
-    return counts.join(n, "nationality_id_fk", "inner").select("nationality", "players")
+    return members.groupBy("nationality").agg(F.count(F.lit(1)).alias("players"))
 
 
 def league_series(ratios: DataFrame, league: str = "serie-a") -> DataFrame:
@@ -150,6 +147,25 @@ def role_metric_series(
     )
 
 
+def chart_points(ratios: DataFrame, avgs: DataFrame) -> DataFrame:
+    """One row per chart point: the foreign percentage of each league, and three averages of each league and role."""
+    foreign = ratios.select(
+        "league",
+        F.lit(None).cast("string").alias("role"),
+        F.lit("ratio_foreigners").alias("metric"),
+        "season",
+        F.concat(F.lit("Percentage foreign players for "), "league").alias("title"),
+        F.col("ratio_foreigners").alias("value"),
+    )
+    values = F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in AVERAGE_METRICS]))
+    shown = avgs.join(ratios.select("league").distinct(), "league", "left_semi").select("league", "role", "season", values.alias("v"))
+    title = F.concat(
+        F.lit("Average "), "role", F.lit(" player "), F.replace("v.metric", F.lit("avg_"), F.lit("")), F.lit(" for "), "league"
+    )
+    averages = shown.select("league", "role", "v.metric", "season", title.alias("title"), "v.value")
+    return foreign.unionByName(averages).orderBy("league", "role", "metric", "season")
+
+
 # Reference SQL (DuckDB) for the marts, over the star of the merged history.
 
 FOREIGNER_FLAG_CTES = """,
@@ -207,3 +223,12 @@ LEAGUE_SERIES_SQL = _mart_sql("SELECT season, ratio_foreigners FROM ratios WHERE
 ROLE_METRIC_SERIES_SQL = _mart_sql(
     "SELECT season, avg_height AS metric FROM role_avgs WHERE league = 'serie-a' AND role = 'Goalkeeper' ORDER BY season"
 )
+CHART_POINTS_SQL = _mart_sql(
+    """SELECT league, NULL::VARCHAR AS role, 'ratio_foreigners' AS metric, season,
+       'Percentage foreign players for ' || league AS title, ratio_foreigners AS value FROM ratios
+UNION ALL
+SELECT league, role, 'avg_' || m.metric, season, 'Average ' || role || ' player ' || m.metric || ' for ' || league,
+       CASE m.metric WHEN 'age' THEN avg_age WHEN 'height' THEN avg_height ELSE avg_value END
+FROM role_avgs, (VALUES ('age'), ('height'), ('value')) m(metric)
+WHERE league IN (SELECT league FROM ratios)"""
+)

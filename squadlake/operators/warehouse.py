@@ -128,117 +128,110 @@ def role_dimension(roster: DataFrame) -> DataFrame:
     return assign_ids(role_members(roster), "name").select(*ROLE_COLUMNS)
 
 
-def resolve_player_nation(members: DataFrame, nations: DataFrame, keep_name: bool = False) -> DataFrame:
-    """Give each player member its nation id (and keep the nationality text if asked).
+def resolve_player_nation(members: DataFrame, nations: DataFrame) -> DataFrame:
+    """Give each player member its nation id in place of the nationality text.
 
     Every member nationality has a nation member (both come from rows with a
     non-NULL nationality), so the inner join loses nothing.
     """
     keyed = nations.select(F.col("name").alias("nationality"), F.col("id").alias("nationality_id_fk"))
-    joined = members.join(keyed, "nationality", "inner")
-    return joined if keep_name else joined.drop("nationality")
-
-
-def named_player_dimension(roster: DataFrame, nations: DataFrame) -> DataFrame:
-    """Player members with ids, plus their nationality text for the wide fact."""
-    members = resolve_player_nation(player_members(roster), nations, keep_name=True)
-    return assign_ids(members, "transfermarkt_id", numeric=True).select(*PLAYER_COLUMNS, "nationality")
+    return members.join(keyed, "nationality", "inner").drop("nationality")
 
 
 def player_dimension(roster: DataFrame, nations: DataFrame) -> DataFrame:
-    return named_player_dimension(roster, nations).select(*PLAYER_COLUMNS)
+    members = resolve_player_nation(player_members(roster), nations)
+    return assign_ids(members, "transfermarkt_id").select(*PLAYER_COLUMNS)
 
 
-def name_players(players: DataFrame, nations: DataFrame) -> DataFrame:
-    """Stored player members with their nationality text (a join with the small nation dimension)."""
-    n = nations.select(F.col("id").alias("nationality_id_fk"), F.col("name").alias("nationality"))
-    return players.join(n, "nationality_id_fk", "left").select(*PLAYER_COLUMNS, "nationality")
+def fact_table(roster: DataFrame, players: DataFrame, teams: DataFrame, roles: DataFrame) -> DataFrame:
+    """The season fact: one row per roster row with member ids for its natural keys.
+
+    Repeated rows stay repeated. The player key is set only from the member's
+    first season on; a NULL role gives a NULL role key. Pass dimensions read
+    back from storage: the planner then knows their sizes and broadcasts
+    teams and roles while they are small, instead of shuffling the facts by
+    a handful of roles.
+    """
+    p = players.select(
+        F.col("transfermarkt_id").alias("_pid"), F.col("id").alias("player_id_fk"), F.col("first_season").alias("_pfirst")
+    )
+    t = teams.select(F.col("name").alias("team"), F.col("id").alias("team_id_fk"))
+    r = roles.select(F.col("name").alias("role"), F.col("id").alias("role_id_fk"))
+    own_member = (F.col("player_transfermarkt_id") == F.col("_pid")) & (F.col("_pfirst") <= F.col("season"))
+    return roster.join(t, "team", "inner").join(r, "role", "left").join(p, own_member, "left").select(
+        F.col("season").alias("year"),
+        "player_id_fk",
+        "team_id_fk",
+        "league",
+        F.col("market_value").alias("player_market_value"),
+        "role_id_fk",
+        F.col("age").alias("player_age"),
+        F.col("joined").alias("player_joined_team"),
+        F.col("contract_expires").alias("player_contract_expires"),
+        "updated_on",
+    )
 
 
-# Attributes of the player member that travel with each fact, so marts need
-# no second join of fact-sized data with the player dimension.
-MEMBER_COLUMNS = [
+# What the marts need of a fact: its own values, the role's name and the
+# attributes of its player member (NULL where the fact has no player).
+MEMBER_FACT_COLUMNS = [
+    "year",
+    "league",
+    "role",
+    "player_age",
+    "player_market_value",
     "member_transfermarkt_id",
     "member_name",
     "member_height",
     "member_foot",
-    "member_nationality_id_fk",
     "member_nationality",
 ]
 
 
-def _member_columns(players: DataFrame) -> list:
-    return [
+def member_facts(roster: DataFrame) -> DataFrame:
+    """Facts for the marts straight from the roster, without surrogate ids.
+
+    A player has one member per source id and the roster row names its role,
+    so the only join is the one with the player's member.
+    """
+    p = player_members(roster).select(
         F.col("transfermarkt_id").alias("member_transfermarkt_id"),
         F.col("name").alias("member_name"),
         F.col("height").alias("member_height"),
         F.col("foot").alias("member_foot"),
-        F.col("nationality_id_fk").alias("member_nationality_id_fk"),
-        (F.col("nationality") if "nationality" in players.columns else F.lit(None).cast("string")).alias(
-            "member_nationality"
-        ),
-    ]
-
-
-def wide_fact_table(roster: DataFrame, players: DataFrame, teams: DataFrame, roles: DataFrame) -> DataFrame:
-    """Facts plus their player member's attributes, from the one join that sets the player key.
-
-    ``players`` must carry the member's nationality text (``named_player_dimension``
-    or ``name_players``).
-
-    One fact per roster row with natural keys swapped for member ids;
-    repeated rows stay repeated. The player key is set only from the
-    member's first season on (member columns are NULL otherwise); a NULL
-    role gives a NULL role key. Team and role members are small and are
-    broadcast by the adaptive planner once their size is known.
-    """
-    p = players.select(
-        F.col("transfermarkt_id").alias("_pid"),
-        F.col("id").alias("player_id_fk"),
+        F.col("nationality").alias("member_nationality"),
         F.col("first_season").alias("_pfirst"),
-        *_member_columns(players),
-    )
-    t = teams.select(F.col("name").alias("team"), F.col("id").alias("team_id_fk"))
-    r = roles.select(F.col("name").alias("role"), F.col("id").alias("role_id_fk"))
-    joined = (
-        roster.join(t, "team", "inner")
-        .join(r, "role", "left")
-        .join(
-            p,
-            (F.col("player_transfermarkt_id") == F.col("_pid")) & (F.col("_pfirst") <= F.col("season")),
-            "left",
-        )
     )
-    return joined.select(
+    rows = roster.select(
         F.col("season").alias("year"),
-        "player_id_fk",
-        "team_id_fk",
         "league",
-        F.col("market_value").alias("player_market_value"),
-        "role_id_fk",
+        "role",
         F.col("age").alias("player_age"),
-        F.col("joined").alias("player_joined_team"),
-        F.col("contract_expires").alias("player_contract_expires"),
-        "updated_on",
-        *MEMBER_COLUMNS,
+        F.col("market_value").alias("player_market_value"),
+        "player_transfermarkt_id",
     )
+    own_member = (F.col("player_transfermarkt_id") == F.col("member_transfermarkt_id")) & (F.col("_pfirst") <= F.col("year"))
+    return rows.join(p, own_member, "left").select(*MEMBER_FACT_COLUMNS)
 
 
-def fact_table(roster: DataFrame, players: DataFrame, teams: DataFrame, roles: DataFrame) -> DataFrame:
-    """The season fact: one row per roster row with member ids for its natural keys."""
-    return wide_fact_table(roster, players, teams, roles).select(*FACT_COLUMNS)
-
-
-def widen(facts: DataFrame, players: DataFrame, nations: DataFrame) -> DataFrame:
-    """Stored facts with their player member's attributes (one join of the facts)."""
-    named = name_players(players, nations)
-    p = named.select(F.col("id").alias("player_id_fk"), *_member_columns(named))
-    return facts.join(p, "player_id_fk", "left").select(*FACT_COLUMNS, *MEMBER_COLUMNS)
+def stored_member_facts(facts: DataFrame, players: DataFrame, nations: DataFrame, roles: DataFrame) -> DataFrame:
+    """As :func:`member_facts`, from a stored star; nations and roles are small stored tables."""
+    n = nations.select(F.col("id").alias("nationality_id_fk"), F.col("name").alias("member_nationality"))
+    p = players.join(n, "nationality_id_fk", "left").select(
+        F.col("id").alias("player_id_fk"),
+        F.col("transfermarkt_id").alias("member_transfermarkt_id"),
+        F.col("name").alias("member_name"),
+        F.col("height").alias("member_height"),
+        F.col("foot").alias("member_foot"),
+        "member_nationality",
+    )
+    r = roles.select(F.col("id").alias("role_id_fk"), F.col("name").alias("role"))
+    return facts.join(r, "role_id_fk", "left").join(p, "player_id_fk", "left").select(*MEMBER_FACT_COLUMNS)
 
 
 def fact_nationality(wide: DataFrame) -> DataFrame:
-    """Facts with a player, with the player's frozen nationality (carried on the wide fact)."""
-    return wide.where(F.col("player_id_fk").isNotNull() & F.col("member_nationality").isNotNull()).select(
+    """Facts with a player, with the player's frozen nationality (carried on the member facts)."""
+    return wide.where(F.col("member_nationality").isNotNull()).select(
         "year", "league", F.col("member_transfermarkt_id").alias("player_transfermarkt_id"),
         F.col("member_nationality").alias("nationality"),
     )

@@ -3,8 +3,9 @@
 These are the entry points a scheduler or a notebook calls. Each reads the
 landed tables it needs with declared schemas, composes the operators into one
 plan and returns the result DataFrame. Jobs whose purpose includes storing a
-table write it into a fresh warehouse under the shared root and return the
-table as read back.
+table write it into ``warehouse``, a folder that lasts from one job to the
+next, and return the table as read back. Without one they write into a new
+folder under the shared root.
 """
 
 from __future__ import annotations
@@ -35,6 +36,10 @@ from squadlake.sources import pages as pages_src
 from squadlake.sources import tables
 
 
+def _open(spark: SparkSession, job: str, warehouse: str | None) -> Warehouse:
+    return Warehouse(spark, warehouse) if warehouse else Warehouse.fresh(spark, job)
+
+
 def staged_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every landed roster row, typed (dates as dates, money as double)."""
     return R.stage(tables.roster_records(spark, data_dir))
@@ -46,23 +51,33 @@ def current_roster(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star(spark: SparkSession, data_dir: str) -> Star:
-    """The star schema (dimensions and fact) of the merged history, as one lazy plan."""
+    """The star schema (dimensions and fact) of the merged history."""
     return build_star(current_roster(spark, data_dir))
 
 
+def member_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts of the merged history with their player member's attributes, which every mart starts from."""
+    return W.member_facts(current_roster(spark, data_dir))
+
+
+def _merged_history(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFrame:
+    """Merge the landed batches into the stored raw history once; return the seasons they cover."""
+    return L.merge_into_raw(wh, staged_records(spark, data_dir))
+
+
 # Staging and raw history
 
 
-def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stage every roster batch, replacing earlier staging of the same batch."""
-    wh = Warehouse.fresh(spark, "staging_load")
+    wh = _open(spark, "staging_load", warehouse)
     wh.replace_partitions(staged_records(spark, data_dir), "staging", ["load_id"], rebalance=True)
     return wh.read("staging").select(*R.ROSTER_COLUMNS_WITH_BATCH)
 
 
-def raw_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_history_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge all batches into the raw history, partitioned by season."""
-    wh = Warehouse.fresh(spark, "raw_history_merge")
+    wh = _open(spark, "raw_history_merge", warehouse)
     wh.replace_partitions(current_roster(spark, data_dir), "raw", ["season"], rebalance=True)
     return wh.read("raw").select(*R.RAW_COLUMNS)
 
@@ -70,31 +85,31 @@ def raw_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 # Star schema
 
 
-def nation_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def nation_dim_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Nation dimension: one member per nationality, with its first flag and season."""
-    wh = Warehouse.fresh(spark, "nation_dim_load")
+    wh = _open(spark, "nation_dim_load", warehouse)
     return extend_dimension(wh, "nation", W.nation_members(current_roster(spark, data_dir)), "name", W.NATION_COLUMNS)
 
 
-def team_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_dim_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Team dimension: one member per team slug, from its first season."""
-    wh = Warehouse.fresh(spark, "team_dim_load")
+    wh = _open(spark, "team_dim_load", warehouse)
     return extend_dimension(wh, "team", W.team_members(current_roster(spark, data_dir)), "name", W.TEAM_COLUMNS)
 
 
-def role_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_dim_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Role dimension: one member per non-NULL role text, from its first season."""
-    wh = Warehouse.fresh(spark, "role_dim_load")
+    wh = _open(spark, "role_dim_load", warehouse)
     return extend_dimension(wh, "role", W.role_members(current_roster(spark, data_dir)), "name", W.ROLE_COLUMNS)
 
 
-def player_dim_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_dim_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Player dimension: one member per source id, frozen at its first season with a nationality."""
-    wh = Warehouse.fresh(spark, "player_dim_load")
+    wh = _open(spark, "player_dim_load", warehouse)
     roster = current_roster(spark, data_dir)
-    nations = W.nation_dimension(roster)
+    nations = extend_dimension(wh, "nation", W.nation_members(roster), "name", W.NATION_COLUMNS)
     members = W.resolve_player_nation(W.player_members(roster), nations)
-    return extend_dimension(wh, "player", members, "transfermarkt_id", W.PLAYER_COLUMNS, numeric=True)
+    return extend_dimension(wh, "player", members, "transfermarkt_id", W.PLAYER_COLUMNS)
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,79 +118,64 @@ def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return W.surrogate_key_table(s.nations, s.teams, s.roles, s.players)
 
 
-def fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the fact and store it partitioned by year."""
-    wh = Warehouse.fresh(spark, "fact_load")
-    s = star(spark, data_dir)
-    wh.replace_partitions(s.facts, "fact", ["year"], rebalance=True)
-    return wh.read("fact").select(*W.FACT_COLUMNS)
+def fact_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the fact, partitioned by year, from stored dimensions."""
+    wh = _open(spark, "fact_load", warehouse)
+    return load_star(wh, _merged_history(spark, data_dir, wh)).facts
 
 
 def fact_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts with a known player and that player's frozen nationality."""
-    s = star(spark, data_dir)
-    return W.fact_nationality(s.wide)
+    return W.fact_nationality(member_facts(spark, data_dir))
 
 
 def foreigner_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts flagged 1 when the player's nationality differs from the league's home nation."""
-    s = star(spark, data_dir)
-    return M.foreigner_flag(W.fact_nationality(s.wide), tables.leagues(spark, data_dir))
-
+    return M.foreigner_flag(fact_nationality(spark, data_dir), tables.leagues(spark, data_dir))
 
-def foreigner_ratio_of(spark: SparkSession, data_dir: str, s: Star) -> DataFrame:
-    """Foreign share per season and league over a given star schema."""
-    flags = M.foreigner_flag(W.fact_nationality(s.wide), tables.leagues(spark, data_dir))
-    return M.foreigner_ratio(flags)
 
-
-def foreigner_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+def foreigner_ratio(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Flagship mart: foreign share per season and league, stored whole."""
-    wh = Warehouse.fresh(spark, "foreigner_ratio")
-    return wh.publish(foreigner_ratio_of(spark, data_dir, star(spark, data_dir)), "foreigner_ratio")
+    wh = _open(spark, "foreigner_ratio", warehouse)
+    return wh.publish(M.foreigner_ratio(foreigner_flag(spark, data_dir)), "foreigner_ratio")
 
 
-def role_averages(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_averages(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Mean age, height and value per season, league and role (groups above ten rows), stored whole."""
-    wh = Warehouse.fresh(spark, "role_averages")
-    s = star(spark, data_dir)
-    return M.order_role_averages(wh.publish(M.role_averages(s.wide, s.roles), "role_averages"))
+    wh = _open(spark, "role_averages", warehouse)
+    return M.order_role_averages(wh.publish(M.role_averages(member_facts(spark, data_dir)), "role_averages"))
 
 
-def career_length(spark: SparkSession, data_dir: str) -> DataFrame:
+def career_length(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Fact rows per player member, longest first, stored whole."""
-    wh = Warehouse.fresh(spark, "career_length")
-    s = star(spark, data_dir)
-    stored = wh.publish(M.career_length(s.wide), "career_length")
-    return stored.orderBy("career", "player_name", "player_transfermarkt_id", ascending=[False, True, True])
+    wh = _open(spark, "career_length", warehouse)
+    return M.order_careers(wh.publish(M.career_length(member_facts(spark, data_dir)), "career_length"))
 
 
 def latest_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player member's most recent season after 2001."""
-    s = star(spark, data_dir)
-    return M.latest_season(s.wide)
+    return M.latest_season(member_facts(spark, data_dir))
 
 
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard choices: leagues with foreign ratios and roles above the role-average threshold."""
-    s = star(spark, data_dir)
-    return M.filter_options(foreigner_ratio_of(spark, data_dir, s), M.role_averages(s.wide, s.roles))
+    ratios = M.foreigner_ratio(foreigner_flag(spark, data_dir))
+    return M.filter_options(ratios, M.role_averages(member_facts(spark, data_dir)))
 
 
 def league_avg_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean market value and valued rows per league over all facts."""
-    return M.league_avg_value(star(spark, data_dir).facts)
+    return M.league_avg_value(current_roster(spark, data_dir).withColumnRenamed("market_value", "player_market_value"))
 
 
 def nationality_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Player members per nationality."""
-    s = star(spark, data_dir)
-    return M.nationality_frequency(s.players, s.nations)
+    return M.nationality_frequency(W.player_members(current_roster(spark, data_dir)))
 
 
 def league_series(spark: SparkSession, data_dir: str, league: str = "serie-a") -> DataFrame:
     """Foreign-percentage series of one league by season."""
-    return M.league_series(foreigner_ratio_of(spark, data_dir, star(spark, data_dir)), league)
+    return M.league_series(M.foreigner_ratio(foreigner_flag(spark, data_dir)), league)
 
 
 def role_metric_series(
@@ -186,8 +186,15 @@ def role_metric_series(
     metric: str = "avg_height",
 ) -> DataFrame:
     """One role-average metric of one league and role by season."""
-    s = star(spark, data_dir)
-    return M.role_metric_series(M.role_averages(s.wide, s.roles), league, role, metric)
+    return M.role_metric_series(M.role_averages(member_facts(spark, data_dir)), league, role, metric)
+
+
+def dashboard_charts(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publish the two result tables behind the charts, then read every chart's points from them."""
+    wh = _open(spark, "dashboard_charts", warehouse)
+    wh.publish(M.foreigner_ratio(foreigner_flag(spark, data_dir)), "foreigner_ratio")
+    wh.publish(M.role_averages(member_facts(spark, data_dir)), "role_averages")
+    return L.published_charts(wh)
 
 
 # Feature tables
@@ -195,38 +202,34 @@ def role_metric_series(
 
 def newcomers(spark: SparkSession, data_dir: str, target: int = 2020) -> DataFrame:
     """Player members with no fact of their own before the target season."""
-    s = star(spark, data_dir)
-    return D.newcomers(s.players, s.facts, target)
+    roster = current_roster(spark, data_dir)
+    players = W.resolve_player_nation(W.player_members(roster), W.nation_dimension(roster))
+    return D.newcomers(players, W.member_facts(roster), target)
 
 
 def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight model features for every fact with a known player."""
-    s = star(spark, data_dir)
-    return D.player_features(s.wide, s.roles)
-
+    return D.player_features(member_facts(spark, data_dir))
 
-def test_dataset_of(s: Star, target: int = 2020) -> DataFrame:
-    """Test feature rows over a given star schema."""
-    return D.test_dataset(D.newcomers(s.players, s.facts, target), D.player_features(s.wide, s.roles), target)
 
+def _train_rows(wide: DataFrame, floor: int, exclude_test: bool) -> DataFrame:
+    features = D.player_features(wide)
+    tests = D.test_dataset(features) if exclude_test else None
+    return D.train_dataset(M.latest_season(wide, floor), features, tests, exclude_test)
 
-def train_dataset_of(s: Star, floor: int = 2001, exclude_test: bool = False, target: int = 2020) -> DataFrame:
-    """Train feature rows over a given star schema."""
-    features = D.player_features(s.wide, s.roles)
-    tests = test_dataset_of(s, target) if exclude_test else None
-    return D.train_dataset(M.latest_season(s.wide, floor), features, tests, exclude_test)
 
-
-def test_dataset(spark: SparkSession, data_dir: str, target: int = 2020) -> DataFrame:
+def test_dataset(spark: SparkSession, data_dir: str, target: int = 2020, warehouse: str | None = None) -> DataFrame:
     """Test set: one feature row per newcomer playing in the target season, stored whole."""
-    wh = Warehouse.fresh(spark, "test_dataset")
-    return wh.publish(test_dataset_of(star(spark, data_dir), target), "test_players")
+    wh = _open(spark, "test_dataset", warehouse)
+    return wh.publish(D.test_dataset(player_features(spark, data_dir), target), "test_dataset")
 
 
-def train_dataset(spark: SparkSession, data_dir: str, floor: int = 2001, exclude_test: bool = False) -> DataFrame:
+def train_dataset(
+    spark: SparkSession, data_dir: str, floor: int = 2001, exclude_test: bool = False, warehouse: str | None = None
+) -> DataFrame:
     """Training set: one feature row per player from their latest season after the floor, stored whole."""
-    wh = Warehouse.fresh(spark, "train_dataset")
-    return wh.publish(train_dataset_of(star(spark, data_dir), floor, exclude_test), "train_players")
+    wh = _open(spark, "train_dataset", warehouse)
+    return wh.publish(_train_rows(member_facts(spark, data_dir), floor, exclude_test), "train_dataset")
 
 
 # History analytics over the merged roster
@@ -357,13 +360,13 @@ def check_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return _batch_rules(spark, data_dir, "mean:")
 
 
-def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_gate(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Gate every batch; store rule results and verdicts; publish only passing batches.
 
     Passing batches are merged into the raw history (whole squads replaced);
     a failed batch changes no published table.
     """
-    wh = Warehouse.fresh(spark, "quality_gate")
+    wh = _open(spark, "quality_gate", warehouse)
     staged = staged_records(spark, data_dir)
     wh.overwrite(Q.rule_results(staged, tables.leagues(spark, data_dir), ["load_id"]), "gate/batch_rules")
     wh.overwrite(Q.gate_from_results(staged, wh.read("gate", "batch_rules")), "gate/batch_verdicts")
@@ -373,9 +376,9 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("load_id", "season", "rows", "failed_rules", "failed_rule_ids", "passed")
 
 
-def record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def record_quarantine(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Split staged rows into clean and quarantined tables, naming every broken rule."""
-    wh = Warehouse.fresh(spark, "record_quarantine")
+    wh = _open(spark, "record_quarantine", warehouse)
     marked = Q.row_rule_breaks(staged_records(spark, data_dir), tables.leagues(spark, data_dir))
     wh.overwrite(marked, "quarantine/marked_rows")
     stored = wh.read("quarantine", "marked_rows")
@@ -424,9 +427,9 @@ def roster_extract(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> D
     return X.roster_extract(X.latest_parsed(_parsed_squads(spark, data_dir)), as_of)
 
 
-def roster_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_rejects(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Reject failed pages and unusable rows, and store them in the quarantine table."""
-    wh = Warehouse.fresh(spark, "roster_rejects")
+    wh = _open(spark, "roster_rejects", warehouse)
     pages = tables.squad_pages(spark, data_dir)
     rejects = X.roster_rejects(pages, X.latest_parsed(X.parse_pages(pages)))
     wh.overwrite(rejects, "quarantine/rejected_rows")
@@ -568,33 +571,33 @@ def club_transfer_pagerank(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict market value for the test players from the training set without them."""
     wh = Warehouse.fresh(spark, "market_value_model")
-    s = star(spark, data_dir)
     cut = wh.lineage_cutter()
-    train = cut(train_dataset_of(s, exclude_test=True), "train")
-    test = cut(test_dataset_of(s), "test")
+    wide = cut(member_facts(spark, data_dir), "member_facts")
+    train = cut(_train_rows(wide, 2001, exclude_test=True), "train")
+    test = cut(D.test_dataset(D.player_features(wide)), "test")
     return MD.fit_and_predict(train, test)
 
 
 # End-to-end loads
 
 
-def mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def mart_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the star of the merged history, then publish every result table from it."""
-    wh = Warehouse.fresh(spark, "mart_refresh")
-    s = load_star(wh, current_roster(spark, data_dir))
+    wh = _open(spark, "mart_refresh", warehouse)
+    s = load_star(wh, _merged_history(spark, data_dir, wh))
     return L.refresh_marts(wh, s, tables.leagues(spark, data_dir))
 
 
-def season_load(spark: SparkSession, data_dir: str, season: int | None = None, as_of=DEFAULT_AS_OF) -> DataFrame:
+def season_load(spark: SparkSession, data_dir: str, season: int | None = None, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Load one season (default: the year before ``as_of``) from its squad pages."""
-    wh = Warehouse.fresh(spark, "season_load")
+    wh = _open(spark, "season_load", warehouse)
     season = as_of.year - 1 if season is None else season
     return L.load_season(wh, tables.squad_pages(spark, data_dir), tables.leagues(spark, data_dir), season, as_of)
 
 
-def season_load_from_rows(spark: SparkSession, data_dir: str, season: int = 2015, as_of=DEFAULT_AS_OF) -> DataFrame:
+def season_load_from_rows(spark: SparkSession, data_dir: str, season: int = 2015, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Load one season (default 2015) from landed parsed rows, leagues taken from that season's league pages."""
-    wh = Warehouse.fresh(spark, "season_load_from_rows")
+    wh = _open(spark, "season_load_from_rows", warehouse)
     league_pages = tables.league_pages(spark, data_dir)
     listed = league_pages.where(F.regexp_extract("url", r"saison_id=([0-9]+)", 1) == F.lit(str(season)))
     links = X.team_links(X.latest_parsed(X.parse_pages(listed)))
@@ -603,9 +606,9 @@ def season_load_from_rows(spark: SparkSession, data_dir: str, season: int = 2015
     )
 
 
-def backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+def backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
     """Gate and load every season from the landed roster batches."""
-    wh = Warehouse.fresh(spark, "backfill")
+    wh = _open(spark, "backfill", warehouse)
     return L.backfill(wh, staged_records(spark, data_dir), tables.leagues(spark, data_dir), as_of)
 
 
@@ -622,3 +625,14 @@ def age_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def squad_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players kept, arriving and leaving per team against its previous season."""
     return H.squad_turnover(current_roster(spark, data_dir))
+
+
+def age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact age quantiles of distinct players per season and league."""
+    return H.age_quantiles(current_roster(spark, data_dir))
+
+
+def loan_notes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Squad rows whose notes mark a loan or an injury, per team and season, from pages and parsed rows."""
+    read = X.row_tokens(X.latest_parsed(_parsed_squads(spark, data_dir)))
+    return X.loan_notes(read, tables.squad_rows(spark, data_dir))

@@ -30,15 +30,15 @@ MART_TABLES = ["foreigner_ratio", "role_averages", "career_length", "train_datas
 
 def mart_frames(star: Star, leagues: DataFrame, target: int = 2020, floor: int = 2001) -> dict[str, DataFrame]:
     """Every result table as a lazy DataFrame over one star schema."""
-    fact_nat = W.fact_nationality(star.wide)
-    features = D.player_features(star.wide, star.roles)
-    tests = D.test_dataset(D.newcomers(star.players, star.facts, target), features, target)
+    wide = star.wide
+    fact_nat = W.fact_nationality(wide)
+    features = D.player_features(wide)
     return {
         "foreigner_ratio": M.foreigner_ratio(M.foreigner_flag(fact_nat, leagues)),
-        "role_averages": M.role_averages(star.wide, star.roles),
-        "career_length": M.career_length(star.wide),
-        "train_dataset": D.train_dataset(M.latest_season(star.wide, floor), features),
-        "test_dataset": tests,
+        "role_averages": M.role_averages(wide),
+        "career_length": M.career_length(wide),
+        "train_dataset": D.train_dataset(M.latest_season(wide, floor), features),
+        "test_dataset": D.test_dataset(features, target),
     }
 
 
@@ -54,6 +54,14 @@ def refresh_marts(wh: Warehouse, star: Star, leagues: DataFrame) -> DataFrame:
     return out
 
 
+def published_charts(wh: Warehouse) -> DataFrame:
+    """Every point of the dashboard's charts, from the latest published result tables alone."""
+    ratios, averages = wh.read_published("foreigner_ratio"), wh.read_published("role_averages")
+    if ratios is None or averages is None:
+        raise ValueError(f"{wh.root} has no published result tables yet")
+    return M.chart_points(ratios, averages)
+
+
 def merge_into_raw(wh: Warehouse, batch: DataFrame) -> DataFrame:
     """Replace, in the stored raw history, every squad present in ``batch``.
 

@@ -8,8 +8,9 @@ from the session and never picks a machine-local folder by itself.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 WAREHOUSE_CONF = "squadlake.warehouse.dir"
 
@@ -79,3 +80,11 @@ def warehouse_root(spark: SparkSession) -> str:
         return explicit.rstrip("/")
     base = checkpoint_dir_of(spark) or spark.conf.get("spark.sql.warehouse.dir")
     return base.rstrip("/") + "/squadlake"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once under the shared root and read back, so later plans all see the same rows."""
+    spark = df.sparkSession
+    path = f"{warehouse_root(spark)}/work/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -48,7 +48,7 @@ def test_role_groups_need_more_than_ten_rows(build):
     rows = [rec(100 + i, 2020, role="Centre-Back") for i in range(10)]
     rows += [rec(200 + i, 2020, role="Goalkeeper") for i in range(11)]
     star, _ = build(rows)
-    got = {r["role"]: r["total"] for r in M.role_averages(star.wide, star.roles).collect()}
+    got = {r["role"]: r["total"] for r in M.role_averages(star.wide).collect()}
     assert got == {"Goalkeeper": 11}
 
 
@@ -57,7 +57,7 @@ def test_null_heights_and_facts_without_player_still_count(build):
     rows = [rec(1 + i, 2020, height=None if i < 3 else 190) for i in range(11)]
     rows.append(rec(7000, 2020, nationality=None, height=150))
     star, _ = build(rows)
-    row = M.role_averages(star.wide, star.roles).first()
+    row = M.role_averages(star.wide).first()
     assert row["total"] == 12 and row["avg_height"] == 190.0
 
 
@@ -71,10 +71,10 @@ def test_latest_season_floor_and_newcomers(build):
     star, _ = build(rows)
     latest = {r["player_transfermarkt_id"]: r["most_recent_season"] for r in M.latest_season(star.wide).collect()}
     assert latest == {2: 2002, 3: 2021, 4: 2020, 5: 2020}
-    new = {r["player_transfermarkt_id"] for r in D.newcomers(star.players, star.facts, 2020).collect()}
+    new = {r["player_transfermarkt_id"] for r in D.newcomers(star.players, star.wide, 2020).collect()}
     assert new == {3, 5}
-    features = D.player_features(star.wide, star.roles)
-    tests = {r["player_transfermarkt_id"] for r in D.test_dataset(D.newcomers(star.players, star.facts), features).collect()}
+    features = D.player_features(star.wide)
+    tests = {r["player_transfermarkt_id"] for r in D.test_dataset(features).collect()}
     assert tests == {5}
 
 
@@ -106,7 +106,7 @@ def test_one_member_per_nation_and_player_despite_two_flags_and_pictures(build):
 def test_namesakes_stay_separate_in_careers(build):
     rows = [rec(1, 2019, name="Sam Lee"), rec(1, 2020, name="Sam Lee"), rec(2, 2020, name="Sam Lee")]
     star, _ = build(rows)
-    got = [tuple(r) for r in M.career_length(star.wide).collect()]
+    got = [tuple(r) for r in M.order_careers(M.career_length(star.wide)).collect()]
     assert got == [(1, "Sam Lee", 2), (2, "Sam Lee", 1)]
 
 

@@ -110,9 +110,8 @@ def test_value_quantiles_are_members_near_their_rank(spark, data_dir):
 
 def test_value_model_beats_median(spark, data_dir):
     preds = {r[0]: r[1] for r in jobs.market_value_model(spark, data_dir).collect()}
-    s = jobs.star(spark, data_dir)
-    test = jobs.test_dataset_of(s).collect()
-    train = jobs.train_dataset_of(s, exclude_test=True).where(F.col("market_value").isNotNull())
+    test = jobs.test_dataset(spark, data_dir).collect()
+    train = jobs.train_dataset(spark, data_dir, exclude_test=True).where(F.col("market_value").isNotNull())
     assert set(preds) == {r["player_transfermarkt_id"] for r in test}
     assert all(v is not None and v >= 0 for v in preds.values())
     median = float(np.median([r[0] for r in train.select("market_value").collect()]))

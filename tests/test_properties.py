@@ -156,11 +156,8 @@ def _python_nodes(plan: str) -> list[str]:
 
 
 def test_python_runs_only_in_the_page_parse(spark, sf001):
-    for name in ("foreigner_ratio_of_star", "role_mix", "squad_sizes", "player_moves", "batch_diff", "normalize_money", "parsed_rows_roster"):
-        if name == "foreigner_ratio_of_star":
-            df = jobs.foreigner_ratio_of(spark, sf001, jobs.star(spark, sf001))
-        else:
-            df = getattr(jobs, name)(spark, sf001)
+    for name in ("foreigner_flag", "role_mix", "squad_sizes", "player_moves", "batch_diff", "normalize_money", "parsed_rows_roster"):
+        df = getattr(jobs, name)(spark, sf001)
         assert _python_nodes(df._jdf.queryExecution().executedPlan().toString()) == [], name
     plan = jobs.roster_extract(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert _python_nodes(plan) == ["MapInPandas"]
@@ -198,12 +195,12 @@ def test_ids_follow_first_season_then_key(spark, text_keys, numeric_keys, start)
     order = sorted(text_keys.items(), key=lambda kv: (kv[1], kv[0].encode("utf-8")))
     assert got == {k: start + i + 1 for i, (k, _) in enumerate(order)}
     df = spark.createDataFrame(list(numeric_keys.items()), "k bigint, first_season int")
-    got = {r["k"]: r["id"] for r in assign_ids(df, "k", numeric=True).collect()}
+    got = {r["k"]: r["id"] for r in assign_ids(df, "k").collect()}
     order = sorted(numeric_keys.items(), key=lambda kv: (kv[1], kv[0]))
     assert got == {k: i + 1 for i, (k, _) in enumerate(order)}
 
 
 def test_catalogue_and_small_dimensions_are_broadcast(spark, sf001):
-    plan = _plan(jobs.foreigner_ratio_of(spark, sf001, jobs.star(spark, sf001)))
+    plan = _plan(jobs.foreigner_flag(spark, sf001))
     assert "BroadcastHashJoin" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan

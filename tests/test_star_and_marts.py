@@ -6,6 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck, rows_of
 from squadlake.operators import datasets as D
+from squadlake.operators import history as H
 from squadlake.operators import marts as M
 from squadlake.operators import roster as R
 from squadlake.operators import warehouse as W
@@ -31,6 +32,8 @@ CASES = [
     ("nationality_frequency", M.NATIONALITY_FREQUENCY_SQL),
     ("league_series", M.LEAGUE_SERIES_SQL),
     ("role_metric_series", M.ROLE_METRIC_SERIES_SQL),
+    ("dashboard_charts", M.CHART_POINTS_SQL),
+    ("age_quantiles", H.AGE_QUANTILES_SQL),
     ("newcomers", D.NEWCOMERS_SQL),
     ("player_features", D.PLAYER_FEATURES_SQL),
     ("test_dataset", D.TEST_DATASET_SQL),
@@ -102,10 +105,10 @@ def test_assign_ids_matches_sorted_enumeration(spark):
     got = {r["name"]: r["id"] for r in assign_ids(df, "name", start_after=5).collect()}
     want = {n: 6 + i for i, (n, _) in enumerate(sorted(text, key=lambda x: (x[1], x[0].encode("utf-8"))))}
     assert got == want
-    # numeric keys crossing several 2^16 buckets within and across seasons
+    # made-up numeric keys, far apart and side by side, in two seasons
     ids = [(k, 2000 + (k % 2)) for k in [1, 65535, 65536, 65537, 131072, 5, 999_999, 10**12]]
     df = spark.createDataFrame(ids, "k bigint, first_season int")
-    got = {r["k"]: r["id"] for r in assign_ids(df, "k", numeric=True).collect()}
+    got = {r["k"]: r["id"] for r in assign_ids(df, "k").collect()}
     want = {k: 1 + i for i, (k, _) in enumerate(sorted(ids, key=lambda x: (x[1], x[0])))}
     assert got == want
 
@@ -121,3 +124,43 @@ def test_every_foreign_key_resolves(spark, odd):
     assert orphans.count() == 0
     assert s.facts.where(F.col("team_id_fk").isNull()).count() == 0
     assert s.facts.count() == jobs.current_roster(spark, odd).count()
+
+
+def _executed(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_marts_join_and_number_nothing_but_player_members(spark, sf01):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1b")
+    try:
+        plan = _executed(M.role_averages(jobs.member_facts(spark, sf01)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    assert "row_number" not in plan
+    assert "hashpartitioning(role" not in plan and "hashpartitioning(team" not in plan
+
+
+def test_many_teams_with_one_prefix_are_numbered_in_several_ranges(spark):
+    from squadlake.operators.keys import assign_ids
+
+    # made-up club names that all start alike
+    rows = spark.range(5000).selectExpr("format_string('fc-club-%05d', id) AS name", "2000 AS first_season")
+    old = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        numbered = assign_ids(rows, "name")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old)
+    assert [r["id"] for r in numbered.orderBy("name").collect()] == list(range(1, 5001))
+
+
+def test_jobs_share_a_lasting_warehouse(spark, sf001, odd, tmp_path):
+    where = str(tmp_path / "lasting")
+    jobs.fact_load(spark, sf001, warehouse=where).collect()
+    before = {r["name"]: r["id"] for r in jobs.team_dim_load(spark, sf001, warehouse=where).collect()}
+    facts = jobs.fact_load(spark, odd, warehouse=where)
+    after = {r["name"]: r["id"] for r in jobs.team_dim_load(spark, odd, warehouse=where).collect()}
+    assert after.items() >= before.items()
+    seasons = {r[0] for d in (sf001, odd) for r in jobs.current_roster(spark, d).select("season").distinct().collect()}
+    assert {r[0] for r in facts.select("year").distinct().collect()} == seasons
