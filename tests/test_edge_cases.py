@@ -129,3 +129,36 @@ def test_reload_replaces_the_squad_but_not_other_squads(spark):
     merged = current_roster(stage(spark.createDataFrame(rows, ROSTER_RECORDS_SCHEMA))).collect()
     got = sorted((r["team"], r["player_transfermarkt_id"], r["load_id"]) for r in merged)
     assert got == [("club-a", 1, 2), ("club-a", 1, 2), ("club-b", 3, 1)]
+
+
+def test_loan_notes_count_each_row_once(spark):
+    from squadlake.operators.extract import loan_notes
+
+    def url(team, season):
+        return f"https://squads.example/{team}/kader/verein/1/saison_id/{season}/plus/1"
+
+    old, new = AT, AT + dt.timedelta(days=1)
+    kinds = "url string, fetched_on timestamp, row_pos int, tokens array<string>"
+    pages = [
+        (url("a", 2020), new, 0, ["1", "Player", "P.", "On loan", "Injured", "Goalkeeper"]),
+        (url("a", 2020), new, 1, ["On loan", "Injured", "P.", "Goalkeeper"]),
+        (url("a", 2020), new, 2, ["Total", "2"]),
+    ]
+    landed = [
+        (url("a", 2020), old, 0, ["1", "Player", "P.", "Injured"]),  # the page itself was read
+        (url("b", 1999), old, 0, ["1", "Player", "P.", "On loan"]),  # an earlier fetch
+        (url("b", 1999), new, 0, ["1", "Player", "P.", "Injured"]),
+        (url("b", 1999), new, 0, ["1", "Player", "P.", "Injured"]),
+        (url("c", 1999), new, 0, []),
+    ]
+    rows = spark.createDataFrame(landed, kinds).withColumnRenamed("url", "page_url")
+    got = {tuple(r) for r in loan_notes(spark.createDataFrame(pages, kinds), rows).collect()}
+    assert got == {("a", 2020, 1, 1, 1), ("b", 1999, 1, 0, 1), ("c", 1999, 0, 0, 0)}
+
+
+def test_age_quantiles_are_ages_that_occur(build, spark):
+    from squadlake.operators.history import age_quantiles
+
+    rows = [rec(i, 2020, age=a) for i, a in enumerate([18, 20, 25, 31, None])]
+    got = age_quantiles(current_roster(stage(spark.createDataFrame(rows, ROSTER_RECORDS_SCHEMA)))).collect()
+    assert [tuple(r) for r in got] == [(2020, "serie-a", 4, 18, 18, 20, 25, 31)]

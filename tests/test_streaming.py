@@ -51,3 +51,9 @@ def test_continuous_stream_restarts_and_keeps_marts_current(spark):
     assert_same_rows(rows_of(out), rows_of(want))
     ratio_v2 = wh.read_published("foreigner_ratio").collect()
     assert [(r["locals"], r["foreigners"]) for r in ratio_v2] == [(22, 12)]
+
+    # the reload is delivered again under another name
+    ids = {r["transfermarkt_id"]: r["id"] for r in wh.read("dim", "player").collect()}
+    land(spark, landing, "b2-again", reload)
+    assert_same_rows(rows_of(ingest_roster_stream(spark, landing, wh, progress, leagues)), rows_of(want))
+    assert {r["transfermarkt_id"]: r["id"] for r in wh.read("dim", "player").collect()} == ids
