@@ -32,7 +32,7 @@ def _word_sets(docs: DataFrame, least_words: int) -> DataFrame:
     # Splitting at a plain space is faster, and few lines need more.
     words = F.when(F.col("content").rlike(OTHER_SPACE), F.split("content", SPACE)).otherwise(F.split("content", " "))
     hashed = F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.hash(w).bitwiseAND(HASHES - 1)))
-    return lines.select(*PLACE, F.sort_array(hashed).alias("words")).where(F.size("words") >= least_words)
+    return lines.select(*PLACE, F.sort_array(hashed).alias("words")).where(F.size("words") >= max(least_words, 1))
 
 
 def _rarest_first(sets: DataFrame) -> Column:
@@ -55,7 +55,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 def _copies_of_first(sets: DataFrame) -> DataFrame:
     """Pairs of each line with the earliest one that has the same words (``same``), or the same three of least or greatest hash."""
-    keys = F.array(F.xxhash64("words"), F.xxhash64(F.slice("words", 1, 3)), F.xxhash64(F.slice("words", -3, 3)))
+    own, least, greatest = F.col("words"), F.slice("words", 1, 3), F.slice("words", -3, 3)
+    keys = [F.xxhash64(F.lit(kind), words) for kind, words in enumerate([own, least, greatest])]
+    # Three words or fewer are the whole set, which the first key already stands for.
+    keys = F.when(F.size("words") > 3, F.array(*keys)).otherwise(F.array(keys[0]))
     keyed = sets.select(*PLACE, F.posexplode(keys).alias("kind", "key"))
     first = keyed.groupBy("key").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
     pairs = keyed.join(first, "key").where(F.struct(*PLACE) > F.col("first"))
@@ -89,17 +92,23 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     return pairs.select("a.doc_id", "a.line", F.col("b.doc_id").alias("earlier_doc"), F.col("b.line").alias("earlier_line")).distinct()
 
 
-def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def _may_differ(similarity: float) -> Column:
+    """Whether a set is large enough to be similar to one that is not equal: a word more in the other leaves n of n + 1."""
+    return F.size("words") >= similarity * (F.size("words") + 1) - 1e-9
+
+
+def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """Places ``doc_id, line`` of lines to remove from ``docs(doc_id, text)``.
 
     Every removed line has an earlier line, by document id and line number,
     with a Jaccard similarity of at least ``similarity`` between the sets of
     their words, and no two lines that stay are that similar. Lines of fewer
-    than ``least_words`` different words always stay.
+    than ``least_words`` different words always stay, as do lines without words.
 
     Lines are first compared only with the earliest line that has the same
     words, or the same few words, which settles groups of copies in linear
-    work; all lines that remain are then joined with each other.
+    work; all lines that remain are then joined with each other, except those
+    so short that only a line with the same words is similar.
     """
     # Stored by place, so that no later join moves the sets again.
     sets = stored_by_key(_word_sets(docs, least_words), PLACE, "line_words")
@@ -108,17 +117,17 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     copies = pairs.where("same").select(*PLACE)
     others = pairs.where("not same").drop("same").distinct().join(copies, PLACE, "left_anti")
     removed = stored(copies.union(_verified(others, sets, similarity)), "copied-lines")
-    left = sets.join(removed, PLACE, "left_anti")
+    left = sets.where(_may_differ(similarity)).join(removed, PLACE, "left_anti")
     return removed.union(_verified(_candidates(left, similarity), sets, similarity))
 
 
-def removed_by_document(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def removed_by_document(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """``doc_id`` and the sorted numbers of its removed ``lines``, for documents that lose some."""
     lines = repeated_lines(docs, similarity, least_words)
     return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
 
 
-def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 5) -> DataFrame:
+def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """``docs`` without the lines that :func:`repeated_lines` finds; all other columns stay.
 
     Rows without an id or a text stay as they are. Rows that repeat an id are

@@ -30,7 +30,7 @@ def test_equals_brute_force(spark):
     rows = made_up_documents()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     removed = {(r.doc_id, r.line) for r in repeated_lines(docs).collect()}
-    lines = {(i, k): t for i, text in rows for k, t in enumerate((text or "").split("\n")) if len(set(t.split())) >= 5}
+    lines = {(i, k): t for i, text in rows for k, t in enumerate((text or "").split("\n")) if t.split()}
     assert removed <= lines.keys()
     for place, text in lines.items():
         earlier = [p for p, t in lines.items() if p < place and similar(t, text)]
@@ -45,5 +45,11 @@ def test_dedup_keeps_columns(spark):
     text = "a line of five words\nshort\n"
     docs = spark.createDataFrame([(1, text, 7), (2, text + "x", 8), (None, text, 9), (3, None, 1)], "doc_id long, text string, line int")
     rows = {(r.doc_id, r.text, r.line) for r in dedup_lines(docs).collect()}
-    assert rows == {(1, text, 7), (2, "short\nx", 8), (None, text, 9), (3, None, 1)}
+    assert rows == {(1, text, 7), (2, "x", 8), (None, text, 9), (3, None, 1)}
     assert dedup_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines(spark):
+    texts = ["All rights reserved.\nend\none two three four", "end\nreserved. All rights\nAll rights", "one two three four five\n\none two three"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r.doc_id, r.line) for r in repeated_lines(docs).collect()} == {(1, 0), (1, 1), (2, 0)}
