@@ -18,6 +18,7 @@ from squadlake.llm.tables import stored, stored_by_key
 
 SPACE = r"[\x20\x09-\x0D]+"
 OTHER_SPACE = r"[\x09-\x0D]"
+WORD = r"[^\x20\x09-\x0D]"
 #: Words are known by hashes below this number; two words share one with a chance of one in two billion.
 HASHES = 1 << 31
 #: Words are counted by hash in so many bins; their number bounds what the plan carries.
@@ -130,6 +131,7 @@ def removed_by_document(docs: DataFrame, similarity: float = 0.8, least_words: i
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """``docs`` without the lines that :func:`repeated_lines` finds; all other columns stay.
 
+    A document that loses lines and has no words left is dropped.
     Rows without an id or a text stay as they are. Rows that repeat an id are
     taken as one document and lose the same lines.
     """
@@ -137,4 +139,5 @@ def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1)
     joined = docs.join(removed, F.col("doc_id") == F.col("_id"), "left")
     kept = F.filter(F.split("text", "\n"), lambda t, i: ~F.array_contains("_lines", i))
     text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    return joined.withColumn("text", text).select(*docs.columns)
+    has_words = F.col("_lines").isNull() | F.col("text").rlike(WORD)
+    return joined.withColumn("text", text).where(has_words).select(*docs.columns)

@@ -53,3 +53,8 @@ def test_short_lines(spark):
     texts = ["All rights reserved.\nend\none two three four", "end\nreserved. All rights\nAll rights", "one two three four five\n\none two three"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {(r.doc_id, r.line) for r in repeated_lines(docs).collect()} == {(1, 0), (1, 1), (2, 0)}
+
+
+def test_emptied_documents_are_dropped(spark):
+    docs = spark.createDataFrame([(1, "a b\n\nc"), (2, "c\n\na b\n "), (3, "\n"), (4, "a b\nd")], "doc_id long, text string")
+    assert {tuple(r) for r in dedup_lines(docs).collect()} == {(1, "a b\n\nc"), (3, "\n"), (4, "d")}
