@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from importlib.resources import files
 from math import log10
 
 import pyarrow as pa
@@ -28,9 +29,10 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: Names that announce a credential, and the value after them.
+#: Names that announce a credential, also as the last part of ``db_pwd`` or ``dbPassword``, and the value after them.
 CONTEXT = re.compile(
-    r"(?<![a-z])(?:[a-z0-9]{1,20}[_-]){0,3}(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth"
+    r"(?:(?<![a-z])|(?<=(?-i:[a-z]))(?=(?-i:[A-Z]))|(?=(?-i:[A-Z][a-z])))"
+    r"(?:pass(?:word|wd|phrase|code)?|pwd|secret|token|credentials?|auth"
     r"|(?:api|access|private|secret|client|account)[_-]?key)[\"']?\s{0,3}(?:=>|:=|[:=])\s{0,3}[\"']?([^\s\"'<>]{8,})",
     re.ASCII | re.IGNORECASE,
 )
@@ -42,8 +44,10 @@ summer winter spring autumn secret test guest root user changeme default example
 token key pass pwd private public access client server service account database backup prod production staging
 dev development local localhost my your the and none null true false hello world love money freedom whatever
 computer internet google apple windows linux oracle mysql postgres redis mongo docker""".split()
-RANK = {w: i + 1 for i, w in enumerate(COMMON)}
-LONGEST = max(map(len, COMMON))
+#: Words of English, German, French and Spanish, frequent ones first.
+WORDS = (files("squadlake.llm") / "data" / "words.txt").read_text("utf-8").split()
+RANK = {w: i + 1 for i, w in enumerate(dict.fromkeys(COMMON + WORDS))}
+LONGEST = max(map(len, RANK))
 #: Common stand-ins for letters.
 LEET = str.maketrans("013457$@!", "oieastsai")
 DATE = re.compile(r"(?:19|20)\d\d[-/._]?(?:0[1-9]|1[0-2])[-/._]?(?:0[1-9]|[12]\d|3[01])|(?:19|20)\d\d", re.ASCII)
@@ -52,8 +56,8 @@ KEY_ROWS = ["`1234567890-=", "qwertyuiop[]", "asdfghjkl;'", "zxcvbnm,./", "abcde
 NEXT_KEY = {(a, b) for row in KEY_ROWS for x, y in zip(row, row[1:]) for a, b in ((x, y), (y, x))}
 NEXT_KEY |= {(a, b) for x, y in zip(KEY_ROWS[0][1:], KEY_ROWS[1]) for a, b in ((x, y), (y, x))}
 
-#: log10 of the guesses for one character, by kind, and for any word that a large word list may hold.
-DIGIT, LETTER, OTHER, ANY_WORD, ANY_DATE = 1.0, log10(26), log10(33), 5.5, log10(365 * 120)
+#: log10 of the guesses for one character, by kind, and for any date.
+DIGIT, LETTER, OTHER, ANY_DATE = 1.0, log10(26), log10(33), log10(365 * 120)
 
 
 def _char_cost(c: str) -> float:
@@ -79,8 +83,6 @@ def guess_cost(value: str) -> float:
     for m in REPEAT.finditer(lower):
         unit = sum(map(_char_cost, m[1]))
         add(m.start(), m.end(), unit + log10((m.end() - m.start()) / len(m[1])))
-    for m in re.finditer(r"[^\W\d_]{3,24}", value):
-        add(m.start(), m.end(), ANY_WORD)
     walk = 0
     for i in range(1, n + 1):
         if i == n or (lower[i - 1], lower[i]) not in NEXT_KEY:
@@ -116,7 +118,7 @@ def find_spans(text: str, min_cost: float = 12.0) -> list[tuple[str, int, int]]:
             start, end = m.start(1), m.start(1) + len(value)
             if len(value) < 8 or any(s < end and start < e for _, s, e in spans):
                 continue
-            if any(c.isdigit() for c in value) and guess_cost(value) >= min_cost:
+            if guess_cost(value) >= min_cost:
                 spans.append(("guess", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
