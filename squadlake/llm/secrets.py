@@ -37,6 +37,8 @@ CONTEXT = re.compile(
     re.ASCII | re.IGNORECASE,
 )
 
+VALUE = re.compile(r"[^\s\"'<>]+", re.ASCII)
+
 #: Passwords and words that guessing tries first, the most common first.
 COMMON = """password 123456 qwerty admin letmein welcome monkey dragon football baseball master login princess
 sunshine shadow iloveyou trustno1 superman batman michael jordan hunter ranger buster soccer hockey killer george
@@ -102,24 +104,37 @@ def guess_cost(value: str) -> float:
     return best[n]
 
 
+def _value_end(text: str, start: int) -> int:
+    """End of the value at ``start``; punctuation after it belongs to it only within quotes."""
+    end = VALUE.match(text, start).end()
+    quoted = text[start - 1] in "\"'" and text[end : end + 1] == text[start - 1]
+    return end if quoted else start + len(text[start:end].rstrip(".,;:!?)]}"))
+
+
 def find_spans(text: str, min_cost: float = 12.0) -> list[tuple[str, int, int]]:
     """Secrets of a text as ``(kind, start, end)``, by start and then kind.
 
-    Pattern spans of different kinds may overlap; a ``guess`` span never
-    overlaps any other.
+    Pattern spans of different kinds may overlap. A value that reaches beyond
+    the pattern span in it is also reported whole, as a ``guess``.
     """
     spans = [("hex", m.start(), m.end()) for m in HEX.finditer(text)]
     if "AKIA" in text:
         spans += [("access", m.start(), m.end()) for m in ACCESS.finditer(text)]
     if ":" in text or "=" in text:
-        spans += [("assign", m.start(), m.end()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
-        for m in CONTEXT.finditer(text):
-            value = m[1].rstrip(".,;:!?)]}")
-            start, end = m.start(1), m.start(1) + len(value)
-            if len(value) < 8 or any(s < end and start < e for _, s, e in spans):
+        assigned = [m for m in ASSIGN.finditer(text) if len(m[2]) >= 12]
+        spans += [("assign", m.start(), m.end()) for m in assigned]
+        values = {m.start(1) for m in CONTEXT.finditer(text)} | {m.start(2) for m in assigned}
+        patterns, done = list(spans), 0
+        for start in sorted(values):
+            if start < done:
+                continue
+            end = _value_end(text, start)
+            if end - start < 8:
                 continue
-            if guess_cost(value) >= min_cost:
+            within = [(s, e) for _, s, e in patterns if s < end and start < e]
+            if not any(s <= start and end <= e for s, e in within) and (within or guess_cost(text[start:end]) >= min_cost):
                 spans.append(("guess", start, end))
+                done = end
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
