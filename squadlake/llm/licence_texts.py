@@ -1,9 +1,17 @@
 """Texts of common licences and of the notices that refer to them, by SPDX identifier.
 
+Long licences are files of the package. Notices are made of the usual names of
+each licence; matching brings the phrasings around a name to one form.
 Placeholders for years and holders stand only on copyright lines, which
 matching ignores.
 """
 
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator
+from importlib.resources import files
+
 MIT = """
 Copyright (c) <year> <holder>
 
@@ -94,6 +102,94 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License.
 """
 
+#: Where the terms of a licence end and advice on how to apply them begins.
+TERMS_END = re.compile(r"(?m)^.*END OF TERMS AND CONDITIONS.*$")
+
+#: Usual names of licences, without a closing "License".
+NAMES = {
+    "MIT": ["MIT", "Expat", "MIT (Expat)", "MIT License (MIT)"],
+    "ISC": ["ISC"],
+    "Zlib": ["zlib", "zlib/libpng"],
+    "Unlicense": ["Unlicense"],
+    "BSD-2-Clause": ["BSD 2-Clause", "2-Clause BSD", "Simplified BSD", "BSD 2-Clause \"Simplified\"", "FreeBSD"],
+    "BSD-3-Clause": ["BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD", "Revised BSD", "BSD 3-Clause \"New\" or \"Revised\""],
+    "CC0-1.0": [
+        "CC0", "CC0 1.0", "CC0 1.0 Universal", "Creative Commons CC0", "Creative Commons CC0 1.0", "Creative Commons Zero",
+        "Creative Commons CC0 1.0 Universal", "Creative Commons Zero v1.0 Universal",
+        "https://creativecommons.org/publicdomain/zero/1.0/",
+    ],
+}
+#: Licences whose names carry a version: identifier, versions, full names and short names.
+VERSIONED = [
+    ("Apache-{}", ["1.1", "2.0"], ["Apache", "Apache Software"], ["Apache", "ASL"]),
+    ("MPL-{}", ["1.0", "1.1", "2.0"], ["Mozilla Public"], ["MPL"]),
+    ("EPL-{}", ["1.0", "2.0"], ["Eclipse Public"], ["EPL"]),
+    ("BSL-{}", ["1.0"], ["Boost Software"], ["BSL", "Boost"]),
+    ("OFL-{}", ["1.0", "1.1"], ["SIL Open Font", "Open Font"], ["OFL", "SIL OFL"]),
+    ("Artistic-{}", ["1.0", "2.0"], ["Artistic"], ["Artistic"]),
+    ("GPL-{}-only", ["1.0", "2.0", "3.0"], ["GNU General Public", "General Public"], ["GNU GPL", "GPL"]),
+    ("LGPL-{}-only", ["2.0", "2.1", "3.0"], ["GNU Lesser General Public", "GNU Library General Public"], ["GNU LGPL", "LGPL"]),
+    ("AGPL-{}-only", ["1.0", "3.0"], ["GNU Affero General Public", "Affero General Public"], ["GNU AGPL", "AGPL"]),
+    ("GFDL-{}-only", ["1.1", "1.2", "1.3"], ["GNU Free Documentation"], ["GNU FDL", "GFDL"]),
+]
+LATER = ["or later", "or any later version", "or (at your option) any later version", "or later version"]
+CREATIVE_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+
+def _versioned_names() -> Iterator[tuple[str, str]]:
+    for spdx, versions, full, short in VERSIONED:
+        for version in versions:
+            numbers = {version, version.removesuffix(".0")}
+            names = [f"{n} License{sep}{v}" for n in full for v in numbers for sep in (" ", ", version ", " v", " v. ")]
+            names += [f"{n}{sep}{v}" for n in short for v in numbers for sep in (" ", "v", " v", " version ")]
+            names += [f"version {v} of the {n}" for v in numbers for n in [*short, *(f"{f} License" for f in full)]]
+            for name in names:
+                yield spdx.format(version), name
+                if spdx.endswith("-only"):
+                    yield spdx.format(version), f"{name} only"
+                    yield from ((spdx.format(version).replace("-only", "-or-later"), f"{name} {later}") for later in LATER)
+
+
+def _creative_commons_names() -> Iterator[tuple[str, str]]:
+    for code, full in CREATIVE_COMMONS.items():
+        spaced = full.replace("ShareAlike", "Share Alike").replace("NonCommercial", "Non-Commercial").replace("NoDerivatives", "No Derivatives")
+        for version in ["1.0", "2.0", "2.5", "3.0", "4.0"]:
+            spdx, short = f"CC-{code}-{version}", f"CC {code} {version}"
+            url = f"https://creativecommons.org/licenses/{code.lower()}/{version}/"
+            scope = {"3.0": "Unported", "4.0": "International"}.get(version, "Generic")
+            names = [short, f"Creative Commons {code} {version}"]
+            for spelling in dict.fromkeys([full, spaced, full.replace("NoDerivatives", "NoDerivs")]):
+                for name in (f"Creative Commons {spelling} {version}", f"{spelling} {version}"):
+                    names += [name, f"{name} {scope}"]
+            whole = [*names, *(f"{n} License" for n in names)]
+            yield from ((spdx, name) for name in [url, *whole, *(f"{n} {url}" for n in whole), *(f"{n} ({short})" for n in whole[2:])])
+
+
+def notices() -> Iterator[tuple[str, str]]:
+    """Identifier and notice for every usual name of a licence."""
+    plain = ((spdx, name) for spdx, names in NAMES.items() for name in [spdx, *names])
+    for spdx, name in [*plain, *_versioned_names(), *_creative_commons_names()]:
+        yield spdx, f"Licensed under {name}"
+        yield spdx, f"Licensed under {name} License"
+
+
+def long_licences() -> Iterator[tuple[str, str]]:
+    """Identifier and text of the licences kept as files, with and without what follows the terms."""
+    for file in (files("squadlake.llm") / "data" / "licences").iterdir():
+        spdx, text = file.name.removesuffix(".txt"), file.read_text("utf-8")
+        yield spdx, text
+        if end := TERMS_END.search(text):
+            yield spdx, text[: end.end()]
+            yield spdx, text[: end.start()]
+
+
 LICENCES = [
     ("MIT", MIT),
     ("MIT", "The MIT License (MIT)\n" + MIT),
@@ -101,13 +197,11 @@ LICENCES = [
     ("ISC", ISC),
     ("ISC", "ISC License\n" + ISC),
     ("BSD-2-Clause", BSD_2_CLAUSE),
+    ("BSD-2-Clause", "BSD 2-Clause License\n" + BSD_2_CLAUSE),
     ("BSD-3-Clause", BSD_3_CLAUSE),
+    ("BSD-3-Clause", "BSD 3-Clause License\n" + BSD_3_CLAUSE),
     ("Zlib", ZLIB),
     ("Apache-2.0", APACHE_HEADER),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    *long_licences(),
+    *dict.fromkeys(notices()),
 ]

@@ -23,14 +23,31 @@ SPELLINGS = {
     "https": "http",
 }
 COPYRIGHT_LINE = r"(?im)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|\d|<|\[|by\b)|©|\(c\)\s*\d|all rights reserved)[^\n]*$"
+#: What usually stands before the name of a licence in a notice, and after it.
+NOTICE_START = (
+    r"^(?:spdx license identifier |license |(?:(?:except where|unless) otherwise (?:noted|stated|specified) )?"
+    r"(?:(?:(?:this|the|all|our) )?(?:source )?(?:work|software|project|program|code|file|library|package|document|documentation"
+    r"|article|page|site|website|content|text|image|photo|book|dataset|data|material|repository|module|font)s? "
+    r"(?:(?:on|in|of) this (?:work|project|document|page|site|website|repository) )?(?:is |are )?)?"
+    r"(?:free software )?(?:dual )?(?:licensed|released|distributed|published|provided|offered|shared|issued|(?:made )?available) "
+    r"under (?:the terms (?:and conditions )?of )?(?:the |an? )?)"
+)
+NOTICE_END = (
+    r"^(under .{1,200}?) (?:please )?see (?:the )?(?:accompanying |included |file )?(?:license|copying)(?: (?:file|md|txt|rst))*"
+    r"(?: for (?:more |further |full )?(?:details|information|terms))?$"
+)
 
 
 def canonical(text: Column) -> Column:
-    """Lower-case words of ``text`` with single spaces, in one spelling, without copyright lines."""
-    words = F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, COPYRIGHT_LINE, "")), r"[^\p{L}\p{N}]+", " "))
+    """Lower-case words of ``text`` with single spaces, in one spelling, without copyright lines.
+
+    A notice begins with "under" and the name of its licence; a plus after a version reads "or later".
+    """
+    later = F.regexp_replace(F.regexp_replace(text, COPYRIGHT_LINE, ""), r"(?<=\d)\+(?![\p{L}\p{N}])", " or later")
+    words = F.trim(F.regexp_replace(F.lower(later), r"[^\p{L}\p{N}]+", " "))
     for variant, spelling in SPELLINGS.items():
         words = F.replace(words, F.lit(variant), F.lit(spelling))
-    return words
+    return F.regexp_replace(F.regexp_replace(words, NOTICE_START, "under "), NOTICE_END, "$1")
 
 
 def known_licences(licences: DataFrame) -> DataFrame:
@@ -57,4 +74,4 @@ def find_licences(docs: DataFrame, licences: DataFrame | None = None) -> DataFra
         "doc_id", F.explode(F.when(F.size(lines) > 1, F.concat(whole, by_line)).otherwise(whole)).alias("_part")
     )
     digests = parts.select("doc_id", "_part.line", F.sha2(canonical(F.col("_part.part")), 256).alias("digest"))
-    return digests.join(known, "digest").select("doc_id", "line", "licence")
+    return digests.join(F.broadcast(known), "digest").select("doc_id", "line", "licence")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from squadlake.llm.licence_texts import MIT
+from squadlake.llm.licence_texts import MIT, long_licences
 from squadlake.llm.licences import find_licences
 from squadlake.llm.quality_classifier import learn, score
 from squadlake.llm.quality_rules import judge_quality, keep_good
@@ -66,3 +66,29 @@ def test_licences(spark):
     own = spark.createDataFrame([("house", "Some words released under the MIT license end"), ("none", "")], "licence string, text string")
     assert [tuple(r) for r in find_licences(docs, own).collect()] == [(2, None, "house")]
     assert find_licences(docs.limit(0)).count() == 0
+
+
+def test_long_licences(spark):
+    known = list(long_licences())
+    assert {"Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MPL-2.0", "CC0-1.0", "CC-BY-SA-4.0"} <= {spdx for spdx, _ in known}
+    docs = spark.createDataFrame([(i, text.upper()) for i, (_, text) in enumerate(known)], "doc_id long, text string")
+    found = {(r.doc_id, r.licence) for r in find_licences(docs).collect() if r.line is None}
+    assert found == {(i, spdx) for i, (spdx, _) in enumerate(known)}
+
+
+def test_notices(spark):
+    notices = {
+        "Licensed under CC BY-SA 4.0.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.": "CC-BY-NC-4.0",
+        "This project is licensed under the MIT License - see the LICENSE.md file for details.": "MIT",
+        "# SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1-or-later",
+        "Released under the GPLv3+.": "GPL-3.0-or-later",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0-only",
+        "Distributed under the terms of the Mozilla Public License, v. 2.0": "MPL-2.0",
+        "Licensed under the Apache License, Version 2.0.": "Apache-2.0",
+        "The MIT License is short.": None,
+        "Some are licensed under the MIT License and others are not.": None,
+    }
+    docs = spark.createDataFrame(list(enumerate(notices)), "doc_id long, text string")
+    found = {r.doc_id: r.licence for r in find_licences(docs).collect()}
+    assert [found.get(i) for i in range(len(notices))] == list(notices.values())
