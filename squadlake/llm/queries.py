@@ -7,6 +7,8 @@ ids and texts are given as digests.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,10 +19,13 @@ from squadlake.llm import (
     jaccard_join,
     licences,
     line_dedup,
+    merkle_manifest,
     packing,
     quality_classifier,
     quality_rules,
+    repeated_passages,
     secrets,
+    vector_codes,
 )
 
 
@@ -116,3 +121,40 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
         F.sha2(learned, 256).alias("loss_sha256"),
         F.col("chars").alias("formatted_chars"),
     )
+
+
+def unrepeated_words(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Number of words of every document, how many lie in passages of an earlier one, and digest of the others."""
+    kept = repeated_passages.drop_repeated_passages(_table(spark, sf_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def compressed_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Code of every embedding and what it loses, by itself and summed over its label."""
+    codes, books = vector_codes.compress(_table(spark, sf_dir, "embeddings"))
+    by_label = codes.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    joined = codes.join(by_label, F.col("label").eqNullSafe(F.col("_label")))
+    return joined.select("vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def manifest_checks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in the manifest, and whether a copy passes that lost its line breaks.
+
+    Only documents whose id has an even checksum are tampered with.
+    """
+    docs = _table(spark, sf_dir, "documents")
+    tampered = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    digest = lambda text: merkle_manifest.digest_of(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(tampered).alias("claimed"))
+    siblings = F.array_join(F.transform("proof", lambda p: F.concat(p["left"], p["right"])), "")
+    checked = merkle_manifest.with_proofs(leaves).withColumn("folded_root", merkle_manifest.fold(F.col("proof"), F.col("claimed")))
+    return checked.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2(siblings, 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
