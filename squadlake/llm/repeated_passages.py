@@ -6,7 +6,8 @@ once, so a count-min sketch singles out the others first: every task counts
 its windows in a table of cells, the tables are merged cell by cell, and a
 window whose cells all hold two or more may be repeated. Cells can only count
 too much, so no repeated window is missed. Only windows that may be repeated
-are then grouped exactly, by 96 bits of hash.
+are then grouped exactly, by 96 bits of hash. The sketch also tells which
+groups may be large; those are never brought together in one task.
 
 What a window adds to the sketch is the least hash among the shorter spans in
 it. Equal windows have the same one, and neighbours mostly share theirs, so a
@@ -21,11 +22,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from squadlake.llm.tables import text_slices
+from squadlake.llm.tables import stored, text_slices
 
 WIDTH = 13
 #: Neighbouring windows that are compared by their least span.
@@ -37,6 +38,8 @@ BLOCKS = 1 << 12
 ROWS = [np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)]
 #: A task hands on its counts after so many windows.
 PENDING = 4_000_000
+#: Windows that may occur more often than this are grouped by partial aggregation.
+LARGEST_GROUP = 2000
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -119,30 +122,35 @@ def _count(width: int):
     return run
 
 
-def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up each block's cells over all tasks; one bit tells which cells hold two or more."""
-    current, counts = None, np.zeros(CELLS, np.int64)
+def _merge(largest_group: int):
+    """Add up each block's cells over all tasks: one bit for each that holds two or more, and a list of the frequent ones."""
 
-    def bits() -> pa.RecordBatch:
-        packed = np.packbits(counts > 1, bitorder="little").tobytes()
-        return pa.record_batch([pa.array([current], pa.int32()), pa.array([packed])], names=["block", "bits"])
+    def merged(block: int | None, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        if (counts > 1).any():
+            bits = np.packbits(counts > 1, bitorder="little").tobytes()
+            frequent = np.flatnonzero(counts > largest_group).tolist()
+            columns = [pa.array([block], pa.int32()), pa.array([bits]), pa.array([frequent], pa.list_(pa.int32()))]
+            yield pa.record_batch(columns, names=["block", "bits", "frequent"])
 
-    for batch in batches:
-        for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
-            if block != current:
-                if current is not None and (counts > 1).any():
-                    yield bits()
-                current, counts = block, np.zeros(CELLS, np.int64)
-            counts += np.bincount(np.frombuffer(cells.as_buffer(), "<u2"), minlength=CELLS)
-    if current is not None and (counts > 1).any():
-        yield bits()
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, np.zeros(CELLS, np.int64)
+        for batch in batches:
+            for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
+                if block != current:
+                    yield from merged(current, counts)
+                    current, counts = block, np.zeros(CELLS, np.int64)
+                counts += np.bincount(np.frombuffer(cells.as_buffer(), "<u2"), minlength=CELLS)
+        yield from merged(current, counts)
+
+    return run
 
 
 class Sketch(NamedTuple):
-    """Bits of the blocks that have any, and where each block's are; block 0 of the bits is empty."""
+    """Bits of the blocks that have any, where each block's are (block 0 of the bits is empty), and the frequent cells."""
 
     bits: np.ndarray
     slot: np.ndarray
+    frequent: np.ndarray
 
     def may_repeat(self, least: np.ndarray) -> np.ndarray:
         found = np.ones(len(least), bool)
@@ -153,8 +161,15 @@ class Sketch(NamedTuple):
             found &= (self.bits[slot, inside >> 3] >> (inside & 7).astype(np.uint8)) & 1 > 0
         return found
 
+    def may_be_frequent(self, least: np.ndarray) -> np.ndarray:
+        found = np.ones(len(least), bool)
+        for row, factor in enumerate(ROWS):
+            cells = ((least * factor) >> np.uint64(64 - 28)).astype(np.int64) + row * BLOCKS * CELLS
+            found &= np.isin(cells, self.frequent)
+        return found
+
 
-def count_windows(docs: DataFrame, width: int = WIDTH) -> Sketch:
+def count_windows(docs: DataFrame, width: int = WIDTH, largest_group: int = LARGEST_GROUP) -> Sketch:
     """The merged sketch of all windows of ``docs(text)``.
 
     It takes 64 MB at most, however many windows there are. Beyond a few
@@ -162,12 +177,13 @@ def count_windows(docs: DataFrame, width: int = WIDTH) -> Sketch:
     time later but loses nothing.
     """
     counted = docs.select("text").mapInArrow(_count(width), "block int, cells binary")
-    merged = counted.repartition("block").sortWithinPartitions("block").mapInArrow(_merge, "block int, bits binary")
+    merged = counted.repartition("block").sortWithinPartitions("block").mapInArrow(_merge(largest_group), "block int, bits binary, frequent array<int>")
     rows = merged.toArrow()
     slot = np.zeros(len(ROWS) * BLOCKS, np.int64)
     slot[rows["block"].to_numpy()] = np.arange(1, rows.num_rows + 1)
     own = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint8).reshape(-1, CELLS // 8)
-    return Sketch(np.concatenate([np.zeros((1, CELLS // 8), np.uint8), own]), slot)
+    frequent = [b * CELLS + c for b, cells in zip(rows["block"].to_pylist(), rows["frequent"].to_pylist()) for c in cells]
+    return Sketch(np.concatenate([np.zeros((1, CELLS // 8), np.uint8), own]), slot, np.array(frequent, np.int64))
 
 
 def _tagged() -> tuple:
@@ -175,33 +191,42 @@ def _tagged() -> tuple:
     return F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"), (F.crc32(F.coalesce("text", F.lit(""))) % (1 << 30)).cast("long").alias("tag")
 
 
-def repeated_windows(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+def repeated_windows(docs: DataFrame, width: int = WIDTH, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """``doc_id, place`` of every window that also starts in a document with a smaller id.
 
     A place is the number of words before the window, plus 2**32 times a tag
     of the text, for rows that share an id.
     """
-    sketch = docs.sparkSession.sparkContext.broadcast(count_windows(docs, width))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            found = _windows(batch["text"], width)
-            chosen = np.flatnonzero(sketch.value.may_repeat(found.least))
-            at, text = found.at[chosen], found.text[chosen]
-            key = _spans(found.words, width, 0xA0761D6478BD642F)[at].view(np.int64)
-            check = _spans(found.words, width, 0xE7037ED1A0B428DB)[at].astype(np.uint32).view(np.int32)
-            place = found.place[chosen] + (batch["tag"].to_numpy()[text] << 32)
-            columns = [pa.array(key), pa.array(check), batch["doc_id"].take(pa.array(text)), pa.array(place)]
-            yield pa.record_batch(columns, names=["key", "check", "doc_id", "place"])
-
+    sketch = count_windows(docs, width, largest_group)
+    shared = docs.sparkSession.sparkContext.broadcast(sketch)
     known = docs.where("doc_id is not null").select(*_tagged())
-    # Texts are read again for each side of the join: their windows would take more room than the texts.
-    windows = known.mapInArrow(run, "key long, check int, doc_id long, place long")
-    firsts = windows.groupBy("key", "check").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return windows.join(firsts, ["key", "check"]).where("doc_id > first").select("doc_id", "place")
-
 
-def drop_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
+    def windows(frequent: bool) -> DataFrame:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in text_slices(batches):
+                found = _windows(batch["text"], width)
+                chosen = np.flatnonzero(shared.value.may_repeat(found.least))
+                chosen = chosen[shared.value.may_be_frequent(found.least[chosen]) == frequent]
+                at, text = found.at[chosen], found.text[chosen]
+                key = _spans(found.words, width, 0xA0761D6478BD642F)[at].view(np.int64)
+                check = _spans(found.words, width, 0xE7037ED1A0B428DB)[at].astype(np.uint32).view(np.int32)
+                place = found.place[chosen] + (batch["tag"].to_numpy()[text] << 32)
+                columns = [pa.array(key), pa.array(check), batch["doc_id"].take(pa.array(text)), pa.array(place)]
+                yield pa.record_batch(columns, names=["key", "check", "doc_id", "place"])
+
+        return known.mapInArrow(run, "key long, check int, doc_id long, place long")
+
+    # No such group is larger than largest_group, but for texts that say one word over and over.
+    first = F.min("doc_id").over(Window.partitionBy("key", "check"))
+    later = windows(False).withColumn("first", first).where("doc_id > first").select("doc_id", "place")
+    if not len(sketch.frequent):
+        return later
+    many = stored(windows(True), "frequent-windows")
+    firsts = many.groupBy("key", "check").agg(F.min("doc_id").alias("first"))
+    return later.union(many.join(firsts, ["key", "check"]).where("doc_id > first").select("doc_id", "place"))
+
+
+def drop_repeated_passages(docs: DataFrame, width: int = WIDTH, largest_group: int = LARGEST_GROUP) -> DataFrame:
     """``doc_id, n_words, n_removed, text`` for every row of ``docs(doc_id, text)``.
 
     ``text`` has the words that stay, with one space between them. Words are
@@ -209,9 +234,10 @@ def drop_repeated_passages(docs: DataFrame, width: int = WIDTH) -> DataFrame:
     document loses does not save a later one. A null text has no words; texts
     of fewer than ``width`` words and rows without an id stay whole, and the
     latter don't count as earlier. Rows that repeat an id don't count as
-    earlier than each other.
+    earlier than each other. Windows that may occur more than
+    ``largest_group`` times are never brought together in one task.
     """
-    marks = repeated_windows(docs, width).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    marks = repeated_windows(docs, width, largest_group).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

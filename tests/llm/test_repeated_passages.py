@@ -5,6 +5,10 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow as pa
+import pytest
+
+from squadlake.llm import repeated_passages
 from squadlake.llm.repeated_passages import count_windows, drop_repeated_passages
 
 WIDTH = 13
@@ -44,11 +48,12 @@ def made_up_documents() -> list[tuple[int | None, str | None]]:
     return rows + [(500, passages[3] + "tail"), (500, text(40) + passages[4]), (5, rows[5][1]), (None, passages[5]), (None, None)]
 
 
-def test_equals_brute_force(spark):
+@pytest.mark.parametrize("largest_group", [2000, 20])
+def test_equals_brute_force(spark, largest_group):
     rows = made_up_documents()
     random.Random(1).shuffle(rows)
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(7)
-    got = sorted((tuple(r) for r in drop_repeated_passages(docs).collect()), key=repr)
+    got = sorted((tuple(r) for r in drop_repeated_passages(docs, WIDTH, largest_group).collect()), key=repr)
     assert got == brute_force(rows)
     assert sum(r[2] for r in got) > 10_000
 
@@ -62,9 +67,6 @@ def test_extra_columns_and_no_rows(spark):
 def test_sketch_misses_no_repeated_window(spark):
     text = " ".join(map(str, range(500)))
     docs = spark.createDataFrame([(1, text), (2, "start " + text)], "doc_id long, text string")
-    from squadlake.llm.repeated_passages import _windows
-    import pyarrow as pa
-
-    least = _windows(pa.array([text]), WIDTH).least
+    least = repeated_passages._windows(pa.array([text]), WIDTH).least
     assert count_windows(docs).may_repeat(least).all()
     assert count_windows(docs.where("doc_id = 1")).may_repeat(least).mean() < 0.01
