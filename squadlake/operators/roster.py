@@ -15,7 +15,7 @@ from squadlake.config import ROSTER_COLUMNS
 from squadlake.functions.columns import iso_date
 
 SQUAD_KEY = ["season", "league", "team"]
-# Staged rows carry their batch; raw history keeps the batch id only.
+# Staged rows and the stored history carry their batch and its time; what jobs return has its id only.
 ROSTER_COLUMNS_WITH_BATCH = [*ROSTER_COLUMNS, "load_id", "loaded_at"]
 RAW_COLUMNS = [*ROSTER_COLUMNS, "load_id"]
 DATE_COLUMNS = ["date_of_birth", "joined", "contract_expires", "updated_on"]
@@ -56,15 +56,20 @@ def latest_batch_per_squad(staged: DataFrame) -> DataFrame:
     )
 
 
-def current_roster(staged: DataFrame) -> DataFrame:
-    """The merged raw history: every row of each squad's owning batch.
+def latest_batches(staged: DataFrame) -> DataFrame:
+    """Every row of each squad's owning batch, with the batch's id and time.
 
     Rows repeated inside the owning batch stay repeated; a batch that covers
     one team never touches the other teams of its season. The result does not
     depend on the order in which batches were landed.
     """
     owners = latest_batch_per_squad(staged)
-    return staged.join(owners, [*SQUAD_KEY, "load_id"], "left_semi").select(*RAW_COLUMNS)
+    return staged.join(owners, [*SQUAD_KEY, "load_id"], "left_semi").select(*ROSTER_COLUMNS_WITH_BATCH)
+
+
+def current_roster(staged: DataFrame) -> DataFrame:
+    """The merged raw history: the rows of :func:`latest_batches` with the 17 roster columns and ``load_id``."""
+    return latest_batches(staged).select(*RAW_COLUMNS)
 
 
 # Reference SQL (DuckDB, over views named after the landed tables) stating

@@ -18,7 +18,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.functions.columns import nulls_last
-from squadlake.operators.keys import assign_ids
 
 NATION_COLUMNS = ["id", "name", "flag_url", "updated_on", "first_season"]
 TEAM_COLUMNS = ["id", "name", "updated_on", "first_season"]
@@ -97,7 +96,7 @@ def player_members(roster: DataFrame) -> DataFrame:
     """One member per source id, frozen at its first season with a nationality.
 
     Returns the member attributes with the nationality text; the nation key
-    is resolved by ``player_dimension``.
+    is resolved by ``resolve_player_nation``.
     """
     rows = roster.where(F.col("nationality").isNotNull()).select(
         "player_transfermarkt_id", "season", *PLAYER_ORDER
@@ -116,18 +115,6 @@ def player_members(roster: DataFrame) -> DataFrame:
     )
 
 
-def nation_dimension(roster: DataFrame) -> DataFrame:
-    return assign_ids(nation_members(roster), "name").select(*NATION_COLUMNS)
-
-
-def team_dimension(roster: DataFrame) -> DataFrame:
-    return assign_ids(team_members(roster), "name").select(*TEAM_COLUMNS)
-
-
-def role_dimension(roster: DataFrame) -> DataFrame:
-    return assign_ids(role_members(roster), "name").select(*ROLE_COLUMNS)
-
-
 def resolve_player_nation(members: DataFrame, nations: DataFrame) -> DataFrame:
     """Give each player member its nation id in place of the nationality text.
 
@@ -138,11 +125,6 @@ def resolve_player_nation(members: DataFrame, nations: DataFrame) -> DataFrame:
     return members.join(keyed, "nationality", "inner").drop("nationality")
 
 
-def player_dimension(roster: DataFrame, nations: DataFrame) -> DataFrame:
-    members = resolve_player_nation(player_members(roster), nations)
-    return assign_ids(members, "transfermarkt_id").select(*PLAYER_COLUMNS)
-
-
 def fact_table(roster: DataFrame, players: DataFrame, teams: DataFrame, roles: DataFrame) -> DataFrame:
     """The season fact: one row per roster row with member ids for its natural keys.
 

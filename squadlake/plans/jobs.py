@@ -29,8 +29,9 @@ from squadlake.operators import marts as M
 from squadlake.operators import roster as R
 from squadlake.operators import warehouse as W
 from squadlake.plans import loads as L
-from squadlake.plans.star import Star, build_star, extend_dimension, load_star
+from squadlake.plans.star import Star, build_star, dimensions, extend_dimensions, load_star
 from squadlake.plans.store import Warehouse
+from squadlake.session import written
 from squadlake.sources import frontier as frontier_src
 from squadlake.sources import pages as pages_src
 from squadlake.sources import tables
@@ -71,14 +72,14 @@ def _merged_history(spark: SparkSession, data_dir: str, wh: Warehouse) -> DataFr
 def staging_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Stage every roster batch, replacing earlier staging of the same batch."""
     wh = _open(spark, "staging_load", warehouse)
-    wh.replace_partitions(staged_records(spark, data_dir), "staging", ["load_id"], rebalance=True)
+    wh.replace_partitions(staged_records(spark, data_dir), "staging", "load_id", rebalance=True)
     return wh.read("staging").select(*R.ROSTER_COLUMNS_WITH_BATCH)
 
 
 def raw_history_merge(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge all batches into the raw history, partitioned by season."""
     wh = _open(spark, "raw_history_merge", warehouse)
-    wh.replace_partitions(current_roster(spark, data_dir), "raw", ["season"], rebalance=True)
+    _merged_history(spark, data_dir, wh)
     return wh.read("raw").select(*R.RAW_COLUMNS)
 
 
@@ -88,40 +89,38 @@ def raw_history_merge(spark: SparkSession, data_dir: str, warehouse: str | None
 def nation_dim_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Nation dimension: one member per nationality, with its first flag and season."""
     wh = _open(spark, "nation_dim_load", warehouse)
-    return extend_dimension(wh, "nation", W.nation_members(current_roster(spark, data_dir)), "name", W.NATION_COLUMNS)
+    return extend_dimensions(wh, current_roster(spark, data_dir), ["nation"])["nation"]
 
 
 def team_dim_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Team dimension: one member per team slug, from its first season."""
     wh = _open(spark, "team_dim_load", warehouse)
-    return extend_dimension(wh, "team", W.team_members(current_roster(spark, data_dir)), "name", W.TEAM_COLUMNS)
+    return extend_dimensions(wh, current_roster(spark, data_dir), ["team"])["team"]
 
 
 def role_dim_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Role dimension: one member per non-NULL role text, from its first season."""
     wh = _open(spark, "role_dim_load", warehouse)
-    return extend_dimension(wh, "role", W.role_members(current_roster(spark, data_dir)), "name", W.ROLE_COLUMNS)
+    return extend_dimensions(wh, current_roster(spark, data_dir), ["role"])["role"]
 
 
 def player_dim_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Player dimension: one member per source id, frozen at its first season with a nationality."""
     wh = _open(spark, "player_dim_load", warehouse)
-    roster = current_roster(spark, data_dir)
-    nations = extend_dimension(wh, "nation", W.nation_members(roster), "name", W.NATION_COLUMNS)
-    members = W.resolve_player_nation(W.player_members(roster), nations)
-    return extend_dimension(wh, "player", members, "transfermarkt_id", W.PLAYER_COLUMNS)
+    return extend_dimensions(wh, written(current_roster(spark, data_dir), "roster"), ["nation", "player"])["player"]
 
 
 def surrogate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every dimension member's stable id, as (dimension, natural_key, first_season, id)."""
-    s = star(spark, data_dir)
+    s = build_star(written(current_roster(spark, data_dir), "roster"))
     return W.surrogate_key_table(s.nations, s.teams, s.roles, s.players)
 
 
 def fact_load(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the fact, partitioned by year, from stored dimensions."""
     wh = _open(spark, "fact_load", warehouse)
-    return load_star(wh, _merged_history(spark, data_dir, wh)).facts
+    with wh.run():
+        return load_star(wh, _merged_history(spark, data_dir, wh)).facts
 
 
 def fact_nationality(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,9 +201,8 @@ def dashboard_charts(spark: SparkSession, data_dir: str, warehouse: str | None =
 
 def newcomers(spark: SparkSession, data_dir: str, target: int = 2020) -> DataFrame:
     """Player members with no fact of their own before the target season."""
-    roster = current_roster(spark, data_dir)
-    players = W.resolve_player_nation(W.player_members(roster), W.nation_dimension(roster))
-    return D.newcomers(players, W.member_facts(roster), target)
+    roster = written(current_roster(spark, data_dir), "roster")
+    return D.newcomers(dimensions(roster, ["nation", "player"])["player"], W.member_facts(roster), target)
 
 
 def player_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,11 +366,12 @@ def quality_gate(spark: SparkSession, data_dir: str, warehouse: str | None = Non
     """
     wh = _open(spark, "quality_gate", warehouse)
     staged = staged_records(spark, data_dir)
-    wh.overwrite(Q.rule_results(staged, tables.leagues(spark, data_dir), ["load_id"]), "gate/batch_rules")
-    wh.overwrite(Q.gate_from_results(staged, wh.read("gate", "batch_rules")), "gate/batch_verdicts")
-    verdicts = wh.read("gate", "batch_verdicts")
-    passing = staged.join(verdicts.where("passed").select("load_id"), "load_id", "left_semi")
-    wh.replace_partitions(R.current_roster(passing), "raw", ["season"], rebalance=True)
+    with wh.run():
+        wh.overwrite(Q.rule_results(staged, tables.leagues(spark, data_dir), ["load_id"]), "gate/batch_rules")
+        wh.overwrite(Q.gate_from_results(staged, wh.read("gate", "batch_rules")), "gate/batch_verdicts")
+        verdicts = wh.read("gate", "batch_verdicts")
+        passing = staged.join(verdicts.where("passed").select("load_id"), "load_id", "left_semi")
+        L.merge_into_raw(wh, passing.select(*staged.columns))
     return verdicts.select("load_id", "season", "rows", "failed_rules", "failed_rule_ids", "passed")
 
 
@@ -432,7 +431,7 @@ def roster_rejects(spark: SparkSession, data_dir: str, warehouse: str | None = N
     wh = _open(spark, "roster_rejects", warehouse)
     pages = tables.squad_pages(spark, data_dir)
     rejects = X.roster_rejects(pages, X.latest_parsed(X.parse_pages(pages)))
-    wh.overwrite(rejects, "quarantine/rejected_rows")
+    wh.overwrite(rejects.withColumn("load_season", F.col("season")), "quarantine/rejected_rows", "load_season")
     return wh.read("quarantine", "rejected_rows").select("url", "row_pos", "team", "season", "tokens", "reason")
 
 
@@ -584,8 +583,9 @@ def market_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_refresh(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Store the star of the merged history, then publish every result table from it."""
     wh = _open(spark, "mart_refresh", warehouse)
-    s = load_star(wh, _merged_history(spark, data_dir, wh))
-    return L.refresh_marts(wh, s, tables.leagues(spark, data_dir))
+    with wh.run():
+        s = load_star(wh, _merged_history(spark, data_dir, wh))
+        return L.refresh_marts(wh, s, tables.leagues(spark, data_dir))
 
 
 def season_load(spark: SparkSession, data_dir: str, season: int | None = None, as_of=DEFAULT_AS_OF, warehouse: str | None = None) -> DataFrame:
@@ -612,6 +612,12 @@ def backfill(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, warehouse:
     return L.backfill(wh, staged_records(spark, data_dir), tables.leagues(spark, data_dir), as_of)
 
 
+def warehouse_loads(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Load each day's batches into one lasting warehouse and report what it holds after each day."""
+    wh = _open(spark, "warehouse_loads", warehouse)
+    return L.daily_loads(wh, staged_records(spark, data_dir), tables.leagues(spark, data_dir))
+
+
 def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct players per season, league and role, and their share of the league-season."""
     return H.role_mix(current_roster(spark, data_dir))

@@ -1,25 +1,30 @@
 """Where the jobs keep their tables.
 
-Layout under one root folder (on the cluster's shared file system):
-
-- ``staging/`` -- typed batches, partitioned by ``load_id``
-- ``raw/`` -- the merged roster history, partitioned by ``season``
-- ``dim/{nation,team,role,player}`` -- dimensions, appended to only
-- ``fact/`` -- the season fact, partitioned by ``year``
-- ``gate/`` -- rule results and verdicts per batch or season
-- ``quarantine/`` and ``clean/`` -- row-level splits
-- ``marts/<name>/version=<n>`` -- result tables, published whole
-
-Partitioned tables are replaced partition by partition (dynamic overwrite),
-so rerunning a load converges instead of duplicating. Marts are written to a
-fresh version folder and become visible only once the write has committed
-(``_SUCCESS``), so a reader sees the old or the new table, never a mix.
+Tables under one root folder, on the cluster's shared file system:
+
+- ``staging`` -- typed batches, partitioned by ``load_id``
+- ``raw`` -- the merged roster history, partitioned by ``season``
+- ``dim/{nation,team,role,player}`` -- dimensions
+- ``fact`` -- the season fact, partitioned by ``year``
+- ``gate/...`` -- rule results and verdicts per batch or season
+- ``quarantine/...`` and ``clean/...`` -- row-level splits
+- ``marts/<name>`` -- result tables
+
+Nothing is ever overwritten. Every write goes to a new folder
+``<table>/version=<n>-<id>``, and a small record, ``commits/<n>.json``, names
+the folders that make up each table, partition by partition. All writes of one
+:meth:`Warehouse.run` appear with its record, so readers see the tables of one
+run together, and a run that fails leaves what was there before. One run may
+write at a time; reading is always safe.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,27 +39,22 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder; none if there is no such folder."""
     fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_dirs(spark: SparkSession, path: str) -> list[str]:
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
+    return [s.getPath().getName() for s in fs.listStatus(p)] if fs.exists(p) else []
 
 
 class Warehouse:
-    """A root folder holding one deployment's staged, raw, star and mart tables."""
+    """A root folder holding one deployment's staged, raw, star and result tables."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        # Schemas of tables written through this object, so a table that
-        # received no rows still reads back as an empty, typed DataFrame.
-        self._schemas: dict[str, T.StructType] = {}
+        self._running = False
+        # Of each table: its schema, and the version folders of each partition ("" for the whole of an unpartitioned one).
+        self._tables: dict[str, dict] = {}
+        self._last = 0
 
     @classmethod
     def default(cls, spark: SparkSession) -> Warehouse:
@@ -69,22 +69,93 @@ class Warehouse:
     def path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def exists(self, *parts: str) -> bool:
-        return path_exists(self.spark, self.path(*parts))
+    # Commits
+
+    def _load(self) -> None:
+        """Take up the latest record; inside a run, what the run has written so far stays."""
+        if self._running:
+            return
+        names = [n for n in list_names(self.spark, self.path("commits")) if n.endswith(".json") and n[0].isdigit()]
+        last = max((int(n.split(".")[0]) for n in names), default=0)
+        if last > self._last:
+            text = self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString
+            fs, p = _fs(self.spark, self.path("commits", f"{last:09d}.json"))
+            stream = fs.open(p)
+            try:
+                self._tables, self._last = json.loads(text(stream, "UTF-8")), last
+            finally:
+                stream.close()
+
+    def _commit(self) -> None:
+        number = self._last + 1
+        fs, target = _fs(self.spark, self.path("commits", f"{number:09d}.json"))
+        _, draft = _fs(self.spark, self.path("commits", f"draft-{uuid.uuid4().hex}"))
+        stream = fs.create(draft)
+        stream.write(bytearray(json.dumps(self._tables).encode()))
+        stream.close()
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"another run has written to {self.root} in the meantime")
+        self._last = number
+
+    @contextmanager
+    def run(self) -> Iterator[None]:
+        """Make all writes inside visible together, or none of them if it fails. An inner run is part of the outer one."""
+        if self._running:
+            yield
+            return
+        self._load()
+        before = json.dumps(self._tables)
+        self._running = True
+        try:
+            yield
+            if json.dumps(self._tables) != before:
+                self._commit()
+        except BaseException:
+            self._tables = json.loads(before)
+            raise
+        finally:
+            self._running = False
+
+    # Reading
 
-    def read(self, *parts: str, schema: T.StructType | None = None) -> DataFrame | None:
-        """Read a table, or None when nothing was written there yet."""
-        if not self.exists(*parts):
+    def exists(self, *parts: str) -> bool:
+        """Whether this table, or one in this folder of tables, was written."""
+        self._load()
+        name = "/".join(parts)
+        return any(t == name or t.startswith(name + "/") for t in self._tables)
+
+    def read(self, *parts: str) -> DataFrame | None:
+        """A table as of now, or None when it was never written."""
+        self._load()
+        table = "/".join(parts)
+        entry = self._tables.get(table)
+        if entry is None:
             return None
-        reader = self.spark.read
-        schema = schema or self._schemas.get("/".join(parts))
-        if schema is not None:
-            reader = reader.schema(schema)
-        return reader.parquet(self.path(*parts))
-
-    def replace_partitions(
-        self, df: DataFrame, table: str, partition_by: list[str], rebalance: bool = False
-    ) -> None:
+        schema = T.StructType.fromJson(entry["schema"])
+        folders = [self.path(table, v, p).rstrip("/") for p, versions in entry["parts"].items() for v in versions]
+        if not folders:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders).select(*schema.names)
+
+    def read_published(self, table: str) -> DataFrame | None:
+        return self.read("marts", table)
+
+    # Writing
+
+    def _write(self, df: DataFrame, table: str, partition_by: str | None, keep: str) -> str:
+        """Write ``df`` as a new version and return its name; ``keep`` says what stays: "nothing", "others" (other partitions) or "all"."""
+        with self.run():
+            version = f"version={self._last + 1}-{uuid.uuid4().hex[:8]}"
+            target = self.path(table, version)
+            writer = df.write.mode("errorifexists")
+            (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
+            written = [n for n in list_names(self.spark, target) if "=" in n] if partition_by else [""]
+            old = {} if keep == "nothing" else self._tables.get(table, {}).get("parts", {})
+            new = {p: [*(old.get(p, []) if keep == "all" else []), version] for p in written}
+            self._tables[table] = {"schema": df.schema.jsonValue(), "parts": old | new}
+            return version
+
+    def replace_partitions(self, df: DataFrame, table: str, partition_by: str, rebalance: bool = False) -> None:
         """Replace exactly the partitions present in ``df``; others stay.
 
         With ``rebalance``, rows are rebalanced on ``partition_by`` before
@@ -95,51 +166,31 @@ class Warehouse:
         needed, so the upstream plan runs once. An empty ``df`` replaces
         nothing.
         """
-        self._schemas[table] = df.schema
-        if rebalance:
-            df = df.hint("rebalance", *partition_by)
-        (
-            df.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(table))
-        )
+        self._write(df.hint("rebalance", partition_by) if rebalance else df, table, partition_by, "others")
 
     def replace_partition(self, df: DataFrame, table: str, column: str, value: int) -> DataFrame:
         """Replace one partition with ``df``, also when ``df`` has no rows, and read it back."""
-        schema = T.StructType([f for f in df.schema if f.name != column] + [T.StructField(column, T.LongType())])
-        self._schemas[table] = schema
-        df.drop(column).write.mode("overwrite").parquet(self.path(table, f"{column}={value}"))
-        return self.spark.read.schema(schema).parquet(self.path(table)).where(F.col(column) == value)
+        with self.run():
+            kind = df.schema[column].dataType if column in df.columns else "int"
+            version = self._write(df.withColumn(column, F.lit(value).cast(kind)), table, column, "others")
+            parts, name = self._tables[table]["parts"], f"{column}={value}"
+            # Without rows there is no new folder, and the old one no longer counts.
+            if parts.get(name, [version]) != [version]:
+                del parts[name]
+            return self.read(table).where(F.col(column) == value)
 
     def append(self, df: DataFrame, table: str) -> None:
-        self._schemas[table] = df.schema
-        df.write.mode("append").parquet(self.path(table))
+        """Add rows to an unpartitioned table."""
+        self._write(df, table, None, "all")
 
-    def overwrite(self, df: DataFrame, table: str, partition_by: tuple[str, ...] = ()) -> None:
+    def overwrite(self, df: DataFrame, table: str, partition_by: str | None = None) -> None:
         """Replace the whole table, partitions that ``df`` has no rows for included."""
-        self._schemas[table] = df.schema
-        df = df.hint("rebalance", *partition_by) if partition_by else df
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy(*partition_by).parquet(self.path(table))
-
-    # Whole-table publication for result tables.
-
-    def _versions(self, table: str) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.path("marts", table)):
-            if name.startswith("version="):
-                if path_exists(self.spark, self.path("marts", table, name, "_SUCCESS")):
-                    out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
+        self._write(df.hint("rebalance", partition_by) if partition_by else df, table, partition_by, "nothing")
 
     def publish(self, df: DataFrame, table: str) -> DataFrame:
-        """Write ``df`` as the next whole version of result table ``table`` and read it back."""
-        versions = self._versions(table)
-        nxt = (versions[-1] + 1) if versions else 1
-        target = self.path("marts", table, f"version={nxt}")
-        df.write.mode("errorifexists").parquet(target)
-        return self.spark.read.parquet(target)
+        """Replace the result table ``table`` and read it back."""
+        self.overwrite(df, f"marts/{table}")
+        return self.read("marts", table)
 
     def lineage_cutter(self):
         """A ``(df, name) -> df`` that materialises ``df`` and cuts its lineage.
@@ -159,9 +210,3 @@ class Warehouse:
             return self.spark.read.parquet(target)
 
         return write_back
-
-    def read_published(self, table: str) -> DataFrame | None:
-        versions = self._versions(table)
-        if not versions:
-            return None
-        return self.spark.read.parquet(self.path("marts", table, f"version={versions[-1]}"))

@@ -37,9 +37,9 @@ def _process(wh: Warehouse, as_of: dt.date):
         parsed = cut(X.parse_pages(batch), f"parsed_epoch_{epoch_id}")
         epoch = F.lit(epoch_id).alias("epoch")
         markers = parsed.where(F.col("row_pos").isNull()).select("url", "fetched_on", url_season("url").alias("season"))
-        wh.replace_partitions(markers.select("*", epoch), "stream/fetches", ["epoch"])
+        wh.replace_partitions(markers.select("*", epoch), "stream/fetches", "epoch")
         rows = X.roster_records_with_fetch(parsed, as_of)
-        wh.replace_partitions(rows.select("*", epoch), "stream/rows", ["epoch"])
+        wh.replace_partitions(rows.select("*", epoch), "stream/rows", "epoch")
         failed = batch.where(~X.usable(batch)).select(
             "url",
             "fetched_on",
@@ -48,7 +48,7 @@ def _process(wh: Warehouse, as_of: dt.date):
             F.when(F.col("status") != 200, F.lit("bad_status")).otherwise(F.lit("empty_body")).alias("reason"),
         )
         rejects = failed.unionByName(X.parsed_rejects(parsed))
-        wh.replace_partitions(rejects.select("*", epoch), "quarantine/stream_rejects", ["epoch"])
+        wh.replace_partitions(rejects.select("*", epoch), "quarantine/stream_rejects", "epoch")
 
     return run
 

@@ -2,30 +2,18 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
 from compare import assert_same_rows, rows_of
+from made_up import batch, records
+from made_up import leagues as made_up_leagues
 from squadlake.operators.roster import current_roster, stage
 from squadlake.plans.store import Warehouse
-from squadlake.sources.tables import LEAGUES_SCHEMA, ROSTER_RECORDS_SCHEMA
 from squadlake.streaming.ingest import ingest_roster_stream, start_roster_stream
 
-LEAGUES = [("serie-a", "IT1", 1970, "Italy", 3), ("ligue-1", "FR1", 1970, "France", 4)]
-
-
-def batch(load_id, day, season, team, players, nationality="Italy"):
-    at = dt.datetime(2027, 1, day, tzinfo=dt.timezone.utc)
-    return [
-        (f"Player {p}", team, "serie-a", "Goalkeeper", "1990-01-01", 25, 180, "right", None, None, 1.0 + p % 3,
-         nationality, "https://flags.example/f.png", p, "https://pics.example/p.jpg", "2027-01-01", season, load_id, at)
-        for p in players
-    ]
-
-
 def land(spark, folder, name, rows):
-    spark.createDataFrame(rows, ROSTER_RECORDS_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, name))
+    records(spark, rows).coalesce(1).write.parquet(os.path.join(folder, name))
 
 
 def test_continuous_stream_restarts_and_keeps_marts_current(spark):
@@ -33,7 +21,7 @@ def test_continuous_stream_restarts_and_keeps_marts_current(spark):
     landing, progress = os.path.join(root, "landing"), os.path.join(root, "progress")
     os.makedirs(landing)
     wh = Warehouse(spark, os.path.join(root, "warehouse"))
-    leagues = spark.createDataFrame(LEAGUES, LEAGUES_SCHEMA)
+    leagues = made_up_leagues(spark)
     first = batch(1, 1, 2026, "club-a", range(1, 13)) + batch(1, 1, 2026, "club-b", range(20, 32), "France")
     land(spark, landing, "b1", first)
 
@@ -47,7 +35,7 @@ def test_continuous_stream_restarts_and_keeps_marts_current(spark):
     reload = batch(2, 2, 2026, "club-a", range(1, 11))
     land(spark, landing, "b2", reload)
     out = ingest_roster_stream(spark, landing, wh, progress, leagues)
-    want = current_roster(stage(spark.createDataFrame(first + reload, ROSTER_RECORDS_SCHEMA)))
+    want = current_roster(stage(records(spark, first + reload)))
     assert_same_rows(rows_of(out), rows_of(want))
     ratio_v2 = wh.read_published("foreigner_ratio").collect()
     assert [(r["locals"], r["foreigners"]) for r in ratio_v2] == [(22, 12)]
@@ -57,3 +45,18 @@ def test_continuous_stream_restarts_and_keeps_marts_current(spark):
     land(spark, landing, "b2-again", reload)
     assert_same_rows(rows_of(ingest_roster_stream(spark, landing, wh, progress, leagues)), rows_of(want))
     assert {r["transfermarkt_id"]: r["id"] for r in wh.read("dim", "player").collect()} == ids
+
+
+def test_rows_repeated_across_files_of_a_batch_stay(spark):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, progress = os.path.join(root, "landing"), os.path.join(root, "progress")
+    wh = Warehouse(spark, os.path.join(root, "warehouse"))
+    once = batch(1, 1, 2026, "club-a", [7])
+    for name in ("part-1", "part-2"):
+        land(spark, landing, name, once)
+    args = spark, landing, wh, progress, made_up_leagues(spark)
+    assert len(rows_of(ingest_roster_stream(*args))) == 2
+    # More of the same batch adds up; the first file under another name does not.
+    land(spark, landing, "part-3", batch(1, 1, 2026, "club-a", [8, 9]))
+    land(spark, landing, "again", once)
+    assert sorted(r["player_transfermarkt_id"] for r in ingest_roster_stream(*args).collect()) == [7, 7, 8, 9]
