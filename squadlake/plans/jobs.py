@@ -26,6 +26,8 @@ from squadlake.operators import history as H
 from squadlake.operators import model as MD
 from squadlake.operators import quality as Q
 from squadlake.operators import marts as M
+from squadlake.operators import players as P
+from squadlake.operators import reconcile as RC
 from squadlake.operators import roster as R
 from squadlake.operators import warehouse as W
 from squadlake.plans import loads as L
@@ -273,6 +275,47 @@ def team_league_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.team_league_history(current_roster(spark, data_dir))
 
 
+def player_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each player's name, birth date, height, foot and nationality as dated versions."""
+    return P.player_versions(current_roster(spark, data_dir))
+
+
+def moves_with_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club change with the player's last value before it and the first one after."""
+    return P.moves_with_value(written(current_roster(spark, data_dir), "roster"))
+
+
+def value_repair(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store the roster with repaired heights and market values, and list what was repaired."""
+    wh = _open(spark, "value_repair", warehouse)
+    marked = written(P.mark_damage(written(current_roster(spark, data_dir), "roster")), "marked-roster")
+    wh.overwrite(P.repaired(marked), "clean/repaired_roster", "season")
+    return P.repairs(marked)
+
+
+def tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per league, the estimated share of players who stay at a club longer than each number of seasons."""
+    return P.tenure_survival(written(current_roster(spark, data_dir), "roster"))
+
+
+# Sources compared
+
+
+def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players and fields on which squads read from pages disagree with the landed records."""
+    from_rows = X.parsed_rows_roster(RC.latest_landed_rows(tables.squad_rows(spark, data_dir)))
+    columns = [*RC.SQUAD_PLAYER, *RC.COMPARED]
+    crawled = roster_extract(spark, data_dir).select(*columns).unionByName(from_rows.select(*columns))
+    return RC.source_reconciliation(written(crawled, "crawled"), current_roster(spark, data_dir))
+
+
+def recover_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The players behind squad rows without an id link, where name and birth date fit exactly one."""
+    pages = tables.squad_pages(spark, data_dir)
+    rejects = X.roster_rejects(pages, X.latest_parsed(X.parse_pages(pages)))
+    return RC.recover_player_ids(rejects, tables.squad_rows(spark, data_dir), staged_records(spark, data_dir))
+
+
 # Audits of the landed batches
 
 

@@ -1,14 +1,15 @@
 """Roster extraction from squad pages arriving as a stream of fetch files.
 
 Every micro-batch parses its usable fetches inside the tasks that read them
-and lands three logs under ``epoch=<id>`` (rerunning an epoch overwrites only
+and lands three logs under ``epoch=<id>`` (rerunning an epoch replaces only
 its own rows): one marker per usable fetch, the extracted player rows, and
-the rejects (failed fetches, pages without a table, short or incomplete
-rows). The current records keep, per URL, only the rows of its latest usable
-fetch across all epochs -- a later usable fetch replaces every row of an
-earlier one (players who left disappear), while an unusable fetch changes
-nothing. When the trigger has consumed all available files, the current
-records are published as a new whole version of ``page_records``.
+what could not be used (failed fetches, pages without a table, short or
+incomplete rows). When the trigger has consumed all available files, the logs
+give the current state: per URL, only the latest usable fetch counts across
+all epochs. A later usable fetch replaces every row of an earlier one (players
+who left disappear, and so do its rejects), while an unusable fetch changes
+nothing. Records go to ``page_records``, rejects to the quarantine, in one run
+of the warehouse.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from squadlake.config import DEFAULT_AS_OF
-from squadlake.functions.columns import url_season
+from squadlake.functions.columns import url_season, url_segment
 from squadlake.operators import extract as X
 from squadlake.plans.store import Warehouse
 from squadlake.sources.tables import PAGES_SCHEMA
@@ -31,6 +32,19 @@ def current_records(fetches: DataFrame, rows: DataFrame) -> DataFrame:
     return rows.join(latest, ["url", "fetched_on"], "left_semi").select(*X.ROSTER_EXTRACT_COLUMNS)
 
 
+def current_rejects(fetches: DataFrame, rejects: DataFrame) -> DataFrame:
+    """What is wrong now: with each URL's latest usable fetch, or with its latest fetch if none was usable."""
+    latest = fetches.groupBy("url").agg(F.max("fetched_on").alias("fetched_on"))
+    failed = F.col("reason").isin("bad_status", "empty_body")
+    in_use = rejects.where(~failed).join(latest, ["url", "fetched_on"], "left_semi")
+    never = rejects.where(failed).join(latest, "url", "left_anti")
+    last = F.max(F.struct("fetched_on", (F.col("reason") == "bad_status").alias("by_status"), "row_pos", "tokens", "reason"))
+    never = never.groupBy("url").agg(last.alias("last")).select("url", "last.row_pos", "last.tokens", "last.reason")
+    return in_use.select("url", "row_pos", "tokens", "reason").unionByName(never).select(
+        "url", "row_pos", url_segment("url", 3).alias("team"), url_season("url").alias("season"), "tokens", "reason"
+    )
+
+
 def _process(wh: Warehouse, as_of: dt.date):
     def run(batch: DataFrame, epoch_id: int) -> None:
         cut = wh.lineage_cutter()
@@ -48,7 +62,7 @@ def _process(wh: Warehouse, as_of: dt.date):
             F.when(F.col("status") != 200, F.lit("bad_status")).otherwise(F.lit("empty_body")).alias("reason"),
         )
         rejects = failed.unionByName(X.parsed_rejects(parsed))
-        wh.replace_partitions(rejects.select("*", epoch), "quarantine/stream_rejects", "epoch")
+        wh.replace_partitions(rejects.select("*", epoch), "stream/rejects", "epoch")
 
     return run
 
@@ -79,4 +93,7 @@ def extract_page_stream(
     if fetches is None or rows is None:
         empty = spark.createDataFrame([], PAGES_SCHEMA)
         return X.roster_extract(X.parse_pages(empty), as_of)
-    return wh.publish(current_records(fetches, rows), "page_records").select(*X.ROSTER_EXTRACT_COLUMNS)
+    with wh.run():
+        rejects = current_rejects(fetches, wh.read("stream", "rejects"))
+        wh.overwrite(rejects.withColumn("load_season", F.col("season")), "quarantine/rejected_rows", "load_season")
+        return wh.publish(current_records(fetches, rows), "page_records").select(*X.ROSTER_EXTRACT_COLUMNS)

@@ -7,6 +7,7 @@ import pytest
 from compare import assert_same_rows, duck, rows_of
 from squadlake.operators import audit as A
 from squadlake.operators import history as H
+from squadlake.operators import players as P
 from squadlake.plans import jobs
 
 CASES = [
@@ -21,6 +22,10 @@ CASES = [
     ("role_mix", H.ROLE_MIX_SQL),
     ("age_profile", H.AGE_PROFILE_SQL),
     ("squad_turnover", H.SQUAD_TURNOVER_SQL),
+    ("player_versions", P.PLAYER_VERSIONS_SQL),
+    ("moves_with_value", P.MOVES_WITH_VALUE_SQL),
+    ("value_repair", P.VALUE_REPAIR_SQL),
+    ("tenure_survival", P.TENURE_SURVIVAL_SQL),
     ("batch_diff", A.BATCH_DIFF_SQL),
     ("duplicate_records", A.DUPLICATE_RECORDS_SQL),
     ("identity_conflicts", A.IDENTITY_CONFLICTS_SQL),

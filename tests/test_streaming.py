@@ -9,8 +9,11 @@ from compare import assert_same_rows, rows_of
 from made_up import batch, records
 from made_up import leagues as made_up_leagues
 from squadlake.operators.roster import current_roster, stage
+from squadlake.plans import jobs
 from squadlake.plans.store import Warehouse
+from squadlake.sources import tables
 from squadlake.streaming.ingest import ingest_roster_stream, start_roster_stream
+from squadlake.streaming.pages import extract_page_stream
 
 def land(spark, folder, name, rows):
     records(spark, rows).coalesce(1).write.parquet(os.path.join(folder, name))
@@ -60,3 +63,20 @@ def test_rows_repeated_across_files_of_a_batch_stay(spark):
     land(spark, landing, "part-3", batch(1, 1, 2026, "club-a", [8, 9]))
     land(spark, landing, "again", once)
     assert sorted(r["player_transfermarkt_id"] for r in ingest_roster_stream(*args).collect()) == [7, 7, 8, 9]
+
+
+def test_page_stream_quarantines_as_the_batch_job_does(spark, odd):
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, progress = os.path.join(root, "landing"), os.path.join(root, "progress")
+    wh = Warehouse(spark, os.path.join(root, "warehouse"))
+    pages = tables.squad_pages(spark, odd)
+    # Later fetches arrive first.
+    middle = pages.selectExpr("percentile(unix_micros(fetched_on), 0.5)").first()[0]
+    for part in (f"unix_micros(fetched_on) > {middle}", f"unix_micros(fetched_on) <= {middle}"):
+        pages.where(part).write.parquet(os.path.join(landing, str(len(part))))
+        records_now = extract_page_stream(spark, landing, wh, progress)
+    columns = ["url", "row_pos", "team", "season", "tokens", "reason"]
+    want = rows_of(jobs.roster_rejects(spark, odd))
+    assert want
+    assert_same_rows(rows_of(wh.read("quarantine", "rejected_rows").select(*columns)), want)
+    assert_same_rows(rows_of(records_now), rows_of(jobs.roster_extract(spark, odd)))
