@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -265,3 +266,28 @@ def decode(encoded: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(
         run, "doc_id long, ids array<int>, text string"
     )
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:
+    """Encode every text of ``docs(doc_id, text)``, decode its ids again, and give digests of both.
+
+    Returns ``doc_id, n_tokens, ids_sha256, decoded_sha256`` for every row:
+    digests of the ids as decimal numbers joined by commas, and of the decoded
+    text. Long outputs never leave the task, which holds one text's at a time.
+    """
+    path = _path(tokenizer_file)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = codec(path)
+        for batch in text_slices(batches):
+            ids, counts = own.encode(texts_of(batch))
+            digests, decoded = [], []
+            for part in np.split(ids, np.cumsum(counts)[:-1]):
+                digests.append(sha256(",".join(map(str, part.tolist())).encode()).hexdigest())
+                decoded.append(sha256(own.decode(part).encode()).hexdigest())
+            columns = [batch["doc_id"], pa.array(counts), pa.array(digests, pa.string()), pa.array(decoded, pa.string())]
+            yield pa.record_batch(columns, names=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )

@@ -1,8 +1,9 @@
 """Token ids of repeated text chunks, encoded once per worker and then looked up.
 
-Most words of a corpus repeat, so a worker keeps the ids of every chunk it has
-met in one flat array and encodes only new ones. The store is emptied when it
-reaches its size limit; results do not depend on what it holds.
+Most words of a corpus repeat, so a worker keeps the ids of the chunks it has
+met in one flat array and encodes only new ones. The most frequent chunks come
+early, so once the store has reached its size in bytes it stays as it is, and
+other chunks are encoded anew. Results do not depend on what it holds.
 """
 
 from __future__ import annotations
@@ -19,13 +20,14 @@ from squadlake.llm.tables import gather_ragged
 EncodeNew = Callable[[list[str]], tuple[np.ndarray, np.ndarray]]
 
 
+#: What a chunk takes besides its own letters: a text object, its entry in the index, and its place.
+OVERHEAD = 150
+
+
 class ChunkStore:
-    def __init__(self, encode_new: EncodeNew, max_chunks: int = 400_000):
+    def __init__(self, encode_new: EncodeNew, max_bytes: int = 60_000_000):
         self._encode_new = encode_new
-        self._max_chunks = max_chunks
-        self._clear()
-
-    def _clear(self) -> None:
+        self._room = max_bytes
         self._slot: dict[str, int] = {}
         self._ids = np.empty(0, np.uint32)
         self._starts = np.empty(0, np.int64)
@@ -39,6 +41,14 @@ class ChunkStore:
         self._starts = np.concatenate([self._starts, starts])
         self._lengths = np.concatenate([self._lengths, lengths])
 
+    def _drop(self, last: list[str]) -> None:
+        """Forget the chunks added last."""
+        for chunk in last:
+            del self._slot[chunk]
+        kept = len(self._slot)
+        self._ids = self._ids[: self._starts[kept]].copy()
+        self._starts, self._lengths = self._starts[:kept].copy(), self._lengths[:kept].copy()
+
     def encode(self, chunked: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts end to end, and the number of ids of each text.
 
@@ -51,8 +61,6 @@ class ChunkStore:
         """As :meth:`encode`, for the chunks of all texts end to end and their number in each text."""
         flat = chunks.dictionary_encode()
         distinct = flat.dictionary.to_pylist()
-        if len(self._slot) > self._max_chunks:
-            self._clear()
         new = [c for c in distinct if c not in self._slot]
         if new:
             self._add(new)
@@ -61,4 +69,11 @@ class ChunkStore:
         lengths = self._lengths[slots]
         ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
         totals = np.concatenate([[0], np.cumsum(lengths)])
-        return gather_ragged(self._ids, self._starts[slots], lengths), np.diff(totals[ends])
+        found = gather_ragged(self._ids, self._starts[slots], lengths), np.diff(totals[ends])
+        if new:
+            size = sum(map(len, new)) + len(new) * OVERHEAD
+            if size > self._room:
+                self._drop(new)
+            else:
+                self._room -= size
+        return found

@@ -3,25 +3,30 @@
 Candidates come from a chosen-path join. Every set is embedded as a row of
 minima, whose share of equal places estimates the similarity. The join splits
 the documents by the value at a randomly chosen place, again and again along
-each path, until a bucket is small enough to compare all its members; repeated
-runs with other places bring the recall up. Candidates only group documents
+each path, until a bucket is small enough to compare all its members. Runs with
+other places follow until the recall, audited by comparing some documents with
+all others, has reached its target. Candidates only group documents
 into clusters. Within each cluster all pairs of whole sets are then compared
 exactly, in blocks of bounded size, and only counts leave the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import logging
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from squadlake.llm.tables import stored, text_slices, texts_of
 from squadlake.operators.graph import connected_components
 
+log = logging.getLogger(__name__)
+
 SHINGLE = 5
 #: Places of the embedding, and the odd multipliers that give each its own order of shingles.
 PLACES = 64
@@ -139,8 +144,8 @@ def _split(rows: DataFrame) -> DataFrame:
     return chosen.select("doc_id", F.xxhash64("path", "turn", F.get("minima", place)).alias("path"))
 
 
-def candidate_links(sets: DataFrame, similarity: float = 0.8, runs: int = 16, bucket: int = 200) -> DataFrame:
-    """Links ``a, b`` that connect similar rows of ``sets(doc_id, minima)``.
+def candidate_links(sets: DataFrame, similarity: float = 0.8, runs: Sequence[int] = range(16), bucket: int = 200) -> DataFrame:
+    """Links ``a, b`` that connect similar rows of ``sets(doc_id, minima)``, found in the ``runs`` with these numbers.
 
     A bucket of more than ``bucket`` documents first links its members to the
     smallest one where they resemble it; by the triangle inequality those that
@@ -152,7 +157,7 @@ def candidate_links(sets: DataFrame, similarity: float = 0.8, runs: int = 16, bu
     slack = 1 - similarity
     near, linked = 1 - 1.25 * slack, 1 - 2.75 * slack
     tasks = 8 * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    starts = F.explode(F.transform(F.sequence(F.lit(1), F.lit(runs)), lambda r: F.xxhash64(r)))
+    starts = F.explode(F.array(*[F.xxhash64(F.lit(r + 1)) for r in runs]))
     nodes = _split(sets.select("doc_id", "minima", starts.alias("path")))
     links: list[DataFrame] = []
     while True:
@@ -172,6 +177,48 @@ def candidate_links(sets: DataFrame, similarity: float = 0.8, runs: int = 16, bu
         nodes = _split(compared.where(F.col("alike") < near))
 
 
+def _similar_to(audited: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a, b`` of a few ``audited`` rows and all rows of ``sets`` whose estimated similarity is at least ``similarity``."""
+    rows = audited.toArrow()
+    ids, minima = rows["doc_id"].to_numpy(), rows["minima"].combine_chunks().flatten().to_numpy().reshape(-1, PLACES)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            own = batch["minima"].flatten().to_numpy().reshape(-1, PLACES)
+            equal = np.zeros((len(ids), len(own)), np.int8)
+            for place in range(PLACES):
+                equal += minima[:, place, None] == own[:, place]
+            a, b = np.nonzero(equal >= similarity * PLACES)
+            pairs = pa.record_batch([pa.array(ids[a]), batch["doc_id"].take(pa.array(b))], names=["a", "b"])
+            yield pairs.filter(pc.not_equal(pairs["a"], pairs["b"]))
+
+    return sets.select("doc_id", "minima").mapInArrow(run, "a long, b long")
+
+
+def clusters_of(sets: DataFrame, similarity: float = 0.8, recall: float = 0.98, audited: int = 250) -> tuple[DataFrame, float]:
+    """``node, component`` of similar rows of ``sets(doc_id, minima)``, and the audited recall.
+
+    Starts with eight runs and doubles them until ``recall`` is reached. The
+    audit takes ``audited`` rows by a hash of their id, compares them with all
+    rows, and counts how many of the similar pairs share a component.
+    """
+    some = sets.orderBy(F.xxhash64("doc_id", F.lit("audit")), "doc_id").limit(audited)
+    pairs = stored(_similar_to(some, sets, similarity), "audited-pairs")
+    links, done, runs = None, 0, 8
+    while True:
+        new = candidate_links(sets, similarity, range(done, runs))
+        links = stored(new if links is None else links.union(new).distinct(), "candidate-links")
+        clusters = connected_components(links, stored)
+        of = lambda end: clusters.select(F.col("node").alias(end), F.col("component").alias(f"{end}_component"))
+        together = pairs.join(of("a"), "a", "left").join(of("b"), "b", "left")
+        share = together.agg(F.avg(F.coalesce(F.col("a_component") == F.col("b_component"), F.lit(False)).cast("int"))).first()[0]
+        found = 1.0 if share is None else float(share)
+        log.info("near copies: audited recall %.3f after %d runs", found, runs)
+        if found >= recall:
+            return clusters, found
+        done, runs = runs, 2 * runs
+
+
 def _count_links(least: float):
     """Compare whole sets of two blocks, or within one, and count the links of each document."""
 
@@ -209,14 +256,15 @@ def _count_links(least: float):
     return run
 
 
-def near_copies(docs: DataFrame, similarity: float = 0.8, block: int = 600) -> DataFrame:
+def near_copies(docs: DataFrame, similarity: float = 0.8, block: int = 600, recall: float = 0.98) -> DataFrame:
     """Class and number of links of every row of ``docs(doc_id, text)``.
 
     ``n_links`` counts the other documents with a similarity of at least
     ``similarity``, ``class_id`` is the smallest id that a document reaches by
     links, itself included. Equal texts are compared once and counted as often
     as they occur. Texts without words, and rows without an id, link with
-    nothing; a missing id is its own class of null.
+    nothing; a missing id is its own class of null. Candidates are sought
+    until the audited ``recall`` is reached.
     """
     rows = stored(_embedded(docs.select(F.col("doc_id").cast("long"), "text")), "minima")
     usable = rows.where("minima is not null and size(minima) > 0 and doc_id is not null")
@@ -224,7 +272,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, block: int = 600) -> D
         F.min("doc_id").alias("doc_id"), F.count(F.lit(1)).alias("copies"), F.first("minima").alias("minima")
     )
     texts = stored(texts, "texts")
-    clusters = connected_components(candidate_links(texts.select("doc_id", "minima"), similarity), stored)
+    clusters, _ = clusters_of(texts.select("doc_id", "minima"), similarity, recall)
     blocks = F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks")
     members = clusters.join(clusters.groupBy("component").agg(blocks), "component").withColumnRenamed("node", "doc_id")
     members = stored(members.join(texts.select("doc_id", "copies", "text_key"), "doc_id"), "members")

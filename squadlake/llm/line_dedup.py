@@ -19,21 +19,32 @@ from squadlake.llm.tables import stored, stored_by_key
 SPACE = r"[\x20\x09-\x0D]+"
 OTHER_SPACE = r"[\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]"
-#: Words are known by hashes below this number; two words share one with a chance of one in two billion.
+#: Near matches compare words by hashes below this number; copies are known by 128 bits of all their words.
 HASHES = 1 << 31
 #: Words are counted by hash in so many bins; their number bounds what the plan carries.
 BINS = 1 << 16
 PLACE = ["doc_id", "line"]
 
 
+def text_tag() -> Column:
+    """A number that tells texts apart which share an id."""
+    return F.crc32("text") % (1 << 30)
+
+
 def _word_sets(docs: DataFrame, least_words: int) -> DataFrame:
-    """``doc_id, line, words``: the sorted hashes of each line's distinct words; rows without an id or a text have none."""
+    """``doc_id, line, words, digest, check``: hashes of each line's distinct words, and two digests of the whole set.
+
+    A line's number has its text's tag above the lower 32 bits. Rows without
+    an id or a text have no lines.
+    """
     known = docs.where("doc_id is not null and text is not null")
-    lines = known.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    lines = known.select("doc_id", text_tag().alias("tag"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
     # Splitting at a plain space is faster, and few lines need more.
     words = F.when(F.col("content").rlike(OTHER_SPACE), F.split("content", SPACE)).otherwise(F.split("content", " "))
-    hashed = F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.hash(w).bitwiseAND(HASHES - 1)))
-    return lines.select(*PLACE, F.sort_array(hashed).alias("words")).where(F.size("words") >= max(least_words, 1))
+    hashed = F.sort_array(F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))))
+    sets = lines.select("doc_id", (F.col("tag") * (1 << 32) + F.col("line")).alias("line"), hashed.alias("all")).where(F.size("all") >= max(least_words, 1))
+    short = F.transform("all", lambda w: w.bitwiseAND(HASHES - 1).cast("int"))
+    return sets.select(*PLACE, short.alias("words"), F.xxhash64("all").alias("digest"), F.xxhash64(F.lit(1), "all").alias("check"))
 
 
 def _rarest_first(sets: DataFrame) -> Column:
@@ -47,7 +58,7 @@ def _rarest_first(sets: DataFrame) -> Column:
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The places of lines for which ``pairs(doc_id, line, earlier_doc, earlier_line)`` has a similar earlier line."""
-    later = pairs.join(sets.withColumnRenamed("words", "a"), PLACE)
+    later = pairs.join(sets.select(*PLACE, F.col("words").alias("a")), PLACE)
     earlier = sets.select(F.col("doc_id").alias("earlier_doc"), F.col("line").alias("earlier_line"), F.col("words").alias("b"))
     common = F.size(F.array_intersect("a", "b"))
     enough = common >= similarity * (F.size("a") + F.size("b") - common) - 1e-9
@@ -56,21 +67,23 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 def _copies_of_first(sets: DataFrame) -> DataFrame:
     """Pairs of each line with the earliest one that has the same words (``same``), or the same three of least or greatest hash."""
-    own, least, greatest = F.col("words"), F.slice("words", 1, 3), F.slice("words", -3, 3)
-    keys = [F.xxhash64(F.lit(kind), words) for kind, words in enumerate([own, least, greatest])]
+    whole = F.struct(F.lit(0).alias("kind"), F.col("digest").alias("key"), "check")
+    ends = [F.xxhash64(F.slice("words", at, 3)) for at in (1, -3)]
+    parts = [F.struct(F.lit(kind).alias("kind"), key.alias("key"), F.lit(0).cast("long").alias("check")) for kind, key in enumerate(ends, 1)]
     # Three words or fewer are the whole set, which the first key already stands for.
-    keys = F.when(F.size("words") > 3, F.array(*keys)).otherwise(F.array(keys[0]))
-    keyed = sets.select(*PLACE, F.posexplode(keys).alias("kind", "key"))
-    first = keyed.groupBy("key").agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = keyed.join(first, "key").where(F.struct(*PLACE) > F.col("first"))
+    keys = F.when(F.size("words") > 3, F.array(whole, *parts)).otherwise(F.array(whole))
+    keyed = sets.select(*PLACE, F.inline(keys))
+    group = ["kind", "key", "check"]
+    first = keyed.groupBy(*group).agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    pairs = keyed.join(first, group).where(F.struct(*PLACE) > F.col("first"))
     earlier = F.col("first.doc_id").alias("earlier_doc"), F.col("first.line").alias("earlier_line")
     return pairs.select(*PLACE, *earlier, (F.col("kind") == 0).alias("same"))
 
 
-def _parity(half: int) -> Column:
+def _parity() -> Column:
     """Bitmap with a bit for each of 64 bins of words, set where a set has an odd number of them."""
-    own = F.filter("words", lambda w: F.shiftright(w, 6) % 2 == half)
-    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("long"), w % 64)))
+    one = F.lit(1).cast("long")
+    return F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w % 64)))
 
 
 def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
@@ -78,16 +91,16 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     size = F.size("words")
     prefix = size - F.ceil(similarity * size - 1e-9).cast("int") + 1
     rare = F.slice(_rarest_first(sets), 1, prefix)
-    measured = sets.select(*PLACE, size.alias("size"), _parity(0).alias("even"), _parity(1).alias("odd"), rare.alias("rare"))
+    measured = sets.select(*PLACE, size.alias("size"), _parity().alias("bits"), rare.alias("rare"))
     # Read back, both sides of the join are the same plan and share one shuffle.
-    rows = stored(measured, "rare-words").select(*PLACE, "size", "even", "odd", F.posexplode("rare").alias("position", "word"))
+    rows = stored(measured, "rare-words").select(*PLACE, "size", "bits", F.posexplode("rare").alias("position", "word"))
     a, b = rows.alias("a"), rows.alias("b")
     sizes = F.col("a.size") + F.col("b.size")
     needed = similarity / (1 + similarity) * sizes - 1e-9
     similar_size = (F.col("a.size") >= similarity * F.col("b.size")) & (F.col("b.size") >= similarity * F.col("a.size"))
     # The first word that two similar lines share has all the others after it.
     left = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
-    differing = F.bit_count(F.col("a.even").bitwiseXOR(F.col("b.even"))) + F.bit_count(F.col("a.odd").bitwiseXOR(F.col("b.odd")))
+    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     before = (F.col("b.doc_id") < F.col("a.doc_id")) | ((F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.line") < F.col("a.line")))
     pairs = a.join(b, F.col("a.word") == F.col("b.word")).where(before & similar_size & (left >= needed) & (differing <= sizes - 2 * needed))
     return pairs.select("a.doc_id", "a.line", F.col("b.doc_id").alias("earlier_doc"), F.col("b.line").alias("earlier_line")).distinct()
@@ -99,7 +112,7 @@ def _may_differ(similarity: float) -> Column:
 
 
 def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
-    """Places ``doc_id, line`` of lines to remove from ``docs(doc_id, text)``.
+    """Places ``doc_id, line`` of lines to remove from ``docs(doc_id, text)``; texts that share an id have their lines apart.
 
     Every removed line has an earlier line, by document id and line number,
     with a Jaccard similarity of at least ``similarity`` between the sets of
@@ -109,7 +122,8 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     Lines are first compared only with the earliest line that has the same
     words, or the same few words, which settles groups of copies in linear
     work; all lines that remain are then joined with each other, except those
-    so short that only a line with the same words is similar.
+    so short that only a line with the same words is similar. The upper half
+    of a line's number is the tag of its text.
     """
     # Stored by place, so that no later join moves the sets again.
     sets = stored_by_key(_word_sets(docs, least_words), PLACE, "line_words")
@@ -123,21 +137,23 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
 
 
 def removed_by_document(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
-    """``doc_id`` and the sorted numbers of its removed ``lines``, for documents that lose some."""
+    """``doc_id, tag`` and the sorted numbers of removed ``lines``, for texts that lose some."""
     lines = repeated_lines(docs, similarity, least_words)
-    return lines.groupBy("doc_id").agg(F.sort_array(F.collect_set("line")).alias("lines"))
+    number = F.col("line").bitwiseAND((1 << 32) - 1).cast("int")
+    return lines.groupBy("doc_id", F.shiftright("line", 32).alias("tag")).agg(F.sort_array(F.collect_set(number)).alias("lines"))
 
 
 def dedup_lines(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:
     """``docs`` without the lines that :func:`repeated_lines` finds; all other columns stay.
 
-    A document that loses lines and has no words left is dropped.
-    Rows without an id or a text stay as they are. Rows that repeat an id are
-    taken as one document and lose the same lines.
+    A document that loses lines and has no words left is dropped. Rows without
+    an id or a text stay as they are. Rows with the same id and text are taken
+    as one document and lose the same lines; rows with the same id and another
+    text are documents of their own.
     """
-    removed = removed_by_document(docs, similarity, least_words).select(F.col("doc_id").alias("_id"), F.col("lines").alias("_lines"))
-    joined = docs.join(removed, F.col("doc_id") == F.col("_id"), "left")
-    kept = F.filter(F.split("text", "\n"), lambda t, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    has_words = F.col("_lines").isNull() | F.col("text").rlike(WORD)
-    return joined.withColumn("text", text).where(has_words).select(*docs.columns)
+    removed = removed_by_document(docs, similarity, least_words)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", text_tag().alias("tag")).join(removed, ["doc_id", "tag"], "left")
+    kept = F.array_join(F.filter(F.split("text", "\n"), lambda t, i: ~F.array_contains("lines", i)), "\n")
+    changed = rows.withColumn("text", F.when(F.col("lines").isNull(), F.col("text")).otherwise(kept))
+    stays = changed.where(F.col("lines").isNull() | F.col("text").rlike(WORD))
+    return stays.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")

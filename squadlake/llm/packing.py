@@ -15,6 +15,7 @@ import os
 from collections.abc import Iterator
 from functools import lru_cache, reduce
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 from squadlake.llm.chunks import ChunkStore
 from squadlake.llm.tables import gather_ragged, stored, text_slices
 
-PIECES = "doc_id long, piece int, start long, length long, ids binary"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 class Run(NamedTuple):
@@ -264,20 +265,23 @@ def _word_store(tokenizer_file: str) -> ChunkStore:
     return ChunkStore(encode_new)
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048, end_id: int = 0, with_ids: bool = True
+) -> DataFrame:
     """Tokenize ``docs(doc_id, text)`` and cut what exceeds ``capacity`` tokens.
 
     A document's ids are those of its text plus ``end_id``; a null or empty
     text is ``end_id`` alone. One row per piece: ``piece`` counts from 0,
     ``start`` is the number of the document's ids before it, ``ids`` holds its
-    ids as little-endian unsigned 32-bit integers. The tokenizer must drop
-    white space; it defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
+    ids as little-endian unsigned 32-bit integers and ``ids_crc32`` their
+    checksum. Without ``with_ids`` only the checksum is returned. The
+    tokenizer must drop white space; it defaults to ``word_bpe_49k.json`` in ``TOKENIZER_DIR``.
     """
     path = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store = _word_store(path)
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=12_000_000):
             words = pc.split_pattern(pc.replace_substring(pc.fill_null(batch["text"], ""), "\n", " "), " ")
             ids, counts = store.encode_flat(words.flatten(), pc.list_value_length(words).to_numpy())
             ends = np.cumsum(counts)
@@ -286,13 +290,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str | None = None, capacity: i
                 own = np.append(ids[begin:end], np.uint32(end_id)).astype("<u4")
                 for piece, start in enumerate(range(0, len(own), capacity)):
                     part = own[start : start + capacity]
-                    rows.append((doc_id, piece, start, len(part), part.tobytes()))
+                    rows.append((doc_id, piece, start, len(part), crc32(part), *([part.tobytes()] if with_ids else [])))
             columns = zip(*rows)
-            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()]
-            names = ["doc_id", "piece", "start", "length", "ids"]
+            types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+            names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"][: len(rows[0])]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECES + ", ids binary" * with_ids)
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str | None = None, capacity: int = 2048) -> DataFrame:

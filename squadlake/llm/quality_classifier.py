@@ -55,30 +55,27 @@ class Model(NamedTuple):
         return 1 / (1 + np.exp(-2 * (sums / np.sqrt(np.maximum(counts, 1)) + self.bias)))
 
 
-def fit(texts: list[str], labels: np.ndarray, cost: float = 1.0, tolerance: float = 0.1, seed: int = 0) -> Model:
-    """Fit labels 0 and 1; with one class only, every text scores as that class, with none 0.5."""
+def fit(rows: list[np.ndarray], labels: np.ndarray, cost: float = 1.0, tolerance: float = 0.1, seed: int = 0) -> Model:
+    """Fit labels 0 and 1 on each text's hashed n-grams; with one class only, every text scores as that class, with none 0.5."""
     if len(set(labels.tolist())) < 2:
         return Model(np.zeros(2**BITS, np.float32), float(4 * labels.mean() - 2) if len(labels) else 0.0)
-    features, counts = ngrams(texts)
-    row = np.repeat(np.arange(len(texts)), counts)
-    good = 1 + np.bincount(features, labels[row], 2**BITS)
-    bad = 1 + np.bincount(features, 1 - labels[row], 2**BITS)
-    ratio = np.log(good / good.sum()) - np.log(bad / bad.sum())
-    values = ratio[features] / np.sqrt(counts)[row]
-    ends = np.cumsum(counts)
-    rows = [slice(e - n, e) for e, n in zip(ends.tolist(), counts.tolist())]
+    good, bad = np.ones(2**BITS), np.ones(2**BITS)
+    for features, label in zip(rows, labels):
+        (good if label else bad)[features] += 1
+    ratio = (np.log(good / good.sum()) - np.log(bad / bad.sum())).astype(np.float32)
+    values = [ratio[features] / np.float32(np.sqrt(max(len(features), 1))) for features in rows]
     sign = 2.0 * labels - 1
     # Both classes carry the same total weight, however rare one is.
     share = np.where(sign > 0, labels.mean(), 1 - labels.mean())
     limit = cost / (2 * share)
-    norm = np.bincount(row, values**2, len(texts)) + 1
-    alpha, weights, bias = np.zeros(len(texts)), np.zeros(2**BITS), 0.0
+    norm = np.array([x @ x for x in values], float) + 1
+    alpha, weights, bias = np.zeros(len(rows)), np.zeros(2**BITS), 0.0
     order = np.random.default_rng(seed)
     violation = np.inf
     while violation > tolerance:
         violation = 0.0
-        for i in order.permutation(len(texts)):
-            at, x = features[rows[i]], values[rows[i]]
+        for i in order.permutation(len(rows)):
+            at, x = rows[i], values[i]
             gradient = sign[i] * (weights[at] @ x + bias) - 1
             new = min(max(alpha[i] - gradient / norm[i], 0.0), limit[i])
             step = new - alpha[i]
@@ -96,18 +93,28 @@ def learn(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) -> Model:
     At most ``max_rows`` labelled documents are used, chosen by a hash of
     their id; rows without an id or a label of 0 or 1, and documents with both
     labels, are left out. The sample's ids are few enough to be broadcast.
+    Texts are turned into hashed n-grams where they are read; only these, at
+    most 2**18 of a text however long it is, go to the task that fits the model.
     """
     known = labels.where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull()).groupBy("doc_id")
     agreed = known.agg(F.min("label").alias("label"), F.max("label").alias("_other")).where("label = _other")
     sample = agreed.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows).select("doc_id", "label")
     texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
 
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            features, counts = ngrams(texts_of(batch))
+            parts = [p.astype("<i4").tobytes() for p in np.split(features, np.cumsum(counts)[:-1])]
+            yield pa.record_batch([batch["doc_id"], batch["label"], pa.array(parts, pa.binary())], names=["doc_id", "label", "features"])
+
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = sorted({(i, t, y) for b in batches for i, t, y in zip(b["doc_id"].to_pylist(), texts_of(b), b["label"].to_pylist())})
-        model = fit([t for _, t, _ in rows], np.array([y for *_, y in rows], float))
+        rows = sorted({row for b in batches for row in zip(*(b[c].to_pylist() for c in ("doc_id", "features", "label")))})
+        model = fit([np.frombuffer(f, "<i4") for _, f, _ in rows], np.array([y for *_, y in rows], float))
         yield pa.record_batch([pa.array([model.weights.tobytes()]), pa.array([model.bias])], names=["weights", "bias"])
 
-    row = texts.repartition(1).mapInArrow(train, "weights binary, bias double").first()
+    known = texts.select(F.col("doc_id").cast("long"), F.col("label").cast("int"), "text")
+    features = known.mapInArrow(hashed, "doc_id long, label int, features binary")
+    row = features.repartition(1).mapInArrow(train, "weights binary, bias double").first()
     return Model(np.frombuffer(row["weights"], np.float32), row["bias"]) if row else fit([], np.empty(0))
 
 

@@ -35,20 +35,13 @@ def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Places of all documents' token pieces in sequences of at most 2048 tokens."""
-    pieces = packing.token_pieces(_table(spark, sf_dir, "documents"))
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack(digests, 2048, ["doc_id", "piece"])
+    pieces = packing.token_pieces(_table(spark, sf_dir, "documents"), with_ids=False)
+    return packing.pack(pieces, 2048, ["doc_id", "piece"])
 
 
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Number and digest of every document's token ids, and digest of the text they decode to."""
-    decoded = bpe.decode(bpe.encode(_table(spark, sf_dir, "documents")))
-    return decoded.select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2("text", 256).alias("decoded_sha256"),
-    )
+    return bpe.round_trip(_table(spark, sf_dir, "documents"))
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -101,7 +94,7 @@ def repeated_line_numbers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every document, the lines to remove because an earlier line is at least 0.8 similar."""
     docs = _table(spark, sf_dir, "documents")
     removed = line_dedup.removed_by_document(docs)
-    return docs.select("doc_id").join(removed, "doc_id", "left").select("doc_id", F.coalesce("lines", F.array()).alias("removed_lines"))
+    return docs.select("doc_id", line_dedup.text_tag().alias("tag")).join(removed, ["doc_id", "tag"], "left").select("doc_id", F.coalesce("lines", F.array()).alias("removed_lines"))
 
 
 def chat_digests(conversations: DataFrame) -> DataFrame:

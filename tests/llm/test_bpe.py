@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from squadlake.llm import bpe
+from squadlake.llm.chunks import ChunkStore
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 ODD_TEXTS = [
@@ -59,3 +62,27 @@ def test_documents(spark):
 def test_decode_null_ids(spark):
     df = spark.createDataFrame([(1, None), (2, [])], "doc_id long, ids array<int>")
     assert [r.text for r in bpe.decode(df).collect()] == ["", ""]
+
+
+def test_digests_of_a_round_trip(spark, library):
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate([*ODD_TEXTS, None])], "doc_id long, text string")
+    got = {r.doc_id: tuple(r)[1:] for r in bpe.round_trip(docs).collect()}
+    digest = lambda text: sha256(text.encode()).hexdigest()
+    for i, text in enumerate([*ODD_TEXTS, ""]):
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert got[i] == (len(ids), digest(",".join(map(str, ids))), digest(library.decode(ids, skip_special_tokens=False)))
+
+
+def test_a_full_store_changes_no_ids():
+    calls = []
+
+    def encode_new(chunks):
+        calls.append(chunks)
+        return np.array([ord(x) for c in chunks for x in c]), np.array([len(c) for c in chunks])
+
+    store = ChunkStore(encode_new, max_bytes=400)
+    for _ in range(3):
+        ids, counts = store.encode([["ab", "c", "ab"], [], ["def"]])
+        assert (ids.tolist(), counts.tolist()) == ([97, 98, 99, 97, 98, 100, 101, 102], [5, 0, 3])
+        assert store.encode([["ab"], ["c"]])[0].tolist() == [97, 98, 99]
+    assert calls[1:] == [["ab", "c"], ["def"], ["def"]]

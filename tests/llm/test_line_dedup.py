@@ -12,6 +12,10 @@ def similar(a: str, b: str) -> bool:
     return len(x & y) >= 0.8 * len(x | y) - 1e-9
 
 
+def places(docs) -> set[tuple[int, int]]:
+    return {(r.doc_id, r.line % 2**32) for r in repeated_lines(docs).collect()}
+
+
 def made_up_documents() -> list[tuple[int, str | None]]:
     rng = random.Random(3)
     words = ["the", "of", "a", "to"] + ["".join(rng.choices("abcde", k=4)) for _ in range(300)]
@@ -29,7 +33,7 @@ def made_up_documents() -> list[tuple[int, str | None]]:
 def test_equals_brute_force(spark):
     rows = made_up_documents()
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    removed = {(r.doc_id, r.line) for r in repeated_lines(docs).collect()}
+    removed = places(docs)
     lines = {(i, k): t for i, text in rows for k, t in enumerate((text or "").split("\n")) if t.split()}
     assert removed <= lines.keys()
     for place, text in lines.items():
@@ -52,9 +56,23 @@ def test_dedup_keeps_columns(spark):
 def test_short_lines(spark):
     texts = ["All rights reserved.\nend\none two three four", "end\nreserved. All rights\nAll rights", "one two three four five\n\none two three"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    assert {(r.doc_id, r.line) for r in repeated_lines(docs).collect()} == {(1, 0), (1, 1), (2, 0)}
+    assert places(docs) == {(1, 0), (1, 1), (2, 0)}
 
 
 def test_emptied_documents_are_dropped(spark):
     docs = spark.createDataFrame([(1, "a b\n\nc"), (2, "c\n\na b\n "), (3, "\n"), (4, "a b\nd")], "doc_id long, text string")
     assert {tuple(r) for r in dedup_lines(docs).collect()} == {(1, "a b\n\nc"), (3, "\n"), (4, "d")}
+
+
+def test_words_with_like_hashes_stay_apart(spark):
+    # These two words have the same 32-bit hash in Spark but for the sign.
+    texts = ["semiretired", "speakership", "speakership"]
+    docs = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, _id int")
+    assert {tuple(r) for r in dedup_lines(docs).collect()} == {(0, "semiretired", 0), (1, "speakership", 1)}
+
+
+def test_texts_that_share_an_id_are_judged_apart(spark):
+    rows = [(1, "said before\nmore of it"), (2, "said before\nfirst text here"), (2, "a unique line here\nsaid before"), (2, "a unique line here\nsaid before")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = sorted(tuple(r) for r in dedup_lines(docs).collect())
+    assert got == [(1, "said before\nmore of it"), (2, "a unique line here"), (2, "a unique line here"), (2, "first text here")]

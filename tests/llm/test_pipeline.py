@@ -21,3 +21,11 @@ def test_one_of_whole_copies_is_packed(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").collect()
     assert [r.doc_id for r in packed if r.doc_id >= 50] == [50]
     assert len({r.doc_id for r in packed}) > 30
+
+
+def test_near_copy_stage_judges_texts_that_share_an_id_apart(spark):
+    text = "one two three four five six seven eight nine ten"
+    rows = [(1, text), (2, text), (3, "a unique text of some words"), (3, text + " and more that is new here altogether"), (3, None), (3, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {tuple(r) for r in corpus_pipeline.keep_one_near_copy(spark, docs, "").collect()}
+    assert got == {(1, text), *rows[2:]}
