@@ -192,7 +192,7 @@ def _tagged() -> tuple:
 
 
 def repeated_windows(docs: DataFrame, width: int = WIDTH, largest_group: int = LARGEST_GROUP) -> DataFrame:
-    """``doc_id, place`` of every window that also starts in a document with a smaller id.
+    """``doc_id`` and the ``places`` of its windows that also start in a document with a smaller id.
 
     A place is the number of words before the window, plus 2**32 times a tag
     of the text, for rows that share an id.
@@ -220,10 +220,15 @@ def repeated_windows(docs: DataFrame, width: int = WIDTH, largest_group: int = L
     first = F.min("doc_id").over(Window.partitionBy("key", "check"))
     later = windows(False).withColumn("first", first).where("doc_id > first").select("doc_id", "place")
     if not len(sketch.frequent):
-        return later
+        return later.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    # Of frequent windows all places count at first; those in each window's first document are then taken back.
     many = stored(windows(True), "frequent-windows")
-    firsts = many.groupBy("key", "check").agg(F.min("doc_id").alias("first"))
-    return later.union(many.join(firsts, ["key", "check"]).where("doc_id > first").select("doc_id", "place"))
+    of_document = many.groupBy("key", "check", "doc_id").agg(F.collect_list("place").alias("places"))
+    firsts = of_document.groupBy("key", "check").agg(F.min(F.struct("doc_id", "places")).alias("first"))
+    back = firsts.select("first.doc_id", F.explode("first.places").alias("back"))
+    marks = later.union(many.select("doc_id", "place")).unionByName(back, allowMissingColumns=True)
+    places = F.array_except(F.collect_list("place"), F.collect_list("back"))
+    return marks.groupBy("doc_id").agg(places.alias("places"))
 
 
 def drop_repeated_passages(docs: DataFrame, width: int = WIDTH, largest_group: int = LARGEST_GROUP) -> DataFrame:
@@ -237,7 +242,7 @@ def drop_repeated_passages(docs: DataFrame, width: int = WIDTH, largest_group: i
     earlier than each other. Windows that may occur more than
     ``largest_group`` times are never brought together in one task.
     """
-    marks = repeated_windows(docs, width, largest_group).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    marks = repeated_windows(docs, width, largest_group)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
