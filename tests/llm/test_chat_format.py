@@ -43,3 +43,20 @@ def test_digests(spark):
         assert row.loss_sha256 == hashlib.sha256(learned.encode()).hexdigest()
     assert format_chats(table).where("conv_id = 1").count() == 3
     assert chat_digests(table.limit(0)).count() == 0
+
+
+def test_later_samples_see_what_came_before(spark):
+    rows = [(1, t, "system" if t == 0 else "assistant" if t % 2 else "user", f"said {t}") for t in range(150)]
+    rows += [(2, t, "user", "hello") for t in range(3)]
+    table = spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")
+    parts = {(r.conv_id, r.sample): r for r in format_chats(table).collect()}
+    assert {k: r.context for k, r in parts.items()} == {(1, 0): 0, (1, 1): 9, (1, 2): 9, (2, 0): 0}
+    said = [text for _, text in read_turns(parts[1, 2].formatted)]
+    assert said == [f"said {t}" for t in [0, *range(120, 150)]]
+    learned = [parts[1, 2].formatted[s.start : s.end] for s in parts[1, 2].spans]
+    assert learned == [f"said {t}" for t in range(129, 150, 2)]
+
+    # Forgets all but the last 64 turns, which shows only once there are more.
+    forgetful = lambda turns: "".join(f"{r}: {t}\n" for r, t in turns[-64:])
+    found = {(r.conv_id, r.sample): r.spans for r in format_chats(table, forgetful).collect()}
+    assert found[1, 0] and found[1, 1] is None
