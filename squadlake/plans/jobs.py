@@ -26,6 +26,8 @@ from squadlake.operators import history as H
 from squadlake.operators import model as MD
 from squadlake.operators import quality as Q
 from squadlake.operators import marts as M
+from squadlake.operators import names as NM
+from squadlake.operators import paths as PT
 from squadlake.operators import players as P
 from squadlake.operators import reconcile as RC
 from squadlake.operators import roster as R
@@ -301,6 +303,17 @@ def tenure_survival(spark: SparkSession, data_dir: str) -> DataFrame:
 # Sources compared
 
 
+def career_paths(spark: SparkSession, data_dir: str, min_players: int = 3) -> DataFrame:
+    """Sequences of clubs that at least ``min_players`` players went through in the same order."""
+    cut = Warehouse.fresh(spark, "career_paths").lineage_cutter()
+    return PT.career_paths(current_roster(spark, data_dir), cut, min_players)
+
+
+def respelt_players(spark: SparkSession, data_dir: str, max_distance: int = 2) -> DataFrame:
+    """Pairs of player ids born on the same day whose names are a slip of spelling apart."""
+    return NM.respelt_players(staged_records(spark, data_dir), max_distance)
+
+
 def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Players and fields on which squads read from pages disagree with the landed records."""
     from_rows = X.parsed_rows_roster(RC.latest_landed_rows(tables.squad_rows(spark, data_dir)))
@@ -596,6 +609,13 @@ def value_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return AP.value_quantiles_approx(current_roster(spark, data_dir))
 
 
+def season_sketches(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Store one summary per league and season; answer players and median value of every span of seasons from them."""
+    wh = _open(spark, "season_sketches", warehouse)
+    wh.overwrite(AP.season_summaries(current_roster(spark, data_dir)), "season_summaries")
+    return AP.span_answers(wh.read("season_summaries"))
+
+
 def club_network_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clubs grouped into networks linked by shared players."""
     wh = Warehouse.fresh(spark, "club_network_components")
