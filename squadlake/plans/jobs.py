@@ -18,6 +18,7 @@ from squadlake.functions import normalize as N
 from squadlake.functions.columns import url_season, url_segment
 from squadlake.operators import approx as AP
 from squadlake.operators import audit as A
+from squadlake.operators import backtest as BT
 from squadlake.operators import crawl as C
 from squadlake.operators import extract as X
 from squadlake.operators import datasets as D
@@ -32,6 +33,7 @@ from squadlake.operators import players as P
 from squadlake.operators import reconcile as RC
 from squadlake.operators import roster as R
 from squadlake.operators import warehouse as W
+from squadlake.plans import deltas as DL
 from squadlake.plans import loads as L
 from squadlake.plans.star import Star, build_star, dimensions, extend_dimensions, load_star
 from squadlake.plans.store import Warehouse
@@ -640,6 +642,11 @@ def market_value_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return MD.fit_and_predict(train, test)
 
 
+def value_model_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the value model predicts each past season's newcomers, trained on earlier seasons only."""
+    return BT.backtest(written(BT.career_rows(player_features(spark, data_dir)), "careers"))
+
+
 # End-to-end loads
 
 
@@ -681,6 +688,12 @@ def warehouse_loads(spark: SparkSession, data_dir: str, warehouse: str | None =
     return L.daily_loads(wh, staged_records(spark, data_dir), tables.leagues(spark, data_dir))
 
 
+def mart_deltas(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Bring the chart tables up to date after each day's batches and return every chart point that moved."""
+    wh = _open(spark, "mart_deltas", warehouse)
+    return DL.daily_chart_changes(wh, staged_records(spark, data_dir), tables.leagues(spark, data_dir))
+
+
 def role_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct players per season, league and role, and their share of the league-season."""
     return H.role_mix(current_roster(spark, data_dir))

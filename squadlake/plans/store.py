@@ -23,7 +23,7 @@ from __future__ import annotations
 import json
 import time
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,6 +137,11 @@ class Warehouse:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", self.path(table)).parquet(*folders).select(*schema.names)
 
+    def partitioned(self, *parts: str) -> bool:
+        """Whether a table is stored partition by partition; False if it was never written."""
+        self._load()
+        return "" not in self._tables.get("/".join(parts), {"parts": {"": []}})["parts"]
+
     def read_published(self, table: str) -> DataFrame | None:
         return self.read("marts", table)
 
@@ -155,8 +160,10 @@ class Warehouse:
             self._tables[table] = {"schema": df.schema.jsonValue(), "parts": old | new}
             return version
 
-    def replace_partitions(self, df: DataFrame, table: str, partition_by: str, rebalance: bool = False) -> None:
-        """Replace exactly the partitions present in ``df``; others stay.
+    def replace_partitions(
+        self, df: DataFrame, table: str, partition_by: str, rebalance: bool = False, covering: Iterable[int] = ()
+    ) -> None:
+        """Replace exactly the partitions present in ``df``; others stay, except those of ``covering``, which go.
 
         With ``rebalance``, rows are rebalanced on ``partition_by`` before
         the write (the ``REBALANCE`` hint): each write task then holds one
@@ -166,17 +173,19 @@ class Warehouse:
         needed, so the upstream plan runs once. An empty ``df`` replaces
         nothing.
         """
-        self._write(df.hint("rebalance", partition_by) if rebalance else df, table, partition_by, "others")
+        with self.run():
+            version = self._write(df.hint("rebalance", partition_by) if rebalance else df, table, partition_by, "others")
+            parts = self._tables[table]["parts"]
+            # Without rows there is no new folder, and the old one no longer counts.
+            for name in [f"{partition_by}={value}" for value in covering]:
+                if parts.get(name, [version]) != [version]:
+                    del parts[name]
 
     def replace_partition(self, df: DataFrame, table: str, column: str, value: int) -> DataFrame:
         """Replace one partition with ``df``, also when ``df`` has no rows, and read it back."""
         with self.run():
             kind = df.schema[column].dataType if column in df.columns else "int"
-            version = self._write(df.withColumn(column, F.lit(value).cast(kind)), table, column, "others")
-            parts, name = self._tables[table]["parts"], f"{column}={value}"
-            # Without rows there is no new folder, and the old one no longer counts.
-            if parts.get(name, [version]) != [version]:
-                del parts[name]
+            self.replace_partitions(df.withColumn(column, F.lit(value).cast(kind)), table, column, covering=[value])
             return self.read(table).where(F.col(column) == value)
 
     def append(self, df: DataFrame, table: str) -> None:
