@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from squadlake.functions.columns import utc_date
 from squadlake.operators import marts as M
 from squadlake.operators import warehouse as W
-from squadlake.operators.roster import RAW_COLUMNS, SQUAD_KEY
+from squadlake.operators.roster import RAW_COLUMNS
 from squadlake.plans.loads import merge_into_raw, published_charts
 from squadlake.plans.store import Warehouse
 
@@ -45,32 +45,27 @@ def moved_points(before: DataFrame | None, after: DataFrame) -> DataFrame:
     return points.select(*POINT, change.alias("change"), "old_value", "new_value").where("change is not null")
 
 
-def _other_seasons(before: DataFrame, after: DataFrame, squads: DataFrame) -> DataFrame:
-    """Seasons in which a player of ``squads`` appears whose member differs between two states of the history."""
-    players = [h.join(squads, SQUAD_KEY, "left_semi").select("player_transfermarkt_id") for h in (before, after)]
-    players = players[0].union(players[1]).distinct()
-    own = after.join(players, "player_transfermarkt_id", "left_semi")
+def _seasons_of_changed_members(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Seasons in which a player appears whose member differs between two states of the history."""
     shown = ["transfermarkt_id", "first_season", "height", "nationality"]
-    old = W.player_members(before.join(players, "player_transfermarkt_id", "left_semi")).select(*shown)
-    new = W.player_members(own).select(*shown)
+    members = W.player_members(before).select(*shown).union(W.player_members(after).select(*shown))
     # Members that both states have are counted twice and drop out.
-    changed = old.union(new).groupBy(*shown).count().where("count = 1").select(F.col("transfermarkt_id").alias("player_transfermarkt_id"))
-    return own.join(changed, "player_transfermarkt_id", "left_semi").select("season")
+    changed = members.groupBy(*shown).count().where("count = 1").select(F.col("transfermarkt_id").alias("player_transfermarkt_id"))
+    return after.join(changed, "player_transfermarkt_id", "left_semi").select("season")
 
 
 def _load_day(wh: Warehouse, today: DataFrame, leagues: DataFrame) -> DataFrame:
-    """Merge a day's batches, bring both result tables up to date, and return the chart points that moved.
+    """Merge a day's batches, bring both result tables up to date, and return the charts read from them.
 
     Tables that are new, or that another job has published whole, are written anew for all seasons.
     """
     before = wh.read("raw")
-    charts = published_charts(wh) if all(wh.exists("marts", t) for t in TABLES) else None
     merge_into_raw(wh, today)
     after = wh.read("raw").select(*RAW_COLUMNS)
     facts = W.member_facts(after)
     by_season = before is not None and all(wh.partitioned("marts", t) for t in TABLES)
     if by_season:
-        seasons = today.select("season").union(_other_seasons(before, after, today.select(*SQUAD_KEY).distinct()))
+        seasons = today.select("season").union(_seasons_of_changed_members(before, after))
         # Seasons are calendar years, so this list is a few dozen values at most.
         touched = [r["season"] for r in seasons.distinct().collect()]
         facts = facts.where(F.col("year").isin(touched))
@@ -81,7 +76,7 @@ def _load_day(wh: Warehouse, today: DataFrame, leagues: DataFrame) -> DataFrame:
             wh.replace_partitions(table.repartition(1), f"marts/{name}", "season", covering=touched)
         else:
             wh.overwrite(table, f"marts/{name}", "season")
-    return moved_points(charts, published_charts(wh))
+    return published_charts(wh)
 
 
 def daily_chart_changes(wh: Warehouse, staged: DataFrame, leagues: DataFrame) -> DataFrame:
@@ -102,12 +97,13 @@ def daily_chart_changes(wh: Warehouse, staged: DataFrame, leagues: DataFrame) ->
     arrivals, since = wh.read("arrivals"), None
     # One entry for each calendar day with a load.
     days = sorted(r["load_day"] for r in arrivals.select("load_day").distinct().collect())
+    charts = published_charts(wh) if all(wh.exists("marts", t) for t in TABLES) else None
     for day in [d for d in days if last is None or d > last]:
         new = F.col("load_day") <= F.lit(day)
         today = arrivals.where(new if since is None else new & (F.col("load_day") > F.lit(since)))
         with wh.run():
-            moved = _load_day(wh, today.select(*staged.columns), leagues)
-            wh.append(moved.select(F.lit(day).alias("load_day"), "*").repartition(1), "chart_changes")
+            before, charts = charts, _load_day(wh, today.select(*staged.columns), leagues)
+            wh.append(moved_points(before, charts).select(F.lit(day).alias("load_day"), "*").repartition(1), "chart_changes")
             wh.append(today.select("load_id", F.lit(day).alias("load_day")).distinct(), "charted_batches")
         since = day
     changes = wh.read("chart_changes")
