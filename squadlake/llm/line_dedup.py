@@ -80,10 +80,15 @@ def _copies_of_first(sets: DataFrame) -> DataFrame:
     return pairs.select(*PLACE, *earlier, (F.col("kind") == 0).alias("same"))
 
 
-def _parity() -> Column:
+def _needed(sizes: Column, similarity: float) -> Column:
+    """How many words two similar sets share at least, by the sum of their sizes."""
+    return similarity / (1 + similarity) * sizes - 1e-9
+
+
+def _parity(words: Column) -> Column:
     """Bitmap with a bit for each of 64 bins of words, set where a set has an odd number of them."""
     one = F.lit(1).cast("long")
-    return F.aggregate("words", F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w % 64)))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w % 64)))
 
 
 def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
@@ -91,19 +96,41 @@ def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     size = F.size("words")
     prefix = size - F.ceil(similarity * size - 1e-9).cast("int") + 1
     rare = F.slice(_rarest_first(sets), 1, prefix)
-    measured = sets.select(*PLACE, size.alias("size"), _parity().alias("bits"), rare.alias("rare"))
-    # Read back, both sides of the join are the same plan and share one shuffle.
-    rows = stored(measured, "rare-words").select(*PLACE, "size", "bits", F.posexplode("rare").alias("position", "word"))
+    measured = sets.select(*PLACE, size.alias("size"), _parity(F.col("words")).alias("bits"), rare.alias("rare"))
+    # Stored with a row for each word, both sides of the join are the same plan and share one shuffle.
+    rows = stored(measured.select(*PLACE, "size", "bits", F.posexplode_outer("rare").alias("position", "word")), "rare-words")
     a, b = rows.alias("a"), rows.alias("b")
     sizes = F.col("a.size") + F.col("b.size")
-    needed = similarity / (1 + similarity) * sizes - 1e-9
+    needed = _needed(sizes, similarity)
     similar_size = (F.col("a.size") >= similarity * F.col("b.size")) & (F.col("b.size") >= similarity * F.col("a.size"))
     # The first word that two similar lines share has all the others after it.
     left = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
     differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     before = (F.col("b.doc_id") < F.col("a.doc_id")) | ((F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.line") < F.col("a.line")))
     pairs = a.join(b, F.col("a.word") == F.col("b.word")).where(before & similar_size & (left >= needed) & (differing <= sizes - 2 * needed))
-    return pairs.select("a.doc_id", "a.line", F.col("b.doc_id").alias("earlier_doc"), F.col("b.line").alias("earlier_line")).distinct()
+    earlier = F.col("b.doc_id").alias("earlier_doc"), F.col("b.line").alias("earlier_line")
+    return pairs.select("a.doc_id", "a.line", *earlier).distinct()
+
+
+def _resembling(candidates: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The ``candidates`` that can be similar by bitmaps four times as wide.
+
+    Long lines fill 64 bits, so that any two of them look alike. Comparing
+    wider bitmaps first spares most pairs the comparison of whole sets.
+    """
+    pairs = stored(candidates, "line-pairs")
+    earlier = {"doc_id": "earlier_doc", "line": "earlier_line"}
+    places = pairs.select(*PLACE).union(pairs.select(*earlier.values())).distinct()
+
+    def bits(part: int) -> Column:
+        return _parity(F.filter("words", lambda w: F.shiftright(w, 6) % 4 == part)).alias(f"bits{part}")
+
+    wide = stored(sets.join(places, PLACE).select(*PLACE, F.size("words").alias("size"), *map(bits, range(4))), "line-bits")
+    other = wide.select(*[F.col(c).alias(earlier.get(c, f"earlier_{c}")) for c in wide.columns])
+    differing = sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"earlier_bits{i}"))) for i in range(4))
+    sizes = F.col("size") + F.col("earlier_size")
+    met = pairs.join(wide, PLACE).join(other, list(earlier.values()))
+    return met.where(differing <= sizes - 2 * _needed(sizes, similarity)).select(*pairs.columns)
 
 
 def _may_differ(similarity: float) -> Column:
@@ -133,7 +160,7 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     others = pairs.where("not same").drop("same").distinct().join(copies, PLACE, "left_anti")
     removed = stored(copies.union(_verified(others, sets, similarity)), "copied-lines")
     left = sets.where(_may_differ(similarity)).join(removed, PLACE, "left_anti")
-    return removed.union(_verified(_candidates(left, similarity), sets, similarity))
+    return removed.union(_verified(_resembling(_candidates(left, similarity), sets, similarity), sets, similarity))
 
 
 def removed_by_document(docs: DataFrame, similarity: float = 0.8, least_words: int = 1) -> DataFrame:

@@ -4,24 +4,40 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from squadlake.session import warehouse_root
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query inside as soon as it ends, not when the driver next collects garbage."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the cluster's shared folder and read it back.
 
     Cuts the lineage: what follows rereads files every executor can see, so a
-    lost executor costs only its own tasks.
+    lost executor costs only its own tasks. The shuffles behind ``df`` are
+    deleted once it is written.
     """
     spark = df.sparkSession
     path = f"{warehouse_root(spark)}/work/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.option("compression", "zstd").parquet(path)
+    with _shuffles_deleted(spark):
+        df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -35,7 +51,8 @@ def stored_by_key(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.repartition(buckets, *keys).dropDuplicates(keys)
     writer = rows.write.option("compression", "zstd").option("path", f"{warehouse_root(spark)}/work/{table}")
-    writer.bucketBy(buckets, *keys).saveAsTable(table)
+    with _shuffles_deleted(spark):
+        writer.bucketBy(buckets, *keys).saveAsTable(table)
     return spark.table(table)
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from squadlake.llm import line_dedup
 from squadlake.llm.line_dedup import dedup_lines, repeated_lines
 
 
@@ -76,3 +77,16 @@ def test_texts_that_share_an_id_are_judged_apart(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     got = sorted(tuple(r) for r in dedup_lines(docs).collect())
     assert got == [(1, "said before\nmore of it"), (2, "a unique line here"), (2, "a unique line here"), (2, "first text here")]
+
+
+def test_unlike_long_lines_are_ruled_out_before_whole_sets_are_compared(spark):
+    rng = random.Random(5)
+    words = [f"w{i}" for i in range(600)]
+    base = rng.sample(words, 150)
+    texts = [" ".join(base)] + [" ".join(rng.sample(words, 150)) for _ in range(20)] + [" ".join(base[:140] + ["other"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = line_dedup._word_sets(docs, 1)
+    places = sets.select("doc_id", "line")
+    pairs = places.crossJoin(places.toDF("earlier_doc", "earlier_line")).where("earlier_doc < doc_id")
+    left = line_dedup._resembling(pairs, sets, 0.8)
+    assert [(r.doc_id, r.earlier_doc) for r in left.collect()] == [(21, 0)]
