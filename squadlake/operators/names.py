@@ -53,7 +53,7 @@ def _close_names(names: DataFrame, max_distance: int) -> DataFrame:
                 probes.append(F.when(inside, key(length, i, start + shift, size)))
     short = names.select("date_of_birth", F.col("name").alias("a"), F.explode(F.array(*own)).alias("key"))
     long = names.select("date_of_birth", F.col("name").alias("b"), F.explode(F.array_distinct(F.array_compact(F.array(*probes)))).alias("key"))
-    met = short.join(long, ["date_of_birth", "key"]).where((F.length("a") < F.length("b")) | (F.col("a") <= F.col("b")))
+    met = short.join(long.hint("merge"), ["date_of_birth", "key"]).where((F.length("a") < F.length("b")) | (F.col("a") <= F.col("b")))
     near = met.withColumn("distance", F.levenshtein("a", "b")).where(F.col("distance") <= max_distance)
     return near.select("date_of_birth", "a", "b", "distance").distinct()
 
@@ -64,17 +64,20 @@ def respelt_players(records: DataFrame, max_distance: int = 2) -> DataFrame:
     A name counts with the birth date of its own row. ``distance`` is the
     smallest one found; ``shared_seasons`` counts seasons that list both ids,
     which speaks for two persons. Rows without a name, id or birth date match nothing.
+
+    All joins are sort-merge joins. Names and seasons compress so well that
+    their tables look small enough to broadcast, but fill the driver once unpacked.
     """
     rows = records.select(ID, "date_of_birth", "name").dropna().distinct()
     named = rows.select(ID, "date_of_birth", _plain("name").alias("name")).distinct()
     close = _close_names(named.select("date_of_birth", "name").distinct(), max_distance)
     one = named.select(F.col(ID).alias("one"), "date_of_birth", F.col("name").alias("a"))
     other = named.select(F.col(ID).alias("other"), "date_of_birth", F.col("name").alias("b"))
-    met = close.join(one, ["date_of_birth", "a"]).join(other, ["date_of_birth", "b"]).where("one <> other")
+    met = close.join(one.hint("merge"), ["date_of_birth", "a"]).join(other.hint("merge"), ["date_of_birth", "b"]).where("one <> other")
     pairs = met.groupBy(F.least("one", "other").alias("id_a"), F.greatest("one", "other").alias("id_b")).agg(F.min("distance").alias("distance"))
     # At most one entry for each season of a player.
     seasons = records.groupBy(ID).agg(F.collect_set("season").alias("seasons"))
     of_a = seasons.select(F.col(ID).alias("id_a"), F.col("seasons").alias("seasons_a"))
     of_b = seasons.select(F.col(ID).alias("id_b"), F.col("seasons").alias("seasons_b"))
     shared = F.size(F.array_intersect("seasons_a", "seasons_b")).cast("long")
-    return pairs.join(of_a, "id_a").join(of_b, "id_b").select("id_a", "id_b", "distance", shared.alias("shared_seasons"))
+    return pairs.join(of_a.hint("merge"), "id_a").join(of_b.hint("merge"), "id_b").select("id_a", "id_b", "distance", shared.alias("shared_seasons"))

@@ -125,3 +125,11 @@ def test_season_sketches(spark, folder, request):
 def test_summaries_of_an_empty_roster(spark):
     empty = spark.createDataFrame([], "league string, season int, player_transfermarkt_id long, market_value double")
     assert approx.span_answers(approx.season_summaries(empty)).count() == 0
+
+
+def test_respelt_players_broadcasts_no_table(spark):
+    rows = [(1, "1990-01-01", "Jon Smith", 2001), (2, "1990-01-01", "John Smith", 2002)]
+    records = spark.createDataFrame(rows, f"{names.ID} long, date_of_birth string, name string, season int")
+    found = names.respelt_players(records)
+    assert [tuple(r) for r in found.collect()] == [(1, 2, 1, 0)]
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
