@@ -11,8 +11,9 @@ shuffle; page bodies never do.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +23,9 @@ from squadlake.functions import normalize as N
 from squadlake.functions.columns import url_season, url_segment
 from squadlake.functions.htmlrows import read_rows
 
+#: A page is tens of kilobytes and its rows take more than that as objects.
+PAGES_AT_ONCE = 32
+
 PARSED_SCHEMA = T.StructType(
     [
         T.StructField("url", T.StringType()),
@@ -45,38 +49,29 @@ def usable(pages: DataFrame) -> Column:
     return (F.col("status") == 200) & F.col("html").isNotNull() & F.col("html").rlike(r"\S")
 
 
-def _parse_batches(batches):
-    names = PARSED_SCHEMA.fieldNames()
-    for pdf in batches:
-        cols: dict[str, list] = {n: [] for n in names}
-
-        def emit(url, fetched_on, league, has_table, pos=None, r=None):
-            values = (url, fetched_on, league, has_table, pos)
-            if r is None:
-                values += (None,) * 7
-            else:
-                values += (
-                    r.row_class,
-                    r.tokens,
-                    r.flag_titles,
-                    r.flag_srcs,
-                    r.profile_id,
-                    r.picture_src,
-                    r.first_link,
-                )
-            for n, v in zip(names, values):
-                cols[n].append(v)
-
-        for url, fetched_on, league, html in zip(pdf["url"], pdf["fetched_on"], pdf["league"], pdf["html"]):
-            has_table, rows = read_rows(html)
-            emit(url, fetched_on, league, has_table)
-            for pos, r in enumerate(rows):
-                emit(url, fetched_on, league, has_table, pos, r)
-        out = pd.DataFrame({n: pd.Series(cols[n], dtype="object") for n in names})
-        out["row_pos"] = pd.array(cols["row_pos"], dtype="Int32")
-        out["fetched_on"] = pd.Series(cols["fetched_on"], dtype=pdf["fetched_on"].dtype)
-        out["has_table"] = pd.array(cols["has_table"], dtype="boolean")
-        yield out
+def _parsed(pages: pa.RecordBatch) -> pa.RecordBatch:
+    """Marker and data rows of a few pages, as in ``PARSED_SCHEMA``."""
+    source: list[int] = []
+    values: list[tuple] = []
+    for i, html in enumerate(pages["html"]):
+        has_table, rows = read_rows(html.as_py())
+        source += [i] * (len(rows) + 1)
+        values.append((has_table,) + (None,) * 8)
+        for pos, r in enumerate(rows):
+            values.append(
+                (has_table, pos, r.row_class, r.tokens, r.flag_titles, r.flag_srcs, r.profile_id, r.picture_src, r.first_link)
+            )
+    own = [pages[c].take(pa.array(source, pa.int32())) for c in ("url", "fetched_on", "league")]
+    text, texts = pa.string(), pa.list_(pa.string())
+    types = [pa.bool_(), pa.int32(), text, texts, texts, texts, text, text, text]
+    return pa.RecordBatch.from_arrays([*own, *map(pa.array, zip(*values), types)], PARSED_SCHEMA.fieldNames())
+
+
+def _parse_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Parse a few pages at a time, so that a task never holds the rows of a whole batch."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, PAGES_AT_ONCE):
+            yield _parsed(batch.slice(start, PAGES_AT_ONCE))
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
@@ -86,7 +81,7 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     responsive table. Only the four needed columns enter Python.
     """
     src = pages.where(usable(pages)).select("url", "fetched_on", "league", "html")
-    return src.mapInPandas(_parse_batches, PARSED_SCHEMA)
+    return src.mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def data_rows(parsed: DataFrame) -> DataFrame:

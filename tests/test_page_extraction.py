@@ -8,8 +8,11 @@ from __future__ import annotations
 import datetime as dt
 import html as htmllib
 
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
+from squadlake.functions import htmlrows
 from squadlake.functions.htmlrows import read_rows
 from squadlake.operators import extract as X
 from squadlake.sources.tables import PAGES_SCHEMA
@@ -192,3 +195,36 @@ def test_team_links_and_crawl_gaps_match_brute_force(spark, sf01):
     want |= {("squad", sq, season, lg) for _, lg, sq, _, season in want_links if season >= 2016 and sq not in squad_ok}
     got = {tuple(r) for r in jobs.crawl_gaps(spark, sf01).collect()}
     assert got == want
+
+
+def test_pages_are_parsed_a_few_at_a_time():
+    page = '<div class="responsive-table"><table><tr class="odd"><td>1</td></tr></table></div>'
+    n = 3 * X.PAGES_AT_ONCE + 1
+    columns = {"url": ["u"] * n, "fetched_on": [None] * n, "league": ["l"] * n, "html": [page] * n}
+    parsed = list(X._parse_batches(iter([pa.RecordBatch.from_pydict(columns)])))
+    assert max(b.num_rows for b in parsed) == 2 * X.PAGES_AT_ONCE
+    assert sum(b.num_rows for b in parsed) == 2 * n
+
+
+@pytest.mark.parametrize(
+    "odd",
+    [
+        '<img class="flaggenrahmen" title="a > b &amp; c" src=x.png>',
+        "<!-- <td>no</td> -->after",
+        "<script>if (a > b) '<td>'</script>after",
+        "a < b &amp; c",
+        '<A CLASS="spielprofil_tooltip" ID="7">x</A>',
+        '<a class="spielprofil_tooltip" id>x</a>',
+        '<a class="spielprofil_tooltip" id="7>x</a>',
+        "<textarea><tr></textarea>",
+        "</ td><td>x",
+    ],
+)
+def test_odd_markup_is_read_as_the_standard_parser_reads_it(odd):
+    """The markup is made up, some of it broken on purpose."""
+    html = f'<div class="responsive-table"><table><tr class="odd"><td>1</td>{odd}</tr><tr class="even"><td>2</td></tr></table></div>'
+    parser = htmlrows._RowReader()
+    parser.feed(html)
+    parser.finish()
+    has_table, rows = read_rows(html)
+    assert has_table and sorted(map(repr, rows)) == sorted(map(repr, parser.rows))
