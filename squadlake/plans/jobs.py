@@ -327,7 +327,7 @@ def source_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def recover_player_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The players behind squad rows without an id link, where name and birth date fit exactly one."""
     pages = tables.squad_pages(spark, data_dir)
-    rejects = X.roster_rejects(pages, X.latest_parsed(X.parse_pages(pages)))
+    rejects = X.roster_rejects(pages, X.latest_parsed(written(X.parse_pages(pages), "parsed-squads")))
     return RC.recover_player_ids(rejects, tables.squad_rows(spark, data_dir), staged_records(spark, data_dir))
 
 
@@ -488,7 +488,7 @@ def roster_rejects(spark: SparkSession, data_dir: str, warehouse: str | None = N
     """Reject failed pages and unusable rows, and store them in the quarantine table."""
     wh = _open(spark, "roster_rejects", warehouse)
     pages = tables.squad_pages(spark, data_dir)
-    rejects = X.roster_rejects(pages, X.latest_parsed(X.parse_pages(pages)))
+    rejects = X.roster_rejects(pages, X.latest_parsed(written(X.parse_pages(pages), "parsed-squads")))
     wh.overwrite(rejects.withColumn("load_season", F.col("season")), "quarantine/rejected_rows", "load_season")
     return wh.read("quarantine", "rejected_rows").select("url", "row_pos", "team", "season", "tokens", "reason")
 
@@ -717,4 +717,5 @@ def age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def loan_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Squad rows whose notes mark a loan or an injury, per team and season, from pages and parsed rows."""
     read = X.row_tokens(X.latest_parsed(_parsed_squads(spark, data_dir)))
-    return X.loan_notes(read, tables.squad_rows(spark, data_dir))
+    # Its rows are read twice, the pages only once.
+    return X.loan_notes(written(read, "squad-tokens"), tables.squad_rows(spark, data_dir))
