@@ -23,6 +23,7 @@ from squadlake.config import DEFAULT_AS_OF
 from squadlake.functions.columns import url_season, url_segment
 from squadlake.operators import extract as X
 from squadlake.plans.store import Warehouse
+from squadlake.session import written
 from squadlake.sources.tables import PAGES_SCHEMA
 
 
@@ -47,8 +48,7 @@ def current_rejects(fetches: DataFrame, rejects: DataFrame) -> DataFrame:
 
 def _process(wh: Warehouse, as_of: dt.date):
     def run(batch: DataFrame, epoch_id: int) -> None:
-        cut = wh.lineage_cutter()
-        parsed = cut(X.parse_pages(batch), f"parsed_epoch_{epoch_id}")
+        parsed = written(X.parse_pages(batch), f"parsed-epoch-{epoch_id}")
         epoch = F.lit(epoch_id).alias("epoch")
         markers = parsed.where(F.col("row_pos").isNull()).select("url", "fetched_on", url_season("url").alias("season"))
         wh.replace_partitions(markers.select("*", epoch), "stream/fetches", "epoch")
