@@ -4,13 +4,15 @@ An exact set-similarity join on the distinct words of each line. Words are
 ordered from rare to common; two lines that are similar enough must share one
 of the rarest words of each (prefix filter), have sets of like size (length
 filter) and have enough words left from the first shared one on (positional
-filter). A bitmap of each set also bounds how many words two sets can share.
+filter). Bitmaps of each set also bound how many words two sets can share.
 What passes is verified on the whole sets. Everything runs on DataFrame
 functions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +25,10 @@ WORD = r"[^\x20\x09-\x0D]"
 HASHES = 1 << 31
 #: Words are counted by hash in so many bins; their number bounds what the plan carries.
 BINS = 1 << 16
+#: Lines of so many words or more fill a bitmap of 64 bits, so they are compared by four.
+LONG_LINE = 64
+#: Rare words are joined in so many shares, one after the other.
+SHARES = 4
 PLACE = ["doc_id", "line"]
 
 
@@ -91,43 +97,70 @@ def _parity(words: Column) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w % 64)))
 
 
-def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of lines that share a rare word and pass all filters."""
+def _parity_of_part(part: int, parts: int) -> Column:
+    """As :func:`_parity`, of one of ``parts`` equal parts of all words."""
+    return _parity(F.filter("words", lambda w: F.shiftright(w, 6) % parts == part))
+
+
+def _rare_words(sets: DataFrame, similarity: float) -> DataFrame:
+    """A row for each of a line's rarest words, one of which two similar lines share.
+
+    ``position`` is a word's place among those of its line, ``size`` the
+    number of the line's words. ``bits`` is the bitmap of all words; long
+    lines also have those of three quarters of them, each by itself.
+    """
     size = F.size("words")
     prefix = size - F.ceil(similarity * size - 1e-9).cast("int") + 1
     rare = F.slice(_rarest_first(sets), 1, prefix)
-    measured = sets.select(*PLACE, size.alias("size"), _parity(F.col("words")).alias("bits"), rare.alias("rare"))
+    quarters = [F.when(size >= LONG_LINE, _parity_of_part(k, 4)).otherwise(F.lit(0).cast("long")).alias(f"bits{k}") for k in (1, 2, 3)]
+    measured = sets.select(*PLACE, size.alias("size"), _parity(F.col("words")).alias("bits"), *quarters, rare.alias("rare"))
+    return measured.select(*PLACE, "size", "bits", "bits1", "bits2", "bits3", F.posexplode_outer("rare").alias("position", "word"))
+
+
+def _differing(a: str, b: str) -> Column:
+    """The least number of words that only one of two lines has, by the bitmaps of both."""
+    every, *some = [F.col(f"{a}.{c}").bitwiseXOR(F.col(f"{b}.{c}")) for c in ("bits", "bits1", "bits2", "bits3")]
+    quarters = [reduce(Column.bitwiseXOR, some, every), *some]
+    both_long = F.least(f"{a}.size", f"{b}.size") >= LONG_LINE
+    return F.when(both_long, sum(map(F.bit_count, quarters))).otherwise(F.bit_count(every))
+
+
+def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of lines that share a rare word and pass all filters."""
     # Stored with a row for each word, both sides of the join are the same plan and share one shuffle.
-    rows = stored(measured.select(*PLACE, "size", "bits", F.posexplode_outer("rare").alias("position", "word")), "rare-words")
-    a, b = rows.alias("a"), rows.alias("b")
+    rows = stored(_rare_words(sets, similarity), "rare-words")
     sizes = F.col("a.size") + F.col("b.size")
     needed = _needed(sizes, similarity)
     similar_size = (F.col("a.size") >= similarity * F.col("b.size")) & (F.col("b.size") >= similarity * F.col("a.size"))
     # The first word that two similar lines share has all the others after it.
     left = F.least(F.col("a.size") - F.col("a.position"), F.col("b.size") - F.col("b.position"))
-    differing = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
     before = (F.col("b.doc_id") < F.col("a.doc_id")) | ((F.col("b.doc_id") == F.col("a.doc_id")) & (F.col("b.line") < F.col("a.line")))
-    pairs = a.join(b, F.col("a.word") == F.col("b.word")).where(before & similar_size & (left >= needed) & (differing <= sizes - 2 * needed))
+    similar = before & similar_size & (left >= needed) & (_differing("a", "b") <= sizes - 2 * needed)
     earlier = F.col("b.doc_id").alias("earlier_doc"), F.col("b.line").alias("earlier_line")
-    return pairs.select("a.doc_id", "a.line", *earlier).distinct()
+
+    def met(share: int) -> DataFrame:
+        some = rows.where(F.col("word") % SHARES == share)
+        pairs = some.alias("a").join(some.alias("b").hint("merge"), F.col("a.word") == F.col("b.word")).where(similar)
+        return stored(pairs.select("a.doc_id", "a.line", *earlier).distinct(), "line-pairs")
+
+    # One share of the words after the other, so that only its rows are in shuffle files at a time.
+    return reduce(DataFrame.union, [met(share) for share in range(SHARES)]).distinct()
 
 
 def _resembling(candidates: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The ``candidates`` that can be similar by bitmaps four times as wide.
+    """The ``candidates`` that can be similar by bitmaps of 1,024 bits.
 
-    Long lines fill 64 bits, so that any two of them look alike. Comparing
-    wider bitmaps first spares most pairs the comparison of whole sets.
+    Very long lines fill smaller ones, so that any two of them look alike.
+    Comparing these first spares such pairs the comparison of whole sets.
     """
     pairs = stored(candidates, "line-pairs")
     earlier = {"doc_id": "earlier_doc", "line": "earlier_line"}
     places = pairs.select(*PLACE).union(pairs.select(*earlier.values())).distinct()
 
-    def bits(part: int) -> Column:
-        return _parity(F.filter("words", lambda w: F.shiftright(w, 6) % 4 == part)).alias(f"bits{part}")
-
-    wide = stored(sets.join(places, PLACE).select(*PLACE, F.size("words").alias("size"), *map(bits, range(4))), "line-bits")
+    bits = [_parity_of_part(k, 16).alias(f"bits{k}") for k in range(16)]
+    wide = stored(sets.join(places, PLACE).select(*PLACE, F.size("words").alias("size"), *bits), "line-bits")
     other = wide.select(*[F.col(c).alias(earlier.get(c, f"earlier_{c}")) for c in wide.columns])
-    differing = sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"earlier_bits{i}"))) for i in range(4))
+    differing = sum(F.bit_count(F.col(f"bits{i}").bitwiseXOR(F.col(f"earlier_bits{i}"))) for i in range(16))
     sizes = F.col("size") + F.col("earlier_size")
     met = pairs.join(wide, PLACE).join(other, list(earlier.values()))
     return met.where(differing <= sizes - 2 * _needed(sizes, similarity)).select(*pairs.columns)

@@ -90,3 +90,13 @@ def test_unlike_long_lines_are_ruled_out_before_whole_sets_are_compared(spark):
     pairs = places.crossJoin(places.toDF("earlier_doc", "earlier_line")).where("earlier_doc < doc_id")
     left = line_dedup._resembling(pairs, sets, 0.8)
     assert [(r.doc_id, r.earlier_doc) for r in left.collect()] == [(21, 0)]
+
+
+def test_unlike_long_lines_do_not_meet(spark):
+    rng = random.Random(7)
+    words = [f"w{i}" for i in range(900)]
+    base = rng.sample(words, 180)
+    texts = [" ".join(base)] + [" ".join(rng.sample(words, 180)) for _ in range(60)] + [" ".join(base[:170] + ["other"])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    met = line_dedup._candidates(line_dedup._word_sets(docs, 1), 0.8)
+    assert [(r.doc_id, r.earlier_doc) for r in met.collect()] == [(61, 0)]
