@@ -115,6 +115,18 @@ def player_members(roster: DataFrame) -> DataFrame:
     )
 
 
+def player_traits(roster: DataFrame) -> DataFrame:
+    """What the marts read of each player's member: the same values as in :func:`player_members`, without pictures and dates.
+
+    Pictures and update dates only decide between rows that agree in all of
+    these columns, so they need not be moved.
+    """
+    order = PLAYER_ORDER[: PLAYER_ORDER.index("nationality") + 1]
+    rows = roster.where(F.col("nationality").isNotNull()).select("player_transfermarkt_id", "season", *order)
+    first = _first_row(rows, "player_transfermarkt_id", order)
+    return first.select(F.col("player_transfermarkt_id").alias("transfermarkt_id"), "first_season", "name", "height", "foot", "nationality")
+
+
 def resolve_player_nation(members: DataFrame, nations: DataFrame) -> DataFrame:
     """Give each player member its nation id in place of the nationality text.
 
@@ -170,13 +182,14 @@ MEMBER_FACT_COLUMNS = [
 ]
 
 
-def member_facts(roster: DataFrame) -> DataFrame:
+def member_facts(roster: DataFrame, traits: DataFrame | None = None) -> DataFrame:
     """Facts for the marts straight from the roster, without surrogate ids.
 
     A player has one member per source id and the roster row names its role,
-    so the only join is the one with the player's member.
+    so the only join is the one with the player's member. ``traits`` are those
+    of the whole history, if they are known already.
     """
-    p = player_members(roster).select(
+    p = (player_traits(roster) if traits is None else traits).select(
         F.col("transfermarkt_id").alias("member_transfermarkt_id"),
         F.col("name").alias("member_name"),
         F.col("height").alias("member_height"),

@@ -45,27 +45,31 @@ def moved_points(before: DataFrame | None, after: DataFrame) -> DataFrame:
     return points.select(*POINT, change.alias("change"), "old_value", "new_value").where("change is not null")
 
 
-def _seasons_of_changed_members(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Seasons in which a player appears whose member differs between two states of the history."""
+def _seasons_of_changed_members(before: DataFrame, after: DataFrame, history: DataFrame) -> DataFrame:
+    """Seasons of ``history`` in which a player appears whose traits differ between two states."""
     shown = ["transfermarkt_id", "first_season", "height", "nationality"]
-    members = W.player_members(before).select(*shown).union(W.player_members(after).select(*shown))
+    members = before.select(*shown).union(after.select(*shown))
     # Members that both states have are counted twice and drop out.
     changed = members.groupBy(*shown).count().where("count = 1").select(F.col("transfermarkt_id").alias("player_transfermarkt_id"))
-    return after.join(changed, "player_transfermarkt_id", "left_semi").select("season")
+    return history.join(changed, "player_transfermarkt_id", "left_semi").select("season")
 
 
 def _load_day(wh: Warehouse, today: DataFrame, leagues: DataFrame) -> DataFrame:
     """Merge a day's batches, bring both result tables up to date, and return the charts read from them.
 
     Tables that are new, or that another job has published whole, are written anew for all seasons.
+    Players' traits are stored, so that the whole history is searched for them once a day.
     """
-    before = wh.read("raw")
+    before, known = wh.read("raw"), wh.read("charted_players")
     merge_into_raw(wh, today)
     after = wh.read("raw").select(*RAW_COLUMNS)
-    facts = W.member_facts(after)
+    wh.overwrite(W.player_traits(after), "charted_players")
+    traits = wh.read("charted_players")
+    facts = W.member_facts(after, traits)
     by_season = before is not None and all(wh.partitioned("marts", t) for t in TABLES)
     if by_season:
-        seasons = today.select("season").union(_seasons_of_changed_members(before, after))
+        known = W.player_traits(before) if known is None else known
+        seasons = today.select("season").union(_seasons_of_changed_members(known, traits, after))
         # Seasons are calendar years, so this list is a few dozen values at most.
         touched = [r["season"] for r in seasons.distinct().collect()]
         facts = facts.where(F.col("year").isin(touched))

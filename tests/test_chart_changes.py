@@ -91,3 +91,20 @@ def test_nulls_differ_from_numbers_only(spark):
     before = spark.createDataFrame([("a", None, "m", 1, None), ("a", None, "m", 2, None), ("a", "r", "m", 3, 1.0)], schema)
     after = spark.createDataFrame([("a", None, "m", 1, None), ("a", None, "m", 2, 0.0), ("a", "r", "m", 3, 1.0 + 1e-12)], schema)
     assert [tuple(r) for r in moved_points(before, after).collect()] == [("a", None, "m", 2, "changed", None, 0.0)]
+
+
+def test_the_history_is_searched_for_players_once_a_day(spark, monkeypatch):
+    searched = []
+    traits = W.player_traits
+    monkeypatch.setattr(W, "player_traits", lambda roster: searched.append(1) or traits(roster))
+    days = [batch(day, day, 2024, "club-a", range(10 + day)) for day in (1, 2)]
+    daily_chart_changes(Warehouse.fresh(spark, "once"), stage(records(spark, sum(days, []))), leagues(spark))
+    assert len(searched) == 2
+
+
+def test_traits_are_those_of_the_members(spark):
+    rows = batch(1, 1, 2024, "club-a", range(5)) + batch(2, 2, 2025, "club-b", range(3, 9), "France") + batch(3, 3, 2023, "club-c", [4], None)
+    roster = jobs.written(stage(records(spark, rows)), "roster")
+    traits = W.player_traits(roster)
+    assert {tuple(r) for r in traits.collect()} == {tuple(r) for r in W.player_members(roster).select(*traits.columns).collect()}
+    assert "player_picture_url" not in traits._jdf.queryExecution().executedPlan().toString()
