@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck, rows_of
 from squadlake.operators import datasets as D
@@ -164,3 +165,18 @@ def test_jobs_share_a_lasting_warehouse(spark, sf001, odd, tmp_path):
     assert after.items() >= before.items()
     seasons = {r[0] for d in (sf001, odd) for r in jobs.current_roster(spark, d).select("season").distinct().collect()}
     assert {r[0] for r in facts.select("year").distinct().collect()} == seasons
+
+
+def test_members_are_computed_once_to_number_them(spark):
+    from squadlake.operators.keys import assign_ids
+
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(key):
+        computed.add(1)
+        return key
+
+    members = spark.range(100, numPartitions=4).select(counted("id").alias("key"), F.lit(2024).alias("first_season"))
+    assert {r.key: r.id for r in assign_ids(members, "key").collect()} == {k: k + 1 for k in range(100)}
+    assert computed.value == 100
