@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from squadlake.llm.tables import stored, stored_by_key
@@ -44,22 +44,28 @@ def _word_sets(docs: DataFrame, least_words: int) -> DataFrame:
     an id or a text have no lines.
     """
     known = docs.where("doc_id is not null and text is not null")
-    lines = known.select("doc_id", text_tag().alias("tag"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    every = known.select("doc_id", text_tag().alias("tag"), F.posexplode(F.split("text", "\n")).alias("line", "content"))
+    # Told by the text itself: a filter on the set would have Spark build each set twice.
+    lines = every.where(F.col("content").rlike(WORD))
     # Splitting at a plain space is faster, and few lines need more.
     words = F.when(F.col("content").rlike(OTHER_SPACE), F.split("content", SPACE)).otherwise(F.split("content", " "))
-    hashed = F.sort_array(F.array_distinct(F.transform(F.array_remove(words, ""), lambda w: F.xxhash64(w))))
-    sets = lines.select("doc_id", (F.col("tag") * (1 << 32) + F.col("line")).alias("line"), hashed.alias("all")).where(F.size("all") >= max(least_words, 1))
+    # Hashed before the empty ones go, since only plain steps outside a lambda are compiled.
+    hashes = F.array_remove(F.transform(words, lambda w: F.xxhash64(w)), F.xxhash64(F.lit("")))
+    hashed = F.sort_array(F.array_distinct(hashes))
+    sets = lines.select("doc_id", (F.col("tag") * (1 << 32) + F.col("line")).alias("line"), hashed.alias("all"))
+    if least_words > 1:
+        sets = sets.where(F.size("all") >= least_words)
     short = F.transform("all", lambda w: w.bitwiseAND(HASHES - 1).cast("int"))
     return sets.select(*PLACE, short.alias("words"), F.xxhash64("all").alias("digest"), F.xxhash64(F.lit(1), "all").alias("check"))
 
 
 def _rarest_first(sets: DataFrame) -> Column:
-    """``words`` by the order of magnitude of their bin's count, then by hash."""
-    bins = sets.select(F.explode("words").alias("w")).groupBy((F.col("w") % BINS).alias("bin"))
+    """Ranks of ``words``, ascending: the order of magnitude of a word's bin's count, then its hash."""
+    bins = sets.select(F.explode("words").alias("w")).groupBy(F.col("w").bitwiseAND(BINS - 1).alias("bin"))
     counts = {r["bin"]: r["count"] for r in bins.count().collect()}
     levels = F.split(F.lit(",".join(str(counts.get(b, 0).bit_length()) for b in range(BINS))), ",").cast("array<long>")
-    ordered = F.sort_array(F.transform("words", lambda w: F.get(levels, w % BINS) * HASHES + w))
-    return F.transform(ordered, lambda w: (w % HASHES).cast("int"))
+    # Spark sorts numbers much faster where it knows that none is null.
+    return F.sort_array(F.transform("words", lambda w: F.coalesce(F.get(levels, w.bitwiseAND(BINS - 1)) * HASHES + w, F.lit(0).cast("long"))))
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -71,17 +77,25 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return later.join(earlier, ["earlier_doc", "earlier_line"]).where(enough).select(*PLACE).distinct()
 
 
-def _copies_of_first(sets: DataFrame) -> DataFrame:
-    """Pairs of each line with the earliest one that has the same words (``same``), or the same three of least or greatest hash."""
+def _copies_of_first(sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of each line with the earliest one that has the same words (``same``), or the same three of least or greatest hash.
+
+    Pairs whose sets differ too much in size to be similar are left out.
+    """
     whole = F.struct(F.lit(0).alias("kind"), F.col("digest").alias("key"), "check")
     ends = [F.xxhash64(F.slice("words", at, 3)) for at in (1, -3)]
     parts = [F.struct(F.lit(kind).alias("kind"), key.alias("key"), F.lit(0).cast("long").alias("check")) for kind, key in enumerate(ends, 1)]
     # Three words or fewer are the whole set, which the first key already stands for.
     keys = F.when(F.size("words") > 3, F.array(whole, *parts)).otherwise(F.array(whole))
-    keyed = sets.select(*PLACE, F.inline(keys))
+    keyed = sets.select(*PLACE, F.size("words").alias("size"), F.inline(keys))
     group = ["kind", "key", "check"]
-    first = keyed.groupBy(*group).agg(F.min(F.struct(*PLACE)).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    pairs = keyed.join(first, group).where(F.struct(*PLACE) > F.col("first"))
+    # Groups are counted first, so that only lines that share a key are sorted.
+    shared = keyed.groupBy(*group).count().where("count > 1").drop("count")
+    first = F.first(F.struct(*PLACE, "size")).over(Window.partitionBy(*group).orderBy(*PLACE)).alias("first")
+    met = keyed.join(shared.hint("shuffle_hash"), group).select("*", first)
+    later = F.struct(*PLACE) > F.struct("first.doc_id", "first.line")
+    sizes = F.col("size"), F.col("first.size")
+    pairs = met.where(later & (F.least(*sizes) >= similarity * F.greatest(*sizes) - 1e-9))
     earlier = F.col("first.doc_id").alias("earlier_doc"), F.col("first.line").alias("earlier_line")
     return pairs.select(*PLACE, *earlier, (F.col("kind") == 0).alias("same"))
 
@@ -94,27 +108,25 @@ def _needed(sizes: Column, similarity: float) -> Column:
 def _parity(words: Column) -> Column:
     """Bitmap with a bit for each of 64 bins of words, set where a set has an odd number of them."""
     one = F.lit(1).cast("long")
-    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w % 64)))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, w: bits.bitwiseXOR(F.call_function("shiftleft", one, w.bitwiseAND(63))))
 
 
 def _parity_of_part(part: int, parts: int) -> Column:
-    """As :func:`_parity`, of one of ``parts`` equal parts of all words."""
-    return _parity(F.filter("words", lambda w: F.shiftright(w, 6) % parts == part))
+    """As :func:`_parity`, of one of ``parts`` equal parts of all words; their number is a power of two."""
+    return _parity(F.filter("words", lambda w: w.bitwiseAND((parts - 1) << 6) == part << 6))
 
 
 def _rare_words(sets: DataFrame, similarity: float) -> DataFrame:
-    """A row for each of a line's rarest words, one of which two similar lines share.
+    """Each line with the ranks of its ``rare`` words, one of which two similar lines share.
 
-    ``position`` is a word's place among those of its line, ``size`` the
-    number of the line's words. ``bits`` is the bitmap of all words; long
-    lines also have those of three quarters of them, each by itself.
+    ``size`` is the number of the line's words. ``bits`` is the bitmap of all
+    words; long lines also have those of three quarters of them, each by itself.
     """
     size = F.size("words")
     prefix = size - F.ceil(similarity * size - 1e-9).cast("int") + 1
     rare = F.slice(_rarest_first(sets), 1, prefix)
     quarters = [F.when(size >= LONG_LINE, _parity_of_part(k, 4)).otherwise(F.lit(0).cast("long")).alias(f"bits{k}") for k in (1, 2, 3)]
-    measured = sets.select(*PLACE, size.alias("size"), _parity(F.col("words")).alias("bits"), *quarters, rare.alias("rare"))
-    return measured.select(*PLACE, "size", "bits", "bits1", "bits2", "bits3", F.posexplode_outer("rare").alias("position", "word"))
+    return sets.select(*PLACE, size.alias("size"), _parity(F.col("words")).alias("bits"), *quarters, rare.alias("rare"))
 
 
 def _differing(a: str, b: str) -> Column:
@@ -127,8 +139,8 @@ def _differing(a: str, b: str) -> Column:
 
 def _candidates(sets: DataFrame, similarity: float) -> DataFrame:
     """Pairs of lines that share a rare word and pass all filters."""
-    # Stored with a row for each word, both sides of the join are the same plan and share one shuffle.
-    rows = stored(_rare_words(sets, similarity), "rare-words")
+    lines = stored(_rare_words(sets, similarity), "rare-words")
+    rows = lines.select("*", F.posexplode("rare").alias("position", "word")).drop("rare")
     sizes = F.col("a.size") + F.col("b.size")
     needed = _needed(sizes, similarity)
     similar_size = (F.col("a.size") >= similarity * F.col("b.size")) & (F.col("b.size") >= similarity * F.col("a.size"))
@@ -187,12 +199,13 @@ def repeated_lines(docs: DataFrame, similarity: float = 0.8, least_words: int =
     """
     # Stored by place, so that no later join moves the sets again.
     sets = stored_by_key(_word_sets(docs, least_words), PLACE, "line_words")
-    pairs = stored(_copies_of_first(sets), "first-lines")
+    pairs = stored(_copies_of_first(sets, similarity), "first-lines")
     # Lines with the same words need no check, so a line with very many copies makes no large group below.
     copies = pairs.where("same").select(*PLACE)
     others = pairs.where("not same").drop("same").distinct().join(copies, PLACE, "left_anti")
     removed = stored(copies.union(_verified(others, sets, similarity)), "copied-lines")
-    left = sets.where(_may_differ(similarity)).join(removed, PLACE, "left_anti")
+    # Places are few bytes and spread evenly, so they are hashed; to merge them, all sets would be sorted.
+    left = sets.where(_may_differ(similarity)).join(removed.hint("shuffle_hash"), PLACE, "left_anti")
     return removed.union(_verified(_resembling(_candidates(left, similarity), sets, similarity), sets, similarity))
 
 

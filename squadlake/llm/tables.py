@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -14,17 +14,23 @@ from pyspark.sql import DataFrame, SparkSession
 from squadlake.session import warehouse_root
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+OPEN_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
 
 
 @contextmanager
-def _shuffles_deleted(spark: SparkSession) -> Iterator[None]:
-    """Have Spark delete the shuffle files of each query inside as soon as it ends, not when the driver next collects garbage."""
-    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
-    spark.conf.set(SHUFFLE_CLEANUP, "true")
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Have a setting of the session hold inside."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP, before)
+        spark.conf.set(name, before)
+
+
+def _shuffles_deleted(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark delete the shuffle files of each query inside as soon as it ends, not when the driver next collects garbage."""
+    return _setting(spark, SHUFFLE_CLEANUP, "true")
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -51,7 +57,8 @@ def stored_by_key(df: DataFrame, keys: list[str], name: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     rows = df.repartition(buckets, *keys).dropDuplicates(keys)
     writer = rows.write.option("compression", "zstd").option("path", f"{warehouse_root(spark)}/work/{table}")
-    with _shuffles_deleted(spark):
+    # Each task holds one bucket. Allowed to keep a file open, Spark doesn't sort the rows by bucket first.
+    with _shuffles_deleted(spark), _setting(spark, OPEN_WRITERS, "1"):
         writer.bucketBy(buckets, *keys).saveAsTable(table)
     return spark.table(table)
 

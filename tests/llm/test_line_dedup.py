@@ -100,3 +100,20 @@ def test_unlike_long_lines_do_not_meet(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     met = line_dedup._candidates(line_dedup._word_sets(docs, 1), 0.8)
     assert [(r.doc_id, r.earlier_doc) for r in met.collect()] == [(61, 0)]
+
+
+def test_word_sets_are_built_once(spark):
+    docs = spark.range(4).selectExpr("id doc_id", "concat('line ', id, '\\n \\t') text")
+    sets = line_dedup._word_sets(docs, 1)
+    plan = sets._jdf.queryExecution().optimizedPlan().toString()
+    assert not [step for step in plan.split("\n") if "Filter" in step and "lambda" in step]
+    assert [r.line % 2**32 for r in sets.collect()] == [0] * 4
+
+
+def test_lines_of_unlike_length_are_not_paired_by_their_ends(spark):
+    words = [f"w{i}" for i in range(40)]
+    sets = line_dedup._word_sets(spark.createDataFrame([(0, " ".join(words))], "doc_id long, text string"), 1)
+    few = sets.selectExpr("doc_id + 1 doc_id", "line", "concat(slice(words, 1, 3), slice(words, -3, 3)) words", "digest + 1 digest", "check")
+    most = sets.selectExpr("doc_id + 2 doc_id", "line", "concat(slice(words, 1, 3), slice(words, 6, 35)) words", "digest + 2 digest", "check")
+    pairs = line_dedup._copies_of_first(sets.union(few).union(most), 0.8)
+    assert {(r.doc_id, r.earlier_doc) for r in pairs.collect()} == {(2, 0)}
